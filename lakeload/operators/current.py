@@ -7,8 +7,8 @@ holding it wins, and a winning delete code removes the line.  Exact repeats coun
 once; two *different* rows for one key in one batch make the merge ambiguous, and the
 job fails before anything is written.
 
-The merge is two partial-aggregating ``groupBy`` passes, so copies of a row collapse
-on the map side before any shuffle, however many there are:
+The strict merge is two partial-aggregating ``groupBy`` passes, so copies of a row
+collapse on the map side before any shuffle, however many there are:
 
 1. per (key, batch): the smallest and largest row, which differ only when the batch
    is ambiguous;
@@ -51,23 +51,30 @@ def ambiguity_error(key_cols: list[str]) -> Column:
 
 
 def latest_per_key(lines: DataFrame, key: list[str] | None = None,
-                   keep_deletes: bool = False) -> DataFrame:
+                   keep_deletes: bool = False, strict: bool = True) -> DataFrame:
     """The winning row per key among standardised lines (see module docstring).
 
-    With ``keep_deletes`` the winning delete rows stay (``control = 'D'``), which is
-    what an incremental merge needs to remove lines from an existing table.
+    ``strict`` fails the job when one batch holds different rows for a key; that is
+    what merges into tables use.  Without it, such a tie goes to the greatest row
+    (by product, quantity, amount, discount, code), which is deterministic and needs
+    a single aggregation; read-only reports use that.  With ``keep_deletes`` the
+    winning delete rows stay (``control = 'D'``), which an incremental merge needs
+    to remove lines from an existing table.
     """
     key = key or LINE_KEY
     values = F.struct(*_VALUES)
-    per_batch = (lines.groupBy(*key, *_ORDER)
-                 .agg(F.min(values).alias("lo"), F.max(values).alias("hi")))
-    per_key = (per_batch.groupBy(*key)
-               .agg(F.max(F.struct(*_ORDER, F.col("hi").alias("v"))).alias("w"),
-                    F.max(F.when(~F.col("lo").eqNullSafe(F.col("hi")), F.lit(1))
-                          .otherwise(F.lit(0))).alias("ambiguous")))
-    checked = per_key.select(
-        *key,
-        F.when(F.col("ambiguous") == 1, ambiguity_error(key)).otherwise(F.col("w")).alias("w"))
+    if strict:
+        per_batch = (lines.groupBy(*key, *_ORDER)
+                     .agg(F.min(values).alias("lo"), F.max(values).alias("hi")))
+        per_key = (per_batch.groupBy(*key)
+                   .agg(F.max(F.struct(*_ORDER, F.col("hi").alias("v"))).alias("w"),
+                        F.max(F.when(~F.col("lo").eqNullSafe(F.col("hi")), F.lit(1))
+                              .otherwise(F.lit(0))).alias("ambiguous")))
+        checked = per_key.select(
+            *key,
+            F.when(F.col("ambiguous") == 1, ambiguity_error(key)).otherwise(F.col("w")).alias("w"))
+    else:
+        checked = lines.groupBy(*key).agg(F.max(F.struct(*_ORDER, values.alias("v"))).alias("w"))
     out = checked.select(*key, *[F.col(f"w.v.{c}").alias(c) for c in _VALUES],
                          *[F.col(f"w.{c}").alias(c) for c in _ORDER])
     if not keep_deletes:
@@ -75,9 +82,9 @@ def latest_per_key(lines: DataFrame, key: list[str] | None = None,
     return out
 
 
-def current_lines(landing: DataFrame) -> DataFrame:
+def current_lines(landing: DataFrame, strict: bool = True) -> DataFrame:
     """One row per surviving line key, in :data:`CURRENT_COLUMNS` order."""
-    return latest_per_key(standard_lines(landing)).select(*CURRENT_COLUMNS)
+    return latest_per_key(standard_lines(landing), strict=strict).select(*CURRENT_COLUMNS)
 
 
 def with_period(df: DataFrame, date_col: str = "dt_sale") -> DataFrame:

@@ -15,9 +15,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current sale lines over every landed batch (see :mod:`lakeload.operators.current`)."""
-    return current_lines(table(spark, data_dir, "sellout_landing"))
+def current(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Current sale lines over every landed batch (see :mod:`lakeload.operators.current`).
+
+    Reports resolve a batch holding two rows for one key to the greatest row rather
+    than failing; merges into tables pass ``strict=True``.
+    """
+    return current_lines(table(spark, data_dir, "sellout_landing"), strict=strict)
 
 
 def sql_text(name: str) -> str:
@@ -36,7 +40,12 @@ current_lines AS (
            nr_ticket, nr_item, vl_quantity_sold, vl_gross_amount, vl_discount, nm_process_id,
            coalesce(upper(trim(cd_update_control)), 'I') AS control,
            row_number() OVER (PARTITION BY nm_retail, trim(cd_store), dt_sale, nr_ticket, nr_item
-                              ORDER BY ts_extracted DESC, nm_process_id DESC, nm_part_id DESC) AS rn
+                              ORDER BY ts_extracted DESC, nm_process_id DESC, nm_part_id DESC,
+                                       trim(cd_product) DESC NULLS LAST,
+                                       vl_quantity_sold DESC NULLS LAST,
+                                       vl_gross_amount DESC NULLS LAST,
+                                       vl_discount DESC NULLS LAST,
+                                       coalesce(upper(trim(cd_update_control)), 'I') DESC) AS rn
     FROM sellout_landing
     WHERE dt_sale IS NOT NULL
   ) ranked
