@@ -450,3 +450,58 @@ LEFT JOIN stores s ON s.nm_retail = c.nm_retail AND s.cd_store = c.cd_store
 LEFT JOIN products p ON p.cd_product = c.cd_product
 LEFT JOIN retailers r ON r.nm_retail = c.nm_retail
 """
+
+# ---------------------------------------------------------------- approximate and sampled
+
+# Relative standard deviation of the distinct-count sketches: three deviations stay
+# inside a 5% error.
+DISTINCT_RSD = 0.01
+# Rank accuracy of the quantile sketch: its rank error is at most 1/accuracy of the rows.
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct tickets and products per tenant and sale month (HyperLogLog++).
+
+    The sketches merge map-side like any partial aggregate, so a tenant of any size
+    costs one small sketch per task.
+    """
+    landing = table(spark, data_dir, "sellout_landing").where(F.col("dt_sale").isNotNull())
+    ticket = F.struct(F.trim("cd_store"), F.col("dt_sale"), F.col("nr_ticket"))
+    return (landing.groupBy("nm_retail", year_of("dt_sale").alias("vl_year"),
+                            month_of("dt_sale").alias("vl_month"))
+            .agg(F.approx_count_distinct(ticket, DISTINCT_RSD).alias("tickets"),
+                 F.approx_count_distinct(F.trim("cd_product"), DISTINCT_RSD).alias("products")))
+
+
+APPROX_DISTINCT_TICKETS_SQL = """
+SELECT nm_retail, CAST(year(dt_sale) AS INT) AS vl_year, CAST(month(dt_sale) AS INT) AS vl_month,
+       count(DISTINCT (trim(cd_store), dt_sale, nr_ticket)) AS tickets,
+       count(DISTINCT trim(cd_product)) AS products
+FROM sellout_landing WHERE dt_sale IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
+def approx_ticket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ticket count and approximate median and 90th percentile ticket value per tenant."""
+    tickets = (current(spark, data_dir).groupBy(*TICKET_KEY)
+               .agg(F.coalesce(F.sum("vl_gross_amount"), F.lit(0)).cast("double").alias("value")))
+    q = F.percentile_approx("value", [0.5, 0.9], QUANTILE_ACCURACY)
+    return (tickets.groupBy("nm_retail")
+            .agg(F.count(F.lit(1)).alias("n_tickets"), q.alias("q"))
+            .select("nm_retail", "n_tickets", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+AUDIT_FRACTION = 0.01
+AUDIT_SEED = 42
+
+
+def audit_sample_lines(spark: SparkSession, data_dir: str, fraction: float = AUDIT_FRACTION,
+                       seed: int = AUDIT_SEED) -> DataFrame:
+    """A reproducible Bernoulli sample of landed lines (each row kept with ``fraction``).
+
+    Sampling is per row inside each task, so every tenant is sampled at the same rate
+    however its rows are spread; the same seed over the same files gives the same rows.
+    """
+    return table(spark, data_dir, "sellout_landing").sample(withReplacement=False,
+                                                            fraction=fraction, seed=seed)

@@ -30,8 +30,8 @@ def sql_text(name: str) -> str:
 
 
 # Current sale lines in portable SQL (Spark and DuckDB), over a view ``sellout_landing``:
-# the oracle form of the merge that the jobs run as two partial aggregations.
-CURRENT_LINES_SQL = """
+# the oracle form of the merge that the jobs run as partial aggregations.
+_CURRENT_LINES_TEMPLATE = """
 current_lines AS (
   SELECT nm_retail, cd_store, cd_product, dt_sale, nr_ticket, nr_item,
          vl_quantity_sold, vl_gross_amount, vl_discount, nm_process_id
@@ -52,3 +52,12 @@ current_lines AS (
   WHERE rn = 1 AND control <> 'D'
 )
 """
+
+
+def current_lines_sql(source: str = "sellout_landing", name: str = "current_lines") -> str:
+    """The current-lines CTE over another relation (a view name or a parenthesised query)."""
+    return (_CURRENT_LINES_TEMPLATE.replace("FROM sellout_landing", f"FROM {source}")
+            .replace("current_lines AS (", f"{name} AS (", 1))
+
+
+CURRENT_LINES_SQL = current_lines_sql()
