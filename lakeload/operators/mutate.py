@@ -51,7 +51,8 @@ def rewrite_partitions(spark: SparkSession, path: str, schema: T.StructType,
     # computed before the overwrite replaces its files.
     touched.select(*parts).distinct().write.parquet(f"{staging}-keys")
     keys = spark.read.schema(T.StructType([schema[p] for p in parts])).parquet(f"{staging}-keys")
-    old = read_partitioned(spark, path, schema).join(keys, parts, "left_semi")
+    table = read_partitioned(spark, path, schema)
+    old = table.join(keys, _same_partition(table, keys, parts), "left_semi")
     new = change(old).select(*schema.fieldNames())
     write_files(new, "parquet", staging, "overwrite", partition_by=parts,
                 max_records_per_file=max_records_per_file)
@@ -59,13 +60,22 @@ def rewrite_partitions(spark: SparkSession, path: str, schema: T.StructType,
     write_files(staged, "parquet", path, "overwrite", partition_by=parts,
                 max_records_per_file=max_records_per_file)
     # Partition keys are metadata, one row per folder: small enough for the driver.
-    emptied = [r.asDict() for r in keys.join(staged.select(*parts).distinct(), parts, "left_anti")
+    present = staged.select(*parts).distinct()
+    emptied = [r.asDict() for r in keys.join(present, _same_partition(keys, present, parts), "left_anti")
                .collect()]
     for key in emptied:
         fs.remove_dir(spark, partition_path(path, **{k: _folder_value(key[k]) for k in parts}))
     return emptied
 
 
+def _same_partition(left: DataFrame, right: DataFrame, parts: Sequence[str]) -> Column:
+    """Null-safe equality on partition columns (a NULL value is a partition too)."""
+    cond = F.lit(True)
+    for p in parts:
+        cond = cond & left[p].eqNullSafe(right[p])
+    return cond
+
+
 def _folder_value(value) -> str:
     return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
 

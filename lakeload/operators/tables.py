@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.sinks.writers import write_files
+from lakeload.sources import fs
+
 
 def quote_ident(name: str) -> str:
     """A catalog identifier in back-quotes (back-quotes inside are doubled)."""
@@ -38,6 +40,7 @@ def create_table(spark: SparkSession, name: str, location: str, schema: T.Struct
     ddl = f"CREATE TABLE IF NOT EXISTS {quote_ident(name)} ({_ddl(ordered)}) USING {fmt}"
     if partition_by:
         ddl += " PARTITIONED BY (" + ", ".join(quote_ident(p) for p in partition_by) + ")"
+    fs.make_dirs(spark, location)
     escaped_location = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(ddl + f" LOCATION '{escaped_location}'")
     if partition_by:

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Creates a folder (and its parents) if absent."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
 def is_table_log_dir(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a transaction log folder (``_delta_log``)."""
     return exists(spark, f"{path.rstrip('/')}/_delta_log")
