@@ -119,9 +119,10 @@ def merge_upsert(spark: SparkSession, path: str, schema: T.StructType,
 
     ``source`` holds table-shaped rows (exact repeats allowed); rows where ``delete``
     holds remove their key, the others replace or insert it.  Two different source
-    rows for one key fail the merge before anything is written.  Partition columns
-    must be derivable from the key (they are columns of ``source``), so each key lives
-    in one partition.
+    rows for one key fail the merge before anything is written.  When the key does not
+    include the partition columns, a key may move between partitions: the partitions
+    holding the matched target rows are rewritten too (found by a semi-join on the key
+    columns alone, so the scan reads only those columns).
     """
     key = list(key)
     src = source.dropDuplicates()
@@ -137,7 +138,13 @@ def merge_upsert(spark: SparkSession, path: str, schema: T.StructType,
         upserts = marked.where(~F.col("_delete")).select(*schema.fieldNames())
         return kept.unionByName(upserts)
 
-    return rewrite_partitions(spark, path, schema, partition_by, marked, change)
+    parts = list(partition_by)
+    touched = marked.select(*parts)
+    if not set(parts) <= set(key):
+        target = read_partitioned(spark, path, schema).select(*key, *parts)
+        touched = touched.unionByName(
+            target.join(marked.select(*key), key, "left_semi").select(*parts))
+    return rewrite_partitions(spark, path, schema, partition_by, touched, change)
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str],

@@ -505,3 +505,28 @@ def audit_sample_lines(spark: SparkSession, data_dir: str, fraction: float = AUD
     """
     return table(spark, data_dir, "sellout_landing").sample(withReplacement=False,
                                                             fraction=fraction, seed=seed)
+
+# ---------------------------------------------------------------- price changes
+
+
+def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each list price with the previous price of its tenant and product and the change in %."""
+    prices = table(spark, data_dir, "price_lists")
+    w = Window.partitionBy("nm_retail", "cd_product").orderBy("ts_effective_from", "price_id")
+    out = prices.select("price_id", "nm_retail", "cd_product", "ts_effective_from", "vl_list_price",
+                        F.lag("vl_list_price").over(w).alias("prev_price"))
+    pct = F.when(F.col("prev_price") != 0,
+                 (F.col("vl_list_price") - F.col("prev_price")).cast("double")
+                 / F.col("prev_price").cast("double") * 100)
+    return out.withColumn("pct_change", pct)
+
+
+PRICE_CHANGE_HISTORY_SQL = """
+SELECT price_id, nm_retail, cd_product, ts_effective_from, vl_list_price, prev_price,
+       CASE WHEN prev_price <> 0
+            THEN (CAST(vl_list_price AS DOUBLE) - CAST(prev_price AS DOUBLE)) / CAST(prev_price AS DOUBLE) * 100
+       END AS pct_change
+FROM (SELECT *, lag(vl_list_price) OVER (PARTITION BY nm_retail, cd_product
+                                         ORDER BY ts_effective_from, price_id) AS prev_price
+      FROM price_lists)
+"""
