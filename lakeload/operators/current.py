@@ -7,17 +7,15 @@ holding it wins, and a winning delete code removes the line.  Exact repeats coun
 once; two *different* rows for one key in one batch make the merge ambiguous, and the
 job fails before anything is written.
 
-The strict merge is two partial-aggregating ``groupBy`` passes, so copies of a row
-collapse on the map side before any shuffle, however many there are:
-
-1. per (key, batch): the smallest and largest row, which differ only when the batch
-   is ambiguous;
-2. per key: the row of the greatest (extraction time, process id, part id).
+The merge is a hash-based ``distinct`` (partial on the map side, so copies of a row
+collapse before any shuffle, however many there are) followed by one window per line
+key, ordered by (extraction time, process id, part id) descending: the first row
+wins, and a neighbour from the same batch reveals an ambiguous batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.columns import LINE_KEY, control_code, month_of, year_of
@@ -56,27 +54,25 @@ def latest_per_key(lines: DataFrame, key: list[str] | None = None,
 
     ``strict`` fails the job when one batch holds different rows for a key; that is
     what merges into tables use.  Without it, such a tie goes to the greatest row
-    (by product, quantity, amount, discount, code), which is deterministic and needs
-    a single aggregation; read-only reports use that.  With ``keep_deletes`` the
-    winning delete rows stay (``control = 'D'``), which an incremental merge needs
-    to remove lines from an existing table.
+    (by product, quantity, amount, discount, code, NULL lowest), which is
+    deterministic; read-only reports use that.  With ``keep_deletes`` the winning
+    delete rows stay (``control = 'D'``), which an incremental merge needs to remove
+    lines from an existing table.
     """
     key = key or LINE_KEY
-    values = F.struct(*_VALUES)
+    cols = [*key, *_ORDER, *_VALUES]
+    # Hash-based dedupe: copies of a row collapse on the map side before the shuffle.
+    distinct = lines.select(*cols).distinct()
+    order = [*[F.col(c).desc() for c in _ORDER], *[F.col(c).desc_nulls_last() for c in _VALUES]]
+    w = Window.partitionBy(*key).orderBy(*order)
+    batch = F.struct(*_ORDER)
+    ranked = distinct.select(*cols, F.row_number().over(w).alias("_rn"),
+                             F.lag(batch).over(w).alias("_prev"))
     if strict:
-        per_batch = (lines.groupBy(*key, *_ORDER)
-                     .agg(F.min(values).alias("lo"), F.max(values).alias("hi")))
-        per_key = (per_batch.groupBy(*key)
-                   .agg(F.max(F.struct(*_ORDER, F.col("hi").alias("v"))).alias("w"),
-                        F.max(F.when(~F.col("lo").eqNullSafe(F.col("hi")), F.lit(1))
-                              .otherwise(F.lit(0))).alias("ambiguous")))
-        checked = per_key.select(
-            *key,
-            F.when(F.col("ambiguous") == 1, ambiguity_error(key)).otherwise(F.col("w")).alias("w"))
-    else:
-        checked = lines.groupBy(*key).agg(F.max(F.struct(*_ORDER, values.alias("v"))).alias("w"))
-    out = checked.select(*key, *[F.col(f"w.v.{c}").alias(c) for c in _VALUES],
-                         *[F.col(f"w.{c}").alias(c) for c in _ORDER])
+        # Rows are distinct, so a neighbour from the same batch is a different row.
+        ranked = ranked.withColumn("_rn", F.when(F.col("_prev").eqNullSafe(batch),
+                                                 ambiguity_error(key)).otherwise(F.col("_rn")))
+    out = ranked.where(F.col("_rn") == 1).drop("_rn", "_prev")
     if not keep_deletes:
         out = out.where(F.col("control") != "D")
     return out

@@ -7,7 +7,8 @@ ways that make a replayed batch harmless:
 * distinct lines: a batch appends only rows not already in the table (an anti-join
   restricted to the delivery days the batch holds), so a replay adds nothing;
 * running totals: the aggregation's state holds one row per tenant-month; each batch
-  overwrites exactly the partitions of the groups it changed;
+  writes the groups it changed to its own ``batch_id`` partition of a changelog, and
+  readers take each group's latest row;
 * hourly statuses: repeats are dropped within a three-day watermark (bounded state),
   and each batch's counts go to their own ``batch_id`` partition, replaced on replay
   and summed when read.
@@ -64,10 +65,16 @@ TOTALS_KEYS = ["nm_retail", "vl_year", "vl_month"]
 
 
 def totals_sink(target: str):
-    """A ``foreachBatch`` function replacing the partitions of the groups a batch changed."""
+    """A ``foreachBatch`` function storing the groups a batch changed as a changelog.
+
+    Each batch's updated rows go to their own ``batch_id`` partition (one small write
+    per batch, replaced if the batch is replayed); readers take each group's row from
+    the latest batch.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_files(batch, "parquet", target, "overwrite", partition_by=TOTALS_KEYS)
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_files(rows, "parquet", target, "overwrite", partition_by=["batch_id"])
 
     return write
 
@@ -88,14 +95,18 @@ def stream_tenant_month_totals(stream: DataFrame, target: str, checkpoint: str,
 
 
 TOTALS_SCHEMA = T.StructType([
-    T.StructField("n_rows", T.LongType()), T.StructField("quantity", T.LongType()),
     T.StructField("nm_retail", T.StringType()), T.StructField("vl_year", T.IntegerType()),
-    T.StructField("vl_month", T.IntegerType()),
+    T.StructField("vl_month", T.IntegerType()), T.StructField("n_rows", T.LongType()),
+    T.StructField("quantity", T.LongType()), T.StructField("batch_id", T.LongType()),
 ])
 
 
 def read_totals(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(TOTALS_SCHEMA).parquet(target).select(*TOTALS_KEYS, "n_rows", "quantity")
+    """The current totals: each group's row from the latest batch that changed it."""
+    log = spark.read.schema(TOTALS_SCHEMA).parquet(target)
+    latest = log.groupBy(*TOTALS_KEYS).agg(
+        F.max_by(F.struct("n_rows", "quantity"), "batch_id").alias("t"))
+    return latest.select(*TOTALS_KEYS, "t.n_rows", "t.quantity")
 
 
 LATENESS = "3 days"
