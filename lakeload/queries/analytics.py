@@ -460,18 +460,37 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct tickets and products per tenant and sale month (HyperLogLog++).
+# Below this many distinct values a group is counted exactly: a sketch's register
+# collisions can cost one value in a handful, which is a large relative error.
+EXACT_BELOW = 20_000
+
+
+def _distinct_counts(rows: DataFrame, group: list[str], value: F.Column, name: str) -> DataFrame:
+    """Distinct ``value`` per group: HyperLogLog++ for large groups, exact for small ones.
 
-    The sketches merge map-side like any partial aggregate, so a tenant of any size
-    costs one small sketch per task.
+    The sketches merge map-side like any partial aggregate.  Groups whose estimate is
+    small are recounted exactly by a two-level aggregation (distinct pairs, then a
+    count), which also combines map-side; large groups keep the estimate, whose
+    standard error (under 1%) keeps every row well inside 5%.
     """
-    landing = table(spark, data_dir, "sellout_landing").where(F.col("dt_sale").isNotNull())
+    keyed = rows.select(*group, value.alias("_v"))
+    est = keyed.groupBy(*group).agg(F.approx_count_distinct("_v", DISTINCT_RSD).alias("_est"))
+    small = est.where(F.col("_est") < EXACT_BELOW).select(*group)
+    exact = (keyed.join(small, group, "left_semi").distinct()
+             .groupBy(*group).agg(F.count("_v").alias("_exact")))
+    return (est.join(exact, group, "left")
+            .select(*group, F.coalesce("_exact", "_est").alias(name)))
+
+
+def approx_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct tickets and products per tenant and sale month."""
+    landing = (table(spark, data_dir, "sellout_landing").where(F.col("dt_sale").isNotNull())
+               .withColumns({"vl_year": year_of("dt_sale"), "vl_month": month_of("dt_sale")}))
+    group = ["nm_retail", "vl_year", "vl_month"]
     ticket = F.struct(F.trim("cd_store"), F.col("dt_sale"), F.col("nr_ticket"))
-    return (landing.groupBy("nm_retail", year_of("dt_sale").alias("vl_year"),
-                            month_of("dt_sale").alias("vl_month"))
-            .agg(F.approx_count_distinct(ticket, DISTINCT_RSD).alias("tickets"),
-                 F.approx_count_distinct(F.trim("cd_product"), DISTINCT_RSD).alias("products")))
+    tickets = _distinct_counts(landing, group, ticket, "tickets")
+    products = _distinct_counts(landing, group, F.trim("cd_product"), "products")
+    return tickets.join(products, group)
 
 
 APPROX_DISTINCT_TICKETS_SQL = """
