@@ -80,3 +80,45 @@ def spec_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each registered job spec is valid, and its first error."""
     return validate_specs(table(spark, data_dir, "job_specs"))
 
+
+
+# Reference SQL (DuckDB) for the parsing jobs: the same fields read with patterns.
+_PARSED_SQL = r"""
+parsed AS (
+  SELECT *, regexp_extract(ds_value, '"parameters"\s*:\s*"([^"]*)"', 1) AS params,
+         try_strptime(nullif(regexp_extract(ds_value,
+             '"hora"\s*:\s*"?([0-9]{2}-[0-9]{2}-[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2})', 1), ''),
+             '%d-%m-%Y %H:%M:%S') AS run_time,
+         regexp_extract(ds_value, '"status"\s*:\s*"([^"]*)"', 1) AS status
+  FROM run_status
+), typed AS (
+  SELECT ds_topic, nr_partition, nr_offset, ts_kafka, ds_value, run_time,
+         CASE WHEN regexp_matches(params, '(^|,)tenant=') THEN regexp_extract(params, '(^|,)tenant=([^,]*)', 2) END AS tenant,
+         TRY_CAST(regexp_extract(params, '(^|,)year=([^,]*)', 2) AS INT) AS year,
+         TRY_CAST(regexp_extract(params, '(^|,)month=([^,]*)', 2) AS INT) AS month,
+         status,
+         CASE WHEN ds_topic = 'etl-status' THEN true WHEN ds_topic = 'etl-status-error' THEN false END AS ok,
+         run_time IS NOT NULL AND status <> '' AND params <> '' AS parse_ok
+  FROM parsed
+)
+"""
+
+STATUS_MESSAGE_PARSE_SQL = "WITH " + _PARSED_SQL + """
+SELECT DISTINCT ds_topic, nr_partition, nr_offset, ts_kafka, run_time, tenant, year, month, status, ok, parse_ok
+FROM typed
+"""
+
+RUN_HEALTH_DAILY_SQL = "WITH " + _PARSED_SQL + """
+, firsts AS (SELECT DISTINCT ds_topic, ds_value, tenant, run_time FROM typed WHERE parse_ok)
+SELECT tenant, CAST(run_time AS DATE) AS day, count(*) AS runs,
+       count(*) FILTER (WHERE ds_topic = 'etl-status-error') AS failures,
+       CAST(count(*) FILTER (WHERE ds_topic = 'etl-status-error') AS DOUBLE) / count(*) AS fail_rate
+FROM firsts GROUP BY 1, 2
+"""
+
+LATEST_RUN_PER_TENANT_SQL = "WITH " + _PARSED_SQL + """
+SELECT tenant, run_time, ok, year, month, ds_topic FROM (
+  SELECT *, row_number() OVER (PARTITION BY tenant ORDER BY run_time DESC, ts_kafka DESC, nr_offset DESC) AS rn
+  FROM typed WHERE parse_ok AND tenant IS NOT NULL
+) WHERE rn = 1
+"""
