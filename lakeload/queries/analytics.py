@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.columns import month_of, year_of
 from lakeload.queries.common import CURRENT_LINES_SQL, current, table
+from lakeload.session import fresh_dir
 
 # ---------------------------------------------------------------- store month totals
 
@@ -305,7 +306,11 @@ def basket_pair_affinity(spark: SparkSession, data_dir: str, min_tickets: int =
     paired, each ticket's products once, ``a < b``.  The number of tickets is a
     scalar computed first.
     """
-    items = current(spark, data_dir).select(*TICKET_KEY, "cd_product").distinct()
+    # The distinct (ticket, product) pairs feed three aggregations; they are written
+    # once so the merge of the landed lines runs once.
+    path = fresh_dir(spark, "basket_items")
+    current(spark, data_dir).select(*TICKET_KEY, "cd_product").distinct().write.parquet(path)
+    items = spark.read.parquet(path)
     all_tickets = items.select(*TICKET_KEY).distinct().count()
     per_product = items.groupBy("cd_product").agg(F.count(F.lit(1)).alias("tickets"))
     frequent = per_product.where(F.col("tickets") >= min_tickets)
