@@ -7,10 +7,12 @@ holding it wins, and a winning delete code removes the line.  Exact repeats coun
 once; two *different* rows for one key in one batch make the merge ambiguous, and the
 job fails before anything is written.
 
-The merge is a hash-based ``distinct`` (partial on the map side, so copies of a row
-collapse before any shuffle, however many there are) followed by one window per line
-key, ordered by (extraction time, process id, part id) descending: the first row
-wins, and a neighbour from the same batch reveals an ambiguous batch.
+The merge is one window per line key, ordered by (extraction time, process id, part
+id) descending: the first row wins.  Rows are reduced on the map side before the
+shuffle, so copies of a row collapse however many there are: the strict merge runs a
+hash-based ``distinct`` first (and then a neighbour from the same batch reveals an
+ambiguous batch); reports let Spark keep one row per key and task (a partial window
+group limit).
 """
 
 from __future__ import annotations
@@ -61,17 +63,22 @@ def latest_per_key(lines: DataFrame, key: list[str] | None = None,
     """
     key = key or LINE_KEY
     cols = [*key, *_ORDER, *_VALUES]
-    # Hash-based dedupe: copies of a row collapse on the map side before the shuffle.
-    distinct = lines.select(*cols).distinct()
     order = [*[F.col(c).desc() for c in _ORDER], *[F.col(c).desc_nulls_last() for c in _VALUES]]
     w = Window.partitionBy(*key).orderBy(*order)
-    batch = F.struct(*_ORDER)
-    ranked = distinct.select(*cols, F.row_number().over(w).alias("_rn"),
-                             F.lag(batch).over(w).alias("_prev"))
     if strict:
-        # Rows are distinct, so a neighbour from the same batch is a different row.
+        # Hash-based dedupe first: copies collapse on the map side before the shuffle,
+        # and the remaining rows are distinct, so a neighbour from the same batch is a
+        # different row for the key.
+        batch = F.struct(*_ORDER)
+        ranked = (lines.select(*cols).distinct()
+                  .select(*cols, F.row_number().over(w).alias("_rn"),
+                          F.lag(batch).over(w).alias("_prev")))
         ranked = ranked.withColumn("_rn", F.when(F.col("_prev").eqNullSafe(batch),
                                                  ambiguity_error(key)).otherwise(F.col("_rn")))
+    else:
+        # The first-row filter lets Spark keep one row per key in each task before the
+        # shuffle (a partial window group limit), which also collapses copies.
+        ranked = lines.select(*cols, F.row_number().over(w).alias("_rn"), F.lit(None).alias("_prev"))
     out = ranked.where(F.col("_rn") == 1).drop("_rn", "_prev")
     if not keep_deletes:
         out = out.where(F.col("control") != "D")
