@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeload.functions.paths import path_month, path_tenant, path_year, period_filter, require_tenant
-from lakeload.operators.tables import create_table, pad_to_schema
+from lakeload.operators.tables import create_table, pad_to_schema, recover_partitions
 from lakeload.sinks.writers import write_files
+from lakeload.sources.layout import tenant_dir
 
 # The schema of a tenant's sell-out table; vl_year and vl_month are partition columns.
 TENANT_TABLE_SCHEMA = T.StructType([
@@ -68,11 +69,33 @@ def backfill(spark: SparkSession, raw: DataFrame, table_path: str, tenant: str,
     ``path=F.col("_metadata.file_path")``).  With ``table_name`` the table is also
     created in the catalog if absent, and its partitions registered.
     """
+    return _load(spark, with_path_keys(raw, path), table_path, tenant, year, month, mode, table_name)
+
+
+def _load(spark: SparkSession, keyed: DataFrame, table_path: str, tenant: str, year: int | None,
+          month: int | None, mode: str, table_name: str | None) -> DataFrame:
     if mode not in MODES:
         raise ValueError(f"unknown backfill mode {mode!r}; expected one of {MODES}")
-    rows = shape_history(select_tenant_period(with_path_keys(raw, path), tenant, year, month))
+    rows = shape_history(select_tenant_period(keyed, tenant, year, month))
+    if table_name is not None:
+        create_table(spark, table_name, table_path, TENANT_TABLE_SCHEMA, PERIOD_COLUMNS)
     write_files(rows, "parquet", table_path, "append" if mode == "append" else "overwrite",
                 partition_by=PERIOD_COLUMNS)
     if table_name is not None:
-        create_table(spark, table_name, table_path, TENANT_TABLE_SCHEMA, PERIOD_COLUMNS)
+        recover_partitions(spark, table_name)
     return spark.read.schema(TENANT_TABLE_SCHEMA).parquet(table_path)
+
+
+def backfill_from_tree(spark: SparkSession, raw_root: str, table: str, table_path: str, tenant: str,
+                       schema: T.StructType, year: int | None = None, month: int | None = None,
+                       mode: str = "append", table_name: str | None = None) -> DataFrame:
+    """:func:`backfill` reading only the tenant's folder of a raw tree (``nm_retail=<t>``).
+
+    ``schema`` is the raw files' data schema.  Other tenants' folders are never
+    listed; each row's period comes from the path of its file.
+    """
+    raw = (spark.read.schema(schema).option("recursiveFileLookup", "true")
+           .parquet(tenant_dir(raw_root, table, require_tenant(tenant))))
+    # The tenant is fixed by the folder read; only the period comes from each path.
+    keyed = with_path_keys(raw, F.col("_metadata.file_path")).withColumn("nm_retail", F.lit(tenant))
+    return _load(spark, keyed, table_path, tenant, year, month, mode, table_name)

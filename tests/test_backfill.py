@@ -46,3 +46,19 @@ def test_append_twice_doubles_replace_periods_does_not(spark, tmp_root):
 def test_tenant_required(spark, tmp_root):
     with pytest.raises(ValueError):
         backfill(spark, spark.createDataFrame(ROWS, RAW), f"{tmp_root}/e", "")
+
+
+def test_backfill_from_tree_reads_only_the_tenant_folder(spark, tmp_root):
+    from lakeload.operators.backfill import backfill_from_tree
+    from lakeload.sources.layout import partition_path
+    root = f"{tmp_root}/raw"
+    schema = T.StructType([T.StructField("cd_store", T.StringType())])
+    for tenant, year, month, store in [("acme", 2021, "07", "a1"), ("acme", 2021, "7", "a2"),
+                                       ("acme2", 2021, "07", "x"), ("mercado central", 2022, "1", "m")]:
+        spark.createDataFrame([(store,)], schema).write.mode("append").parquet(
+            partition_path(f"{root}/sellout", nm_retail=tenant, vl_year=year, vl_month=month))
+    out = backfill_from_tree(spark, root, "sellout", f"{tmp_root}/t", "acme", schema, month=7)
+    assert sorted((r.cd_store, r.vl_year, r.vl_month) for r in out.collect()) == [
+        ("a1", 2021, 7), ("a2", 2021, 7)]
+    spaced = backfill_from_tree(spark, root, "sellout", f"{tmp_root}/m", "mercado central", schema)
+    assert [r.cd_store for r in spaced.collect()] == ["m"]
