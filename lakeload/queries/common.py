@@ -30,7 +30,7 @@ def sql_text(name: str) -> str:
 
 
 # Current sale lines in portable SQL (Spark and DuckDB), over a view ``sellout_landing``:
-# the oracle form of the merge that the jobs run as partial aggregations.
+# the reference form of the merge, for testing the jobs against DuckDB.
 _CURRENT_LINES_TEMPLATE = """
 current_lines AS (
   SELECT nm_retail, cd_store, cd_product, dt_sale, nr_ticket, nr_item,

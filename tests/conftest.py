@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the data folders, and DuckDB oracles."""
+"""Shared fixtures: one local Spark session, the data folders, and DuckDB reference queries."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ def tmp_root(spark):
     return fresh_dir(spark, "test")
 
 
-def oracle(data_dir: str, sql: str):
+def duckdb_rows(data_dir: str, sql: str):
     """Runs DuckDB SQL with every table of ``data_dir`` registered as a view."""
     con = duckdb.connect()
     for f in os.listdir(data_dir):

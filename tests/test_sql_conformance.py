@@ -11,7 +11,7 @@ import pytest
 
 from lakeload.plans.runner import run_job
 
-from .conftest import oracle
+from .conftest import duckdb_rows
 
 TABLES = ["lineitem", "orders", "customer", "nation", "region", "supplier", "part",
           "sellout_landing", "stores", "products"]
@@ -148,13 +148,13 @@ def run_sql(spark, sf, sql):
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_same_sql(spark, sf, name):
-    assert bag(run_sql(spark, sf, CASES[name])) == bag(oracle(sf, CASES[name]))
+    assert bag(run_sql(spark, sf, CASES[name])) == bag(duckdb_rows(sf, CASES[name]))
 
 
 @pytest.mark.parametrize("name", sorted(DIALECT))
 def test_dialect_pairs(spark, sf, name):
     spark_sql, duck_sql = DIALECT[name]
-    assert bag(run_sql(spark, sf, spark_sql)) == bag(oracle(sf, duck_sql))
+    assert bag(run_sql(spark, sf, spark_sql)) == bag(duckdb_rows(sf, duck_sql))
 
 
 def test_job_session_casts_like_non_ansi_sql(spark, sf):
