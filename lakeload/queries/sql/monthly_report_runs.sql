@@ -7,7 +7,10 @@ WITH lines AS (
          max_by(named_struct('q', s.vl_quantity_sold,
                              'a', s.vl_gross_amount,
                              'c', coalesce(upper(trim(s.cd_update_control)), 'I')),
-                named_struct('t', s.ts_extracted, 'p', s.nm_process_id)) AS w
+                named_struct('t', s.ts_extracted, 'p', s.nm_process_id, 'r', s.nm_part_id,
+                             'v', named_struct('pr', trim(s.cd_product), 'q', s.vl_quantity_sold,
+                                               'a', s.vl_gross_amount, 'd', s.vl_discount,
+                                               'c', coalesce(upper(trim(s.cd_update_control)), 'I')))) AS w
   FROM sellout s
   JOIN runs r ON s.nm_retail = r.tenant AND year(s.dt_sale) = r.year
   WHERE s.dt_sale IS NOT NULL

@@ -5,7 +5,10 @@ WITH lines AS (
          max_by(named_struct('q', vl_quantity_sold,
                              'a', vl_gross_amount,
                              'c', coalesce(upper(trim(cd_update_control)), 'I')),
-                named_struct('t', ts_extracted, 'p', nm_process_id)) AS w
+                named_struct('t', ts_extracted, 'p', nm_process_id, 'r', nm_part_id,
+                             'v', named_struct('pr', trim(cd_product), 'q', vl_quantity_sold,
+                                               'a', vl_gross_amount, 'd', vl_discount,
+                                               'c', coalesce(upper(trim(cd_update_control)), 'I')))) AS w
   FROM sellout
   WHERE dt_sale IS NOT NULL
   GROUP BY nm_retail, trim(cd_store), dt_sale, nr_ticket, nr_item
