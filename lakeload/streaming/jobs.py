@@ -9,9 +9,9 @@ ways that make a replayed batch harmless:
 * running totals: the aggregation's state holds one row per tenant-month; each batch
   writes the groups it changed to its own ``batch_id`` partition of a changelog, and
   readers take each group's latest row;
-* hourly statuses: repeats are dropped within a three-day watermark (bounded state),
-  and each batch's counts go to their own ``batch_id`` partition, replaced on replay
-  and summed when read.
+* hourly statuses: a small stateful operator per message keeps its earliest delivery
+  (state expires with a three-day watermark); each batch's count changes go to their
+  own ``batch_id`` partition, replaced on replay and summed when read.
 """
 
 from __future__ import annotations
@@ -110,19 +110,50 @@ def read_totals(spark: SparkSession, target: str) -> DataFrame:
 
 
 LATENESS = "3 days"
+LATENESS_MS = 3 * 24 * 3600 * 1000
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("ds_topic", T.StringType()),
     T.StructField("n_messages", T.LongType()), T.StructField("batch_id", T.LongType()),
 ])
+CHANGE_SCHEMA = "window_start timestamp_ntz, ds_topic string, delta long"
+FIRST_STATE_SCHEMA = "ts_ms long, offset long, hour timestamp_ntz"
+
+
+def _first_delivery(key, batches, state):
+    """Per message (topic, value): count its earliest delivery once, by time then offset.
+
+    Emits +1 for the hour of the first delivery seen; when an earlier copy arrives
+    later, moves the count (-1 old hour, +1 new hour).  The state expires three days
+    after the message time, once the watermark passes it.
+    """
+    import pandas as pd
+
+    if state.hasTimedOut:
+        state.remove()
+        return
+    rows = pd.concat(list(batches)).sort_values(["_event_ms", "nr_offset"])
+    best = rows.iloc[0]
+    cand = (int(best["_event_ms"]), int(best["nr_offset"]))
+    hour = pd.Timestamp(best["ts_kafka"]).floor("h")
+    out = []
+    if state.exists:
+        ts_ms, offset, old_hour = state.get
+        if cand < (ts_ms, offset):
+            out = [(old_hour, key[0], -1), (hour, key[0], 1)]
+            state.update((cand[0], cand[1], hour))
+    else:
+        out = [(hour, key[0], 1)]
+        state.update((cand[0], cand[1], hour))
+    state.setTimeoutTimestamp(state.get[0] + LATENESS_MS)
+    if out:
+        yield pd.DataFrame(out, columns=["window_start", "ds_topic", "delta"])
 
 
 def hourly_sink(target: str):
-    """A ``foreachBatch`` function storing a batch's hourly counts under its batch id."""
+    """A ``foreachBatch`` function storing a batch's hourly count changes under its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy(F.window("_event_time", "1 hour").start.cast("timestamp_ntz")
-                                .alias("window_start"), "ds_topic")
-                  .agg(F.count(F.lit(1)).alias("n_messages"))
+        counts = (batch.groupBy("window_start", "ds_topic").agg(F.sum("delta").alias("n_messages"))
                   .withColumn("batch_id", F.lit(batch_id).cast("long")))
         write_files(counts, "parquet", target, "overwrite", partition_by=["batch_id"])
 
@@ -133,15 +164,20 @@ def stream_status_hourly(stream: DataFrame, target: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Status messages per hour of message time and topic, repeated deliveries dropped.
 
-    A delivery repeating an earlier message (same topic and value) within the
-    lateness bound is dropped; the state of seen messages expires with the watermark.
+    A repeat is a delivery with the same topic and value as another; only the earliest
+    (by message time, then offset) counts, also when it arrives after a later copy.
+    Messages more than three days behind the latest message time are late and
+    dropped, which bounds the state kept per message.
     """
-    # Event-time operators need a zoned timestamp; message times are local wall-clock
-    # times, read in the session's zone and converted back when windows are stored.
-    firsts = (stream.withColumn("_event_time", F.col("ts_kafka").cast("timestamp"))
-              .withWatermark("_event_time", LATENESS)
-              .dropDuplicatesWithinWatermark(["ds_topic", "ds_value"]))
-    writer = (firsts.writeStream.foreachBatch(hourly_sink(target))
+    # Event-time operators need a zoned timestamp; message times are wall-clock times,
+    # read in the session's zone.
+    events = (stream.withColumn("_event_time", F.col("ts_kafka").cast("timestamp"))
+              .withColumn("_event_ms", F.unix_millis("_event_time"))
+              .withWatermark("_event_time", LATENESS))
+    changes = (events.groupBy("ds_topic", "ds_value")
+               .applyInPandasWithState(_first_delivery, CHANGE_SCHEMA, FIRST_STATE_SCHEMA,
+                                       "append", "EventTimeTimeout"))
+    writer = (changes.writeStream.foreachBatch(hourly_sink(target))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -149,6 +185,7 @@ def stream_status_hourly(stream: DataFrame, target: str, checkpoint: str,
 
 
 def read_hourly(spark: SparkSession, target: str) -> DataFrame:
-    """Final hourly counts: the per-batch counts summed."""
+    """Final hourly counts: the per-batch count changes summed."""
     return (spark.read.schema(HOURLY_SCHEMA).parquet(target)
-            .groupBy("window_start", "ds_topic").agg(F.sum("n_messages").alias("n_messages")))
+            .groupBy("window_start", "ds_topic").agg(F.sum("n_messages").alias("n_messages"))
+            .where(F.col("n_messages") > 0))
