@@ -60,11 +60,12 @@ def table_dir(root: str, table: str, tenant_folder: str | None = None,
 
 def read_tenant_slice(spark: SparkSession, root: str, table: str, tenant: str,
                       schema: T.StructType | str | None = None, fmt: str = "parquet",
-                      with_period: bool = True) -> DataFrame:
+                      with_period: bool = True, keep_keys: bool = False) -> DataFrame:
     """All files under one tenant's folder, period columns taken from each file's path.
 
     The scan lists only ``nm_retail=<tenant>``.  Files in folders without a period
-    (such as a ``legacy`` folder) are included with NULL year and month.
+    (such as a ``legacy`` folder) are included with NULL year and month.  With
+    ``keep_keys`` the tenant is added as a string column.
     """
     reader = spark.read.format(fmt).option("recursiveFileLookup", "true")
     if schema is not None:
@@ -73,6 +74,8 @@ def read_tenant_slice(spark: SparkSession, root: str, table: str, tenant: str,
     if with_period:
         path = F.col("_metadata.file_path")
         df = df.withColumns({"vl_year": path_year(path), "vl_month": path_month(path)})
+    if keep_keys:
+        df = df.withColumn("nm_retail", F.lit(str(tenant)))
     return df
 
 
