@@ -72,3 +72,21 @@ def test_default_base_path_and_options_for_any_format(spark, tmp_root):
     res = run_job(spark, spec)
     assert res.session.table("p").count() == 3
     assert isinstance(res.session.table("p").schema, T.StructType)
+
+
+def test_spec_steps_change_a_parquet_table(spark, tmp_root):
+    path = f"{tmp_root}/t"
+    spark.createDataFrame([(1, 10, "a"), (2, None, "a"), (3, 30, "b")], "id long, value long, part string") \
+        .write.partitionBy("part").parquet(path)
+    ddl = "id BIGINT, value BIGINT, part STRING"
+    spec = {"load": [], "output": [], "transform": [
+        {"sourceQuery": "local", "sql": "SELECT 4L AS id, 40L AS value, 'c' AS part", "tempView": "src"},
+        {"operator": "merge", "path": path, "partitionedBy": ["part"], "source": "src", "key": ["id"],
+         "schema": ddl},
+        {"operator": "update", "path": path, "partitionedBy": ["part"], "where": "id = 1",
+         "set": {"value": "value + $bump"}, "schema": ddl},
+        {"operator": "delete", "path": path, "partitionedBy": ["part"], "where": "value > 35", "schema": ddl},
+    ]}
+    run_job(spark, spec, parameters={"bump": 5})
+    got = sorted(tuple(r) for r in spark.read.schema(ddl).parquet(path).select("id", "value", "part").collect())
+    assert got == [(1, 15, "a"), (2, None, "a"), (3, 30, "b")]
