@@ -8,8 +8,9 @@ and only the partitions it touches:
    to those folders);
 3. write the new contents to a staging folder under the job's work root, which also
    cuts the lineage so a lost executor never recomputes from half-replaced files;
-4. copy them over the table with dynamic partition overwrite, which replaces exactly
-   the partitions present and leaves every other folder's files alone;
+4. move each staged partition folder over the table's folder (a rename, as Spark's
+   dynamic partition overwrite does at commit), leaving every other folder's files
+   alone;
 5. remove the folders of touched partitions that are now empty.
 
 One writer at a time; a failure before step 4 leaves the table unchanged, and
@@ -57,12 +58,17 @@ def rewrite_partitions(spark: SparkSession, path: str, schema: T.StructType,
     write_files(new, "parquet", staging, "overwrite", partition_by=parts,
                 max_records_per_file=max_records_per_file)
     staged = read_partitioned(spark, staging, schema)
-    write_files(staged, "parquet", path, "overwrite", partition_by=parts,
-                max_records_per_file=max_records_per_file)
     # Partition keys are metadata, one row per folder: small enough for the driver.
     present = staged.select(*parts).distinct()
+    present_keys = [r.asDict() for r in present.collect()]
     emptied = [r.asDict() for r in keys.join(present, _same_partition(keys, present, parts), "left_anti")
                .collect()]
+    # Each rewritten partition's staged folder replaces the table's folder, as Spark's
+    # own dynamic partition overwrite does at commit; folders of untouched partitions
+    # are never opened.
+    for key in present_keys:
+        rel = {k: _folder_value(key[k]) for k in parts}
+        fs.replace_dir(spark, partition_path(staging, **rel), partition_path(path, **rel))
     for key in emptied:
         fs.remove_dir(spark, partition_path(path, **{k: _folder_value(key[k]) for k in parts}))
     return emptied
