@@ -8,10 +8,10 @@ and only the partitions it touches:
    to those folders);
 3. write the new contents to a staging folder under the job's work root, which also
    cuts the lineage so a lost executor never recomputes from half-replaced files;
-4. move each staged partition folder over the table's folder (a rename, as Spark's
-   dynamic partition overwrite does at commit), leaving every other folder's files
-   alone;
-5. remove the folders of touched partitions that are now empty.
+4. copy them over the table with dynamic partition overwrite, which replaces exactly
+   the partitions present and leaves every other folder's files alone;
+5. empty the touched partitions that have no rows left (a static partition overwrite
+   with no rows) and drop their empty folders.
 
 One writer at a time; a failure before step 4 leaves the table unchanged, and
 rerunning a change after a failure in steps 4-5 gives the same table.
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.operators.tables import create_table, quote_ident
 from lakeload.sinks.writers import write_files
 from lakeload.session import fresh_dir
 from lakeload.sources import fs
@@ -58,19 +59,13 @@ def rewrite_partitions(spark: SparkSession, path: str, schema: T.StructType,
     write_files(new, "parquet", staging, "overwrite", partition_by=parts,
                 max_records_per_file=max_records_per_file)
     staged = read_partitioned(spark, staging, schema)
+    write_files(staged, "parquet", path, "overwrite", partition_by=parts,
+                max_records_per_file=max_records_per_file)
     # Partition keys are metadata, one row per folder: small enough for the driver.
     present = staged.select(*parts).distinct()
-    present_keys = [r.asDict() for r in present.collect()]
     emptied = [r.asDict() for r in keys.join(present, _same_partition(keys, present, parts), "left_anti")
                .collect()]
-    # Each rewritten partition's staged folder replaces the table's folder, as Spark's
-    # own dynamic partition overwrite does at commit; folders of untouched partitions
-    # are never opened.
-    for key in present_keys:
-        rel = {k: _folder_value(key[k]) for k in parts}
-        fs.replace_dir(spark, partition_path(staging, **rel), partition_path(path, **rel))
-    for key in emptied:
-        fs.remove_dir(spark, partition_path(path, **{k: _folder_value(key[k]) for k in parts}))
+    clear_partitions(spark, path, schema, parts, emptied)
     return emptied
 
 
@@ -86,6 +81,41 @@ def _folder_value(value) -> str:
     return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
+def clear_partitions(spark: SparkSession, path: str, schema: T.StructType,
+                     partition_by: Sequence[str], keys: list[dict]) -> None:
+    """Empties the given partitions of a table by path, and drops their folders.
+
+    Spark removes the data: each partition is overwritten with no rows by a static
+    ``INSERT OVERWRITE ... PARTITION`` through a temporary external table on the path.
+    The empty leaf folder that overwrite leaves is then removed (only if empty), so
+    the partition is gone also when partitions are registered again.
+    """
+    parts = list(partition_by)
+    keys = [k for k in keys if all(k[p] is not None for p in parts)]
+    if not keys:
+        return
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    name = f"clear_{fresh_dir(spark, 'clear').rsplit('-', 1)[-1]}"
+    create_table(session, name, path, schema, parts, register=False)
+    data = [f for f in schema.fields if f.name not in parts]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote_ident(f.name)}" for f in data)
+    try:
+        for key in keys:
+            spec = ", ".join(f"{quote_ident(p)} = {_sql_literal(key[p])}" for p in parts)
+            session.sql(f"INSERT OVERWRITE TABLE {quote_ident(name)} PARTITION ({spec}) "
+                        f"SELECT {nothing} WHERE false")
+            fs.remove_empty_dir(spark, partition_path(path, **{p: _folder_value(key[p]) for p in parts}))
+    finally:
+        session.sql(f"DROP TABLE IF EXISTS {quote_ident(name)}")
+
+
 def update_where(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: Sequence[str], condition: Column,
                  assignments: Mapping[str, Column]) -> list[dict]:

@@ -28,11 +28,12 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def create_table(spark: SparkSession, name: str, location: str, schema: T.StructType,
-                 partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
+                 partition_by: Sequence[str] = (), fmt: str = "parquet", register: bool = True) -> None:
     """Creates an external table at ``location`` if absent, else attaches to it.
 
     Partition columns must be fields of ``schema``; they are stored in folders.  Either
-    way the partitions already present under ``location`` are registered.
+    way the partitions already present under ``location`` are registered (unless
+    ``register`` is false).
     """
     cols = [f for f in schema.fields if f.name not in partition_by]
     parts = [schema[p] for p in partition_by]
@@ -43,7 +44,7 @@ def create_table(spark: SparkSession, name: str, location: str, schema: T.Struct
     fs.make_dirs(spark, location)
     escaped_location = location.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(ddl + f" LOCATION '{escaped_location}'")
-    if partition_by:
+    if partition_by and register:
         spark.sql(f"ALTER TABLE {quote_ident(name)} RECOVER PARTITIONS")
 
 

@@ -32,24 +32,12 @@ def is_table_log_dir(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/_delta_log")
 
 
-def replace_dir(spark: SparkSession, source: str, target: str) -> None:
-    """Moves folder ``source`` to ``target``, replacing what ``target`` held.
-
-    A rename: a metadata operation on HDFS and hierarchical object stores.
-    """
-    fs, src = _fs_and_path(spark, source)
-    _, dst = _fs_and_path(spark, target)
-    if fs.exists(dst):
-        fs.delete(dst, True)
-    fs.mkdirs(dst.getParent())
-    if not fs.rename(src, dst):
-        raise OSError(f"could not move {source} to {target}")
-
-
-def remove_dir(spark: SparkSession, path: str) -> bool:
-    """Removes a folder tree.  Callers pass only folders their own run emptied."""
+def remove_empty_dir(spark: SparkSession, path: str) -> bool:
+    """Removes ``path`` only if it is an empty folder (never anything holding files)."""
     fs, hpath = _fs_and_path(spark, path)
-    return bool(fs.delete(hpath, True))
+    if not fs.exists(hpath) or fs.listStatus(hpath):
+        return False
+    return bool(fs.delete(hpath, False))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
