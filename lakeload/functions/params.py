@@ -28,6 +28,23 @@ def parse_parameters(text: str | None) -> dict[str, str]:
     return out
 
 
+def parse_path_lists(text: str | None) -> dict[str, list[str]]:
+    """``view=p1|p2,view2=p3`` into {view: [paths]}; ``>`` stands for ``=`` inside paths.
+
+    Paths of partition folders contain ``=``, so lists passed on a command line write
+    them as ``>`` (``nm_retail>acme``).
+    """
+    out: dict[str, list[str]] = {}
+    for item in (text or "").split(","):
+        if not item.strip():
+            continue
+        view, sep, paths = item.partition("=")
+        if not sep:
+            raise ValueError(f"path list {item!r} has no '='")
+        out[view.strip()] = [p.replace(">", "=") for p in paths.split("|") if p]
+    return out
+
+
 def format_parameters(params: Mapping[str, object]) -> str:
     """The ``k=v,k2=v2`` text of a parameter dict, in its order."""
     return ",".join(f"{k}={v}" for k, v in params.items())

@@ -90,3 +90,20 @@ def test_spec_steps_change_a_parquet_table(spark, tmp_root):
     run_job(spark, spec, parameters={"bump": 5})
     got = sorted(tuple(r) for r in spark.read.schema(ddl).parquet(path).select("id", "value", "part").collect())
     assert got == [(1, 15, "a"), (2, None, "a"), (3, 30, "b")]
+
+
+def test_path_lists_register_views_before_loads(spark, tmp_root):
+    from lakeload.functions.params import parse_path_lists
+
+    df = spark.createDataFrame([(1, "acme", 1), (2, "acme", 2), (3, "007", 1)], "v long, nm_retail string, m int")
+    write_files(df, "parquet", f"{tmp_root}/raw", partition_by=["nm_retail", "m"])
+    lists = parse_path_lists("hist=raw/nm_retail>acme/m>1|raw/nm_retail>007/m>1,files=raw/nm_retail>acme/m>2")
+    assert lists["hist"] == ["raw/nm_retail=acme/m=1", "raw/nm_retail=007/m=1"]
+    spec = {"load": [], "output": [],
+            "transform": [{"sourceQuery": "local", "sql": "SELECT * FROM hist", "tempView": "h"}]}
+    res = run_job(spark, spec, settings=RunSettings(base_dir=tmp_root, partition_lists={"hist": lists["hist"]},
+                                                    file_lists={"files": lists["files"]}))
+    hist = res.session.table("h")
+    assert sorted(r.v for r in hist.collect()) == [1, 3]
+    assert {"nm_retail", "m"} <= set(hist.columns)
+    assert res.session.table("files").columns == ["v"]
