@@ -107,3 +107,24 @@ def test_path_lists_register_views_before_loads(spark, tmp_root):
     assert sorted(r.v for r in hist.collect()) == [1, 3]
     assert {"nm_retail", "m"} <= set(hist.columns)
     assert res.session.table("files").columns == ["v"]
+
+
+def test_single_pass_period_run_matches_the_loop(spark, tmp_root):
+    from lakeload.operators.periods import run_period_loop
+
+    rows = [(i, f"s{i % 3}", "acme", 2021, 1 + i % 4) for i in range(40)]
+    tree = f"{tmp_root}/raw"
+    df = spark.createDataFrame(rows, "q long, cd_store string, nm_retail string, vl_year int, vl_month int")
+    write_files(df, "parquet", tree, partition_by=["nm_retail", "vl_year", "vl_month"])
+    periods = [f"{tree}/nm_retail=acme/vl_year=2021/vl_month={m}" for m in (1, 2, 3, 9)]
+    results = {}
+    for single in (False, True):
+        name = f"tot_{'s' if single else 'l'}_{abs(hash(tmp_root))}"
+        spark.sql(f"CREATE TABLE {name} (cd_store STRING, q BIGINT, y INT, m INT) USING parquet "
+                  f"LOCATION '{tmp_root}/{name}'")
+        main = ("CREATE OR REPLACE TEMP VIEW $$result_fact AS SELECT cd_store, sum(q) AS q, vl_year, vl_month "
+                "FROM $$temp_fact GROUP BY cd_store, vl_year, vl_month")
+        run_period_loop(spark, periods, main, [f"INSERT INTO {name} SELECT * FROM $$result_fact"],
+                        single_pass=single)
+        results[single] = sorted(tuple(r) for r in spark.table(name).collect())
+    assert results[True] == results[False] and len(results[True]) == 9
