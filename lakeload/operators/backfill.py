@@ -99,3 +99,18 @@ def backfill_from_tree(spark: SparkSession, raw_root: str, table: str, table_pat
     # The tenant is fixed by the folder read; only the period comes from each path.
     keyed = with_path_keys(raw, F.col("_metadata.file_path")).withColumn("nm_retail", F.lit(tenant))
     return _load(spark, keyed, table_path, tenant, year, month, mode, table_name)
+
+
+def backfill_from_folders(spark: SparkSession, folders: list[str], table_path: str, tenant: str,
+                          schema: T.StructType, year: int | None = None, month: int | None = None,
+                          mode: str = "append", table_name: str | None = None) -> DataFrame:
+    """:func:`backfill` over a list of data folders (for example from a folder roll-up).
+
+    All folders are read by one scan and loaded by one write; tenant and period come
+    from each file's path, so folders of other tenants or periods in the list are
+    filtered out by typed equality.
+    """
+    raw = (spark.read.schema(schema).option("recursiveFileLookup", "true")
+           .parquet(*dict.fromkeys(folders)))
+    return backfill(spark, raw, table_path, tenant, year, month, mode, table_name,
+                    path=F.col("_metadata.file_path"))

@@ -62,3 +62,16 @@ def test_backfill_from_tree_reads_only_the_tenant_folder(spark, tmp_root):
         ("a1", 2021, 7), ("a2", 2021, 7)]
     spaced = backfill_from_tree(spark, root, "sellout", f"{tmp_root}/m", "mercado central", schema)
     assert [r.cd_store for r in spaced.collect()] == ["m"]
+
+
+def test_backfill_from_folders_is_one_scan_with_typed_selection(spark, tmp_root):
+    from lakeload.operators.backfill import backfill_from_folders
+    from lakeload.sources.layout import partition_path
+    schema = T.StructType([T.StructField("cd_store", T.StringType())])
+    folders = []
+    for tenant, month, store in [("acme", "1", "a"), ("acme", "10", "b"), ("acme2", "1", "c")]:
+        folder = partition_path(f"{tmp_root}/raw", nm_retail=tenant, vl_year=2021, vl_month=month)
+        spark.createDataFrame([(store,)], schema).write.parquet(folder)
+        folders.append(folder)
+    out = backfill_from_folders(spark, folders + folders[:1], f"{tmp_root}/t", "acme", schema, month=1)
+    assert [(r.cd_store, r.vl_month) for r in out.collect()] == [("a", 1)]
