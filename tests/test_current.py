@@ -65,3 +65,16 @@ def test_incremental_refresh_equals_full_merge_and_is_idempotent(spark, tmp_root
     assert read_watermark(spark, inc) == mark
     apply_batches(spark, df, inc)
     assert keyset(read_current(spark, inc)) == keyset(current_lines(df))
+
+
+def test_ambiguous_refresh_fails_and_leaves_table(spark, tmp_root):
+    good = [row("p1", 2, "001", "t1", 1, 1, "I")]
+    bad = [row("p2", 3, "001", "t1", 1, 2, "U"), row("p2", 3, "001", "t1", 1, 3, "U")]
+    path = f"{tmp_root}/cur"
+    apply_batches(spark, lines(spark, good), path)
+    before = keyset(read_current(spark, path))
+    mark = read_watermark(spark, path)
+    with pytest.raises(Exception, match="ambiguous"):
+        apply_batches(spark, lines(spark, good + bad), path)
+    assert keyset(read_current(spark, path)) == before
+    assert read_watermark(spark, path) == mark
