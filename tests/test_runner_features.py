@@ -147,3 +147,21 @@ def test_command_line_runs_a_spec_and_appends_audit(spark, tmp_root):
     assert code == 0
     assert sorted(r.id for r in spark.read.parquet(f"{tmp_root}/out").collect()) == [2, 3, 4]
     assert [r.n_rows for r in spark.read.parquet(f"{tmp_root}/audit").collect()] == [3]
+
+
+def test_object_store_loads_route_to_tenant_and_batch_folders(spark, tmp_root):
+    # Made-up landing rows in two batches of two tenants.
+    df = spark.createDataFrame([(1, "20240101", "acme", "01"), (2, "20240101", "acme2", "02"),
+                                (3, "20240102", "acme", "03")],
+                               "v long, nm_part_id string, nm_retail string, nm_process_id string")
+    write_files(df, "parquet", f"{tmp_root}/land/sellout", partition_by=["nm_part_id", "nm_retail", "nm_process_id"])
+    hist = spark.createDataFrame([(7, "acme", 2021), (8, "acme2", 2021)], "v long, nm_retail string, vl_year int")
+    write_files(hist, "parquet", f"{tmp_root}/raw/sellout", partition_by=["nm_retail", "vl_year"])
+    load = {"source": "obs", "method": "read", "format": "parquet", "tempView": "x"}
+    batch = run_job(spark, {"load": [{**load, "pathFiles": "land"}], "transform": [], "output": []},
+                    settings=RunSettings(buckets={"": tmp_root}, tenant="acme", table="sellout",
+                                         part_id="20240102", process_id="03"))
+    assert [r.v for r in batch.session.table("x").collect()] == [3]
+    tenant = run_job(spark, {"load": [{**load, "pathFiles": "raw"}], "transform": [], "output": []},
+                     settings=RunSettings(buckets={"": tmp_root}, tenant="acme", table="sellout"))
+    assert [r.v for r in tenant.session.table("x").collect()] == [7]
