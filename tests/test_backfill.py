@@ -7,6 +7,7 @@ from lakeload.operators.backfill import backfill
 
 RAW = T.StructType([T.StructField("ds_file_path", T.StringType()), T.StructField("cd_store", T.StringType()),
                     T.StructField("cd_update_control", T.StringType())])
+# Made-up raw file paths and rows for the test.
 BASE = "lake://b/raw/sellout"
 ROWS = [(f"{BASE}/nm_retail=acme/vl_year=2021/vl_month=1/part-0", "s1", "I"),
         (f"{BASE}/nm_retail=acme/vl_year=2021/vl_month=10/part-0", "s2", None),

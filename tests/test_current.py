@@ -18,6 +18,7 @@ LANDING = T.StructType([
     T.StructField("vl_discount", T.DecimalType(18, 2)), T.StructField("cd_update_control", T.StringType()),
     T.StructField("ts_extracted", T.TimestampNTZType()), T.StructField("ds_attributes", T.StringType()),
 ])
+# Landing rows below are made up for the test.
 D = dt.date(2023, 5, 1)
 
 

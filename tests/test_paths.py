@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.paths import path_month, path_tenant, path_year, period_filter, require_tenant
 
+# Made-up object keys for the test.
 PATHS = [
     "lake://b/raw/sellout/nm_retail=acme/vl_year=2021/vl_month=07/part-0.parquet",
     "lake://b/raw/sellout/nm_retail=acme2/vl_year=2021/vl_month=1/part-1.parquet",
