@@ -470,32 +470,33 @@ QUANTILE_ACCURACY = 10_000
 EXACT_BELOW = 20_000
 
 
-def _distinct_counts(rows: DataFrame, group: list[str], value: F.Column, name: str) -> DataFrame:
-    """Distinct ``value`` per group: HyperLogLog++ for large groups, exact for small ones.
+def approx_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct tickets and products per tenant and sale month.
 
-    The sketches merge map-side like any partial aggregate.  Groups whose estimate is
-    small are recounted exactly by a two-level aggregation (distinct pairs, then a
-    count), which also combines map-side; large groups keep the estimate, whose
-    standard error (under 1%) keeps every row well inside 5%.
+    Both HyperLogLog++ sketches come from one aggregation and merge map-side like any
+    partial aggregate.  Groups whose estimate is small are recounted exactly by a
+    two-level aggregation (distinct pairs, then a count), which also combines
+    map-side; large groups keep the estimate, whose standard error (under 1%) keeps
+    every row well inside 5%.
     """
-    keyed = rows.select(*group, value.alias("_v"))
-    est = keyed.groupBy(*group).agg(F.approx_count_distinct("_v", DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select(*group)
-    exact = (keyed.join(small, group, "left_semi").distinct()
-             .groupBy(*group).agg(F.count("_v").alias("_exact")))
-    return (est.join(exact, group, "left")
-            .select(*group, F.coalesce("_exact", "_est").alias(name)))
-
-
-def approx_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct tickets and products per tenant and sale month."""
-    landing = (table(spark, data_dir, "sellout_landing").where(F.col("dt_sale").isNotNull())
-               .withColumns({"vl_year": year_of("dt_sale"), "vl_month": month_of("dt_sale")}))
     group = ["nm_retail", "vl_year", "vl_month"]
-    ticket = F.struct(F.trim("cd_store"), F.col("dt_sale"), F.col("nr_ticket"))
-    tickets = _distinct_counts(landing, group, ticket, "tickets")
-    products = _distinct_counts(landing, group, F.trim("cd_product"), "products")
-    return tickets.join(products, group)
+    landing = (table(spark, data_dir, "sellout_landing").where(F.col("dt_sale").isNotNull())
+               .select(*[c.alias(n) for c, n in ((F.col("nm_retail"), "nm_retail"),
+                                                 (year_of("dt_sale"), "vl_year"),
+                                                 (month_of("dt_sale"), "vl_month"),
+                                                 (F.struct(F.trim("cd_store"), F.col("dt_sale"),
+                                                           F.col("nr_ticket")), "_t"),
+                                                 (F.trim("cd_product"), "_p"))]))
+    est = landing.groupBy(*group).agg(F.approx_count_distinct("_t", DISTINCT_RSD).alias("_t_est"),
+                                      F.approx_count_distinct("_p", DISTINCT_RSD).alias("_p_est"))
+    out = est
+    for value, estimate, name in (("_t", "_t_est", "tickets"), ("_p", "_p_est", "products")):
+        small = est.where(F.col(estimate) < EXACT_BELOW).select(*group)
+        exact = (landing.select(*group, value).join(small, group, "left_semi").distinct()
+                 .groupBy(*group).agg(F.count(value).alias(f"{name}_exact")))
+        out = out.join(exact, group, "left").withColumn(
+            name, F.coalesce(F.col(f"{name}_exact"), F.col(estimate)))
+    return out.select(*group, "tickets", "products")
 
 
 APPROX_DISTINCT_TICKETS_SQL = """
