@@ -83,7 +83,7 @@ def spec_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the parsing jobs: the same fields read with patterns.
-_PARSED_SQL = r"""
+PARSED_STATUS_SQL = r"""
 parsed AS (
   SELECT *, regexp_extract(ds_value, '"parameters"\s*:\s*"([^"]*)"', 1) AS params,
          try_strptime(nullif(regexp_extract(ds_value,
@@ -103,12 +103,12 @@ parsed AS (
 )
 """
 
-STATUS_MESSAGE_PARSE_SQL = "WITH " + _PARSED_SQL + """
+STATUS_MESSAGE_PARSE_SQL = "WITH " + PARSED_STATUS_SQL + """
 SELECT DISTINCT ds_topic, nr_partition, nr_offset, ts_kafka, run_time, tenant, year, month, status, ok, parse_ok
 FROM typed
 """
 
-RUN_HEALTH_DAILY_SQL = "WITH " + _PARSED_SQL + """
+RUN_HEALTH_DAILY_SQL = "WITH " + PARSED_STATUS_SQL + """
 , firsts AS (SELECT DISTINCT ds_topic, ds_value, tenant, run_time FROM typed WHERE parse_ok)
 SELECT tenant, CAST(run_time AS DATE) AS day, count(*) AS runs,
        count(*) FILTER (WHERE ds_topic = 'etl-status-error') AS failures,
@@ -116,7 +116,7 @@ SELECT tenant, CAST(run_time AS DATE) AS day, count(*) AS runs,
 FROM firsts GROUP BY 1, 2
 """
 
-LATEST_RUN_PER_TENANT_SQL = "WITH " + _PARSED_SQL + """
+LATEST_RUN_PER_TENANT_SQL = "WITH " + PARSED_STATUS_SQL + """
 SELECT tenant, run_time, ok, year, month, ds_topic FROM (
   SELECT *, row_number() OVER (PARTITION BY tenant ORDER BY run_time DESC, ts_kafka DESC, nr_offset DESC) AS rn
   FROM typed WHERE parse_ok AND tenant IS NOT NULL
