@@ -97,14 +97,38 @@ def _lists(values: np.ndarray) -> pa.Array:
                                     pa.array(np.ascontiguousarray(values.T).view(np.int64).ravel()))
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = flat_bytes(batch.column(1))
-        for low, high in blocks(offsets, 1 << 20):
-            sets, bounds = shingle_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
-            each = [sets[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0)[low:high], pa.array(each, pa.binary())],
-                                             names=["doc_id", "shingles"])
+def _marks(ids: DataFrame, most: int = 1 << 28) -> np.ndarray:
+    """A bit for the hash of each id, 16 bits an id and at most ``most`` in all.
+
+    Documents whose bit is unset are surely not among the ids, so their text need not move.
+    """
+    size = min(most, max(1 << 10, 1 << (16 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    words = (ids.select(place.alias("place"))
+             .selectExpr("shiftright(place, 6) AS word", "shiftleft(1L, CAST(place & 63 AS INT)) AS bit")
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    marks = np.zeros(size >> 6, np.int64)
+    marks[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    return marks
+
+
+def _sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Shingle sets of the documents among ``ids``, and of a few others."""
+    marks = texts.sparkSession.sparkContext.broadcast(_marks(ids))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch.column(2).to_numpy() & ((len(marks.value) << 6) - 1)
+            batch = batch.filter(pa.array((marks.value[place >> 6] >> (place & 63)) & 1 == 1))
+            data, offsets = flat_bytes(batch.column(1))
+            for low, high in blocks(offsets, 1 << 20):
+                sets, bounds = shingle_sets(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
+                each = [sets[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0)[low:high], pa.array(each, pa.binary())],
+                                                 names=["doc_id", "shingles"])
+
+    return (texts.filter("doc_id IS NOT NULL").withColumn("place", F.xxhash64("doc_id"))
+            .mapInArrow(run, "doc_id long, shingles binary"))
 
 
 def _verify(similarity: float):
@@ -178,12 +202,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99)
         .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
     pairs = _stored(pairs, "candidate-pairs")
     asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = _stored(texts.join(asked, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary")
-                   .dropDuplicates(["doc_id"]), "shingle-sets")
+    sets = _stored(_sets(texts, asked), "shingle-sets")
     links = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
              .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b")
              .select("a", "b", "of_a", "of_b")
-             .mapInArrow(_verify(similarity), "a long, b long, similarity double"))
+             .mapInArrow(_verify(similarity), "a long, b long, similarity double")
+             .dropDuplicates(["a", "b"]))
     links = _stored(links, "near-copy-links")
     degree = links.select(F.explode(F.array("a", "b")).alias("leader")).groupBy("leader").agg(F.count("*").alias("n_links"))
     groups = (classes.join(components(links).withColumnRenamed("doc_id", "leader"), "leader", "left")
