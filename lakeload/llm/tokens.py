@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -55,13 +57,23 @@ def _pieces(text: str) -> pa.Array:
     return pa.array(table, pa.binary())
 
 
+def _ids_of(encoder, words: pa.Array) -> pa.Array:
+    """The ids of each word; the encoder's own results are large, so few are held at a time."""
+    ends, ids = [np.zeros(1, np.int64)], []
+    for low in range(0, len(words), 4096):
+        coded = [e.ids for e in encoder.encode_batch_fast(words[low:low + 4096].to_pylist(), add_special_tokens=False)]
+        ends.append(ends[-1][-1] + np.cumsum([len(x) for x in coded]))
+        ids.append(np.fromiter(chain.from_iterable(coded), np.int32))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends).astype(np.int32)),
+                                    pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+
+
 def _words(specials: list[str]) -> Column:
     """The words of ``text``; a special token is a word of its own."""
     text = F.coalesce("text", F.lit(""))
     plain = F.regexp_extract_all(text, F.lit(WORDS), F.lit(0))
     if not specials:
         return plain
-    import re
     pattern = "|".join(re.escape(s) for s in sorted(specials, key=len, reverse=True))
     between = F.split(text, pattern, -1)
     marks = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -86,9 +98,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
             words = batch.column(1)
             counts = words.value_lengths().to_numpy(zero_copy_only=False)
             table = words.flatten().dictionary_encode()
-            coded = encoder.encode_batch_fast(table.dictionary.to_pylist(), add_special_tokens=False)
-            each = pa.array([e.ids for e in coded], pa.list_(pa.int32()))
-            ids = each.take(table.indices)
+            ids = _ids_of(encoder, table.dictionary).take(table.indices)
             ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
             offsets = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])[ends]
             yield pa.RecordBatch.from_arrays(
