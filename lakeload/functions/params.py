@@ -75,3 +75,21 @@ def bound_args(text: str, params: Mapping[str, object] | None) -> dict[str, obje
         return {}
     used = set(_MARKER.findall(text))
     return {k: v for k, v in params.items() if k in used}
+
+
+_TOKEN = re.compile(r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|`[^`]*`|::|:([A-Za-z_][A-Za-z0-9_]*)""", re.DOTALL)
+
+
+def sql_literal(value: object) -> str:
+    """A value as a SQL literal; text is quoted, so no value can become SQL."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, (bool, int, float)):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def bind_literals(text: str, params: Mapping[str, object] | None) -> str:
+    """An expression with its ``:name`` markers, outside quotes, as literals of ``params``."""
+    known = params or {}
+    return _TOKEN.sub(lambda m: sql_literal(known[m.group(1)]) if m.group(1) in known else m.group(0), text)

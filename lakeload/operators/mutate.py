@@ -3,30 +3,29 @@
 Parquet tables have no row-level writes, so each change rewrites whole partitions,
 and only the partitions it touches:
 
-1. find the touched partitions (a small DataFrame of partition keys);
-2. compute their new contents from their old rows (partition pruning keeps the scan
-   to those folders);
-3. write the new contents to a staging folder under the job's work root, which also
-   cuts the lineage so a lost executor never recomputes from half-replaced files;
-4. copy them over the table with dynamic partition overwrite, which replaces exactly
-   the partitions present and leaves every other folder's files alone;
-5. empty the touched partitions that have no rows left (a static partition overwrite
+1. find the keys of the touched partitions: metadata, one row per folder;
+2. compute their new contents from their old rows; the keys are literals in the scan's
+   partition filter, so no other folder's files are opened;
+3. write them with dynamic partition overwrite, which swaps files only when the job
+   commits: it replaces exactly the partitions present and leaves the others alone;
+4. empty the touched partitions that have no rows left (a static partition overwrite
    with no rows) and drop their empty folders.
 
-One writer at a time; a failure before step 4 leaves the table unchanged, and
-rerunning a change after a failure in steps 4-5 gives the same table.
+One writer at a time; a failure before the commit leaves the table unchanged, and
+rerunning a change after a failure in step 4 gives the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.functions.params import sql_literal
 from lakeload.operators.tables import create_table, quote_ident
-from lakeload.sinks.writers import write_files
+from lakeload.sinks.writers import observed, write_files
 from lakeload.session import fresh_dir
 from lakeload.sources import fs
 from lakeload.sources.layout import partition_path
@@ -37,56 +36,64 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).parquet(path)
 
 
+def _partition_key(parts: Sequence[str]) -> Column:
+    """A partition's key as one text, never NULL (a NULL value is a partition too)."""
+    return F.to_json(F.array(*[F.col(p).cast("string") for p in parts]))
+
+
+def _in_partitions(keys: DataFrame, parts: Sequence[str]) -> tuple[Column, dict[str, dict]]:
+    """A filter that holds in the partitions of ``keys``, and those partitions by key text."""
+    found = {r["_key"]: {p: r[p] for p in parts}
+             for r in keys.select(*parts).distinct().withColumn("_key", _partition_key(parts)).collect()}
+    return _partition_key(parts).isin(list(found)), found
+
+
+def replace_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str],
+                       rows: DataFrame, replaced: DataFrame, max_records_per_file: int | None = None) -> list[dict]:
+    """Makes ``rows`` the whole contents of the ``replaced`` partitions (rows of partition keys).
+
+    Partitions that ``rows`` does not reach are emptied and their folders removed; their
+    keys are returned.  ``rows`` may be computed from the table itself.
+    """
+    parts = list(partition_by)
+    _, keys = _in_partitions(replaced, parts)
+    return _overwrite(spark, path, schema, parts, rows, keys, max_records_per_file)
+
+
+def _overwrite(spark: SparkSession, path: str, schema: T.StructType, parts: list[str], rows: DataFrame,
+               keys: dict[str, dict], max_records_per_file: int | None) -> list[dict]:
+    written = Observation("written_partitions")
+    counted = rows.select(*schema.fieldNames()).observe(written, F.collect_set(_partition_key(parts)).alias("keys"))
+    write_files(counted, "parquet", path, "overwrite", partition_by=parts, max_records_per_file=max_records_per_file)
+    present = set(observed(written, "keys", ()))
+    emptied = [key for text, key in keys.items() if text not in present]
+    clear_partitions(spark, path, schema, parts, emptied)
+    return emptied
+
+
 def rewrite_partitions(spark: SparkSession, path: str, schema: T.StructType,
                        partition_by: Sequence[str], touched: DataFrame,
                        change: Callable[[DataFrame], DataFrame],
                        max_records_per_file: int | None = None) -> list[dict]:
     """Replaces the touched partitions of a table by ``change(old rows)``.
 
-    ``touched`` holds partition-key rows; ``change`` maps the old rows of those
-    partitions to their new rows (same schema).  Returns the keys of partitions that
-    the change emptied, whose folders were removed.
+    ``touched`` holds partition-key rows, of every partition that ``change`` takes rows
+    from or puts rows into; ``change`` maps the old rows of those partitions to their new
+    rows (same schema).  Returns the keys of partitions that the change emptied, whose
+    folders were removed.
     """
     parts = list(partition_by)
-    staging = fresh_dir(spark, "staging")
-    # The touched keys are written first: everything read from the table must be
-    # computed before the overwrite replaces its files.
-    touched.select(*parts).distinct().write.parquet(f"{staging}-keys")
-    keys = spark.read.schema(T.StructType([schema[p] for p in parts])).parquet(f"{staging}-keys")
-    table = read_partitioned(spark, path, schema)
-    old = table.join(keys, _same_partition(table, keys, parts), "left_semi")
-    new = change(old).select(*schema.fieldNames())
-    write_files(new, "parquet", staging, "overwrite", partition_by=parts,
-                max_records_per_file=max_records_per_file)
-    staged = read_partitioned(spark, staging, schema)
-    write_files(staged, "parquet", path, "overwrite", partition_by=parts,
-                max_records_per_file=max_records_per_file)
-    # Partition keys are metadata, one row per folder: small enough for the driver.
-    present = staged.select(*parts).distinct()
-    emptied = [r.asDict() for r in keys.join(present, _same_partition(keys, present, parts), "left_anti")
-               .collect()]
-    clear_partitions(spark, path, schema, parts, emptied)
-    return emptied
-
-
-def _same_partition(left: DataFrame, right: DataFrame, parts: Sequence[str]) -> Column:
-    """Null-safe equality on partition columns (a NULL value is a partition too)."""
-    cond = F.lit(True)
-    for p in parts:
-        cond = cond & left[p].eqNullSafe(right[p])
-    return cond
+    inside, keys = _in_partitions(touched, parts)
+    if not keys:
+        return []
+    old = read_partitioned(spark, path, schema).where(inside)
+    return _overwrite(spark, path, schema, parts, change(old), keys, max_records_per_file)
 
 
 def _folder_value(value) -> str:
     return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
 
 
-def _sql_literal(value) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
-
-
 def clear_partitions(spark: SparkSession, path: str, schema: T.StructType,
                      partition_by: Sequence[str], keys: list[dict]) -> None:
     """Empties the given partitions of a table by path, and drops their folders.
@@ -97,7 +104,6 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType,
     the partition is gone also when partitions are registered again.
     """
     parts = list(partition_by)
-    keys = [k for k in keys if all(k[p] is not None for p in parts)]
     if not keys:
         return
     session = spark.newSession()
@@ -106,11 +112,11 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType,
     create_table(session, name, path, schema, parts, register=False)
     data = [f for f in schema.fields if f.name not in parts]
     nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote_ident(f.name)}" for f in data)
+
     try:
-        for key in keys:
-            spec = ", ".join(f"{quote_ident(p)} = {_sql_literal(key[p])}" for p in parts)
-            session.sql(f"INSERT OVERWRITE TABLE {quote_ident(name)} PARTITION ({spec}) "
-                        f"SELECT {nothing} WHERE false")
+        for key in keys:  # one by one: writers into one table folder would clean up each other's files
+            spec = ", ".join(f"{quote_ident(p)} = {sql_literal(key[p])}" for p in parts)
+            session.sql(f"INSERT OVERWRITE TABLE {quote_ident(name)} PARTITION ({spec}) SELECT {nothing} WHERE false")
             fs.remove_empty_dir(spark, partition_path(path, **{p: _folder_value(key[p]) for p in parts}))
     finally:
         session.sql(f"DROP TABLE IF EXISTS {quote_ident(name)}")
@@ -119,8 +125,16 @@ def clear_partitions(spark: SparkSession, path: str, schema: T.StructType,
 def update_where(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: Sequence[str], condition: Column,
                  assignments: Mapping[str, Column]) -> list[dict]:
-    """``UPDATE table SET col = expr ... WHERE condition`` on the touched partitions."""
-    touched = read_partitioned(spark, path, schema).where(condition)
+    """``UPDATE table SET col = expr ... WHERE condition`` on the touched partitions.
+
+    Rows may move to another partition, whose own rows stay.
+    """
+    parts = list(partition_by)
+    left = F.struct(*[F.col(p).alias(p) for p in parts])
+    entered = F.struct(*[assignments[p].cast(schema[p].dataType).alias(p) if p in assignments else F.col(p).alias(p)
+                         for p in parts])
+    touched = (read_partitioned(spark, path, schema).where(condition)
+               .select(F.explode(F.array(left, entered)).alias("part")).select("part.*"))
 
     def change(old: DataFrame) -> DataFrame:
         hit = F.coalesce(condition, F.lit(False))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation
 
 from lakeload.sources.files import _options, resolve_format
 
@@ -25,6 +26,14 @@ def check_mode(mode: str | None) -> str:
     return m
 
 
+def observed(observation: Observation, name: str, default=0):
+    """A metric taken during a write; ``default`` when Spark found the plan empty and took none."""
+    try:
+        return observation.get.get(name, default)
+    except Py4JJavaError:
+        return default
+
+
 def write_files(df: DataFrame, fmt: str, path: str, mode: str | None = "errorifexists",
                 options: Mapping | None = None, partition_by: Sequence[str] | None = None,
                 max_records_per_file: int | None = None, replace_partitions: bool = True,

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.operators.mutate import compact, delete_where, merge_upsert, update_where
+from lakeload.operators.mutate import compact, delete_where, merge_upsert, replace_partitions, update_where
 from lakeload.operators.tables import create_table, quote_ident, recover_partitions
 from lakeload.sinks.writers import write_files
 
@@ -80,3 +80,40 @@ def test_compact_keeps_rows_and_reduces_files(spark, tmp_root):
     compact(spark, path, SCHEMA, ["part"])
     assert len(files(path, "a")) <= before_a and len(files(path, "a")) >= 1
     assert sorted(tuple(r) for r in spark.read.schema(SCHEMA).parquet(path).collect()) == sorted(rows)
+
+
+def test_update_into_another_partition_keeps_its_rows(spark, table):
+    update_where(spark, table, SCHEMA, ["part"], F.col("id") == 1, {"part": F.lit("b")})
+    assert read(spark, table) == [(1, "b", 10), (2, "a", None), (3, "b", 30)]
+
+
+def test_null_partition_can_be_emptied(spark, tmp_root):
+    path = f"{tmp_root}/nulls"
+    rows = [(1, 10, None), (2, 20, None), (3, 30, "b")]
+    write_files(spark.createDataFrame(rows, SCHEMA), "parquet", path, "overwrite", partition_by=["part"])
+    update_where(spark, path, SCHEMA, ["part"], F.col("id") == 1, {"value": F.lit(11)})
+    assert read(spark, path) == [(1, None, 11), (2, None, 20), (3, "b", 30)]
+    assert delete_where(spark, path, SCHEMA, ["part"], F.col("id") < 3) == [{"part": None}]
+    assert read(spark, path) == [(3, "b", 30)]
+
+
+def test_only_touched_folders_are_read(spark, table):
+    for name in files(table, "b"):  # a file that cannot be read shows whether it is opened
+        with open(os.path.join(table.replace("file:", ""), "part=b", name), "wb") as f:
+            f.write(b"made unreadable for this test")
+    merge_upsert(spark, table, SCHEMA, ["part"], spark.createDataFrame([(1, 12, "a")], SCHEMA), ["id", "part"])
+    assert read(spark, f"{table}/part=a") == [(1, None, 12), (2, None, None)]
+
+
+def test_changes_that_match_nothing(spark, table):
+    assert delete_where(spark, table, SCHEMA, ["part"], F.col("id") == 99) == []
+    emptied = delete_where(spark, table, SCHEMA, ["part"], F.lit(True))
+    assert sorted(k["part"] for k in emptied) == ["a", "b"]
+    assert not spark.read.schema(SCHEMA).parquet(table).count()
+
+
+def test_replaced_partitions_hold_only_the_new_rows(spark, table):
+    rows = spark.createDataFrame([(9, 90, "a")], SCHEMA)
+    replaced = spark.createDataFrame([("a",), ("b",)], "part string")
+    assert replace_partitions(spark, table, SCHEMA, ["part"], rows, replaced) == [{"part": "b"}]
+    assert read(spark, table) == [(9, "a", 90)]
