@@ -79,3 +79,13 @@ def test_ambiguous_refresh_fails_and_leaves_table(spark, tmp_root):
         apply_batches(spark, lines(spark, good + bad), path)
     assert keyset(read_current(spark, path)) == before
     assert read_watermark(spark, path) == mark
+
+
+def test_each_tenant_has_its_own_watermark(spark, tmp_root):
+    path = f"{tmp_root}/cur"
+    late = tuple("late" if x == "acme" else x for x in row("p1", 3, "001", "t1", 1, 4, "I"))
+    apply_batches(spark, lines(spark, [row("p9", 9, "001", "t1", 1, 1, "I")]), path)
+    marks = apply_batches(spark, lines(spark, [row("p9", 9, "001", "t1", 1, 1, "I"), late]), path)
+    assert sorted(marks) == ["acme", "late"]
+    assert sorted((r.nm_retail, r.vl_quantity_sold) for r in read_current(spark, path).collect()) == [
+        ("acme", 1), ("late", 4)]
