@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeload.functions.columns import month_of, year_of
+from lakeload.operators.mutate import replace_partitions
 from lakeload.sinks.writers import write_files
 from lakeload.sources import fs
 
@@ -40,10 +41,12 @@ def distinct_lines_sink(spark: SparkSession, target: str, partition_col: str = "
         rows = batch.dropDuplicates()
         cols = rows.columns
         if fs.exists(spark, target):
-            existing = spark.read.schema(rows.schema).parquet(target)
-            days = rows.select(partition_col).distinct()
-            existing = existing.join(days, _null_safe_match(existing, days, [partition_col]),
-                                     "left_semi")
+            # The batch's own days, one value per folder, as literals: other folders stay closed.
+            days = [r[0] for r in rows.select(partition_col).distinct().collect()]
+            part = F.col(partition_col)
+            inside = part.isin([d for d in days if d is not None])
+            existing = spark.read.schema(rows.schema).parquet(target).where(
+                inside | part.isNull() if None in days else inside)
             rows = rows.join(existing, _null_safe_match(rows, existing, cols), "left_anti")
         write_files(rows.select(*cols), "parquet", target, "append", partition_by=[partition_col])
 
@@ -64,15 +67,26 @@ def stream_distinct_lines(stream: DataFrame, target: str, checkpoint: str,
 TOTALS_KEYS = ["nm_retail", "vl_year", "vl_month"]
 
 
-def totals_sink(target: str):
+#: After this many batches the changelog is rewritten to one row per group.
+COMPACT_EVERY = 50
+
+
+def totals_sink(target: str, compact_every: int = COMPACT_EVERY):
     """A ``foreachBatch`` function storing the groups a batch changed as a changelog.
 
     Each batch's updated rows go to their own ``batch_id`` partition (one small write
     per batch, replaced if the batch is replayed); readers take each group's row from
-    the latest batch.
+    the latest batch.  Every ``compact_every`` batches the rows that are still the latest
+    move to the partition of the batch before, and older partitions are emptied; that
+    batch is complete, so no replay can touch them.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id and batch_id % compact_every == 0 and fs.exists(spark, target):
+            log = spark.read.schema(TOTALS_SCHEMA).parquet(target).where(F.col("batch_id") < batch_id)
+            latest = _latest(log).withColumn("batch_id", F.lit(batch_id - 1).cast("long"))
+            replace_partitions(spark, target, TOTALS_SCHEMA, ["batch_id"], latest, log.select("batch_id"))
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_files(rows, "parquet", target, "overwrite", partition_by=["batch_id"])
 
@@ -103,7 +117,10 @@ TOTALS_SCHEMA = T.StructType([
 
 def read_totals(spark: SparkSession, target: str) -> DataFrame:
     """The current totals: each group's row from the latest batch that changed it."""
-    log = spark.read.schema(TOTALS_SCHEMA).parquet(target)
+    return _latest(spark.read.schema(TOTALS_SCHEMA).parquet(target))
+
+
+def _latest(log: DataFrame) -> DataFrame:
     latest = log.groupBy(*TOTALS_KEYS).agg(
         F.max_by(F.struct("n_rows", "quantity"), "batch_id").alias("t"))
     return latest.select(*TOTALS_KEYS, "t.n_rows", "t.quantity")
@@ -144,7 +161,8 @@ def _first_delivery(key, batches, state):
     else:
         out = [(hour, key[0], 1)]
         state.update((cand[0], cand[1], hour))
-    state.setTimeoutTimestamp(state.get[0] + LATENESS_MS)
+    # A late repeat may find its state past due but not yet removed; a timeout must lie ahead.
+    state.setTimeoutTimestamp(max(state.get[0] + LATENESS_MS, state.getCurrentWatermarkMs() + 1))
     if out:
         yield pd.DataFrame(out, columns=["window_start", "ds_topic", "delta"])
 

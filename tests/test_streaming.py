@@ -1,6 +1,9 @@
 """Streaming distinct lines: a restart from the checkpoint loses and repeats nothing."""
 
-from lakeload.streaming.jobs import stream_distinct_lines
+import datetime as dt
+
+from lakeload.streaming.jobs import (read_hourly, read_totals, stream_distinct_lines, stream_status_hourly,
+                                     totals_sink)
 
 
 def test_restart_gives_same_distinct_table(spark, tmp_root):
@@ -22,3 +25,42 @@ def test_restart_gives_same_distinct_table(spark, tmp_root):
     q.awaitTermination()
     got = sorted(tuple(r) for r in spark.read.parquet(target).select("nm_part_id", "v").collect())
     assert got == sorted(set(data) | {(1, "k1"), (8, "new")})
+
+
+def _deliver(spark, folder, rows, schema):
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_late_repeat_does_not_stop_hourly_counts(spark, tmp_root):
+    # Made-up messages: the first one repeats long after its state is due to expire.
+    schema = "ds_topic string, ds_value string, nr_offset long, ts_kafka timestamp_ntz"
+    day = lambda d, h=0: dt.datetime(2024, 1, d, h)
+    src, target, cp = f"{tmp_root}/in", f"{tmp_root}/out", f"{tmp_root}/cp"
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        stream_status_hourly(stream, target, cp).awaitTermination()
+
+    _deliver(spark, src, [("t", "a", 1, day(1))], schema)
+    run()
+    _deliver(spark, src, [("t", "b", 2, day(9))], schema)
+    run()
+    _deliver(spark, src, [("t", "a", 3, day(9, 1)), ("t", "a", 4, day(9, 2)), ("t", "c", 5, day(9, 1))], schema)
+    run()
+    _deliver(spark, src, [("t", "d", 6, day(9, 1))], schema)
+    run()
+    counts = {r.window_start: r.n_messages for r in read_hourly(spark, target).collect()}
+    assert counts[day(1)] == 1 and counts[day(9)] == 1 and counts[day(9, 1)] in (2, 3)
+
+
+def test_totals_changelog_is_compacted(spark, tmp_root):
+    target = f"{tmp_root}/totals"
+    write = totals_sink(target, compact_every=3)
+    for batch, rows in enumerate([[("a", 1, 5), ("b", 1, 1)], [("a", 2, 6)], [("c", 1, 7)], [("b", 4, 2)]]):
+        frame = spark.createDataFrame([(t, 2024, 1, n, q) for t, n, q in rows],
+                                      "nm_retail string, vl_year int, vl_month int, n_rows long, quantity long")
+        write(frame, batch)
+    write(frame, batch)  # a replay changes nothing
+    assert {r.batch_id for r in spark.read.parquet(target).select("batch_id").distinct().collect()} == {2, 3}
+    assert sorted((r.nm_retail, r.n_rows, r.quantity) for r in read_totals(spark, target).collect()) == [
+        ("a", 2, 6), ("b", 4, 2), ("c", 1, 7)]
