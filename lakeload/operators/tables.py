@@ -72,26 +72,25 @@ def pad_to_schema(df: DataFrame, schema: T.StructType, extra: dict[str, Column]
     return df.select(*cols)
 
 
-# Widening casts allowed when a table column and appended data disagree.
-_WIDER = {
-    ("byte", "short"), ("byte", "int"), ("byte", "long"), ("short", "int"), ("short", "long"),
-    ("int", "long"), ("float", "double"), ("int", "double"), ("long", "double"),
-    ("date", "timestamp"), ("date", "timestamp_ntz"),
-}
+_INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
 
 
 def _widens(old: T.DataType, new: T.DataType) -> bool:
-    """True when values of type ``new`` fit a column of type ``old`` without loss."""
+    """True when every value of type ``new`` fits a column of type ``old`` exactly."""
     if old == new:
         return True
-    if isinstance(old, T.DecimalType) and isinstance(new, T.DecimalType):
-        return old.scale >= new.scale and old.precision - old.scale >= new.precision - new.scale
-    if isinstance(old, T.DecimalType) and isinstance(new, (T.ByteType, T.ShortType, T.IntegerType,
-                                                           T.LongType)):
-        return old.precision - old.scale >= {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10,
-                                             T.LongType: 20}[type(new)]
-    return (new.typeName(), old.typeName()) in _WIDER or (
-        new.simpleString(), old.simpleString()) in _WIDER
+    digits = _INTEGER_DIGITS.get(type(new))
+    if isinstance(old, T.DecimalType):
+        if isinstance(new, T.DecimalType):
+            return old.scale >= new.scale and old.precision - old.scale >= new.precision - new.scale
+        return digits is not None and old.precision - old.scale >= digits
+    if type(old) in _INTEGER_DIGITS:
+        return digits is not None and digits < _INTEGER_DIGITS[type(old)]
+    if isinstance(old, T.DoubleType):  # holds integers of up to 15 digits exactly
+        return isinstance(new, T.FloatType) or (digits is not None and digits <= 15)
+    if isinstance(old, T.FloatType):
+        return digits is not None and digits <= 6
+    return isinstance(old, (T.TimestampType, T.TimestampNTZType)) and isinstance(new, T.DateType)
 
 
 def align_for_append(df: DataFrame, table_schema: T.StructType) -> DataFrame:
@@ -117,10 +116,7 @@ def align_for_append(df: DataFrame, table_schema: T.StructType) -> DataFrame:
 def append_evolving(spark: SparkSession, df: DataFrame, path: str,
                     partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
     """Appends to a table folder, adding any new columns; older rows read them as NULL."""
-    try:
-        current = spark.read.option("mergeSchema", "true").format(fmt).load(path).schema
-    except Exception:  # the folder does not hold a table yet
-        current = None
+    current = read_evolving(spark, path, fmt).schema if fs.exists(spark, path) else None
     data = align_for_append(df, current) if current is not None else df
     write_files(data, fmt, path, "append", partition_by=partition_by)
 

@@ -10,7 +10,7 @@ already-aggregated rows, so no window holds a whole tenant's lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.columns import month_of, year_of
@@ -458,45 +458,26 @@ LEFT JOIN retailers r ON r.nm_retail = c.nm_retail
 
 # ---------------------------------------------------------------- approximate and sampled
 
-# Relative standard deviation of the distinct-count sketches: three deviations stay
-# inside a 5% error.
-DISTINCT_RSD = 0.01
+# Each distinct-count sketch keeps up to 2 ** 15 hashes: groups below that size are exact,
+# and above it three standard errors stay under 2%.
+SKETCH_LOG_SIZE = 15
 # Rank accuracy of the quantile sketch: its rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-# Below this many distinct values a group is counted exactly: a sketch's register
-# collisions can cost one value in a handful, which is a large relative error.
-EXACT_BELOW = 20_000
-
-
 def approx_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct tickets and products per tenant and sale month.
 
-    Both HyperLogLog++ sketches come from one aggregation and merge map-side like any
-    partial aggregate.  Groups whose estimate is small are recounted exactly by a
-    two-level aggregation (distinct pairs, then a count), which also combines
-    map-side; large groups keep the estimate, whose standard error (under 1%) keeps
-    every row well inside 5%.
+    Both theta sketches come from one aggregation over one scan and merge map-side like
+    any partial aggregate.
     """
-    group = ["nm_retail", "vl_year", "vl_month"]
-    landing = (table(spark, data_dir, "sellout_landing").where(F.col("dt_sale").isNotNull())
-               .select(*[c.alias(n) for c, n in ((F.col("nm_retail"), "nm_retail"),
-                                                 (year_of("dt_sale"), "vl_year"),
-                                                 (month_of("dt_sale"), "vl_month"),
-                                                 (F.struct(F.trim("cd_store"), F.col("dt_sale"),
-                                                           F.col("nr_ticket")), "_t"),
-                                                 (F.trim("cd_product"), "_p"))]))
-    est = landing.groupBy(*group).agg(F.approx_count_distinct("_t", DISTINCT_RSD).alias("_t_est"),
-                                      F.approx_count_distinct("_p", DISTINCT_RSD).alias("_p_est"))
-    out = est
-    for value, estimate, name in (("_t", "_t_est", "tickets"), ("_p", "_p_est", "products")):
-        small = est.where(F.col(estimate) < EXACT_BELOW).select(*group)
-        exact = (landing.select(*group, value).join(small, group, "left_semi").distinct()
-                 .groupBy(*group).agg(F.count(value).alias(f"{name}_exact")))
-        out = out.join(exact, group, "left").withColumn(
-            name, F.coalesce(F.col(f"{name}_exact"), F.col(estimate)))
-    return out.select(*group, "tickets", "products")
+    def distinct(value: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(value), F.lit(SKETCH_LOG_SIZE)))
+
+    ticket = F.struct(F.trim("cd_store"), F.col("dt_sale"), F.col("nr_ticket"))
+    return (table(spark, data_dir, "sellout_landing").where(F.col("dt_sale").isNotNull())
+            .groupBy("nm_retail", year_of("dt_sale").alias("vl_year"), month_of("dt_sale").alias("vl_month"))
+            .agg(distinct(ticket).alias("tickets"), distinct(F.trim("cd_product")).alias("products")))
 
 
 APPROX_DISTINCT_TICKETS_SQL = """
@@ -523,13 +504,14 @@ AUDIT_SEED = 42
 
 def audit_sample_lines(spark: SparkSession, data_dir: str, fraction: float = AUDIT_FRACTION,
                        seed: int = AUDIT_SEED) -> DataFrame:
-    """A reproducible Bernoulli sample of landed lines (each row kept with ``fraction``).
+    """A reproducible sample of landed lines (each row kept with probability ``fraction``).
 
-    Sampling is per row inside each task, so every tenant is sampled at the same rate
-    however its rows are spread; the same seed over the same files gives the same rows.
+    A row is kept by a hash of the seed, its file's name and its place in that file, so the
+    same seed over the same files gives the same rows however the scan is split.
     """
-    return table(spark, data_dir, "sellout_landing").sample(withReplacement=False,
-                                                            fraction=fraction, seed=seed)
+    place = F.pmod(F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index")), F.lit(1 << 30))
+    return table(spark, data_dir, "sellout_landing").where(place < int(fraction * (1 << 30)))
+
 
 # ---------------------------------------------------------------- price changes
 
