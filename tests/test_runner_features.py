@@ -165,3 +165,50 @@ def test_object_store_loads_route_to_tenant_and_batch_folders(spark, tmp_root):
     tenant = run_job(spark, {"load": [{**load, "pathFiles": "raw"}], "transform": [], "output": []},
                      settings=RunSettings(buckets={"": tmp_root}, tenant="acme", table="sellout"))
     assert [r.v for r in tenant.session.table("x").collect()] == [7]
+
+
+def test_invalid_specs_and_failures_are_audited(spark, tmp_root):
+    settings = RunSettings(audit_path=f"{tmp_root}/audit")
+    ok = {"load": [], "transform": [{"sql": "SELECT 1 AS x", "tempView": "v"}],
+          "output": [{"tempViewToWrite": "v", "format": "parquet", "pathOutputFiles": f"{tmp_root}/v"}]}
+    read = {"source": "local", "method": "read", "pathFiles": "x", "tempView": "a"}
+    long_name = "missing_" * 400
+    run_job(spark, ok, settings=settings, name="ok")
+    for name, spec in {
+            "no list": {k: v for k, v in ok.items() if k != "load"}, "no format": {**ok, "load": [read]},
+            "spaces": {**ok, "load": [{**read, "format": " csv "}]},
+            "bucket": {**ok, "load": [{**read, "format": "csv", "bucket": "unknown"}]},
+            "failed": {**ok, "transform": [{"sql": f"SELECT * FROM {long_name}", "tempView": "v"}]}}.items():
+        assert run_job(spark, spec, settings=settings, name=name, raise_on_error=False).error is not None
+    audit = {r.job: r for r in spark.read.parquet(f"{tmp_root}/audit").collect()}
+    assert {k: (r.step, r.status) for k, r in audit.items()} == {
+        "ok": ("output", "success"), "no list": ("validate", "error"), "no format": ("validate", "error"),
+        "spaces": ("validate", "error"), "bucket": ("run", "error"), "failed": ("run", "error")}
+    assert audit["ok"].n_rows == 1 and long_name in audit["failed"].error
+
+
+def test_numeric_tenants_stay_apart_and_values_are_bound(spark, tmp_root):
+    path = f"{tmp_root}/t"
+    df = spark.createDataFrame([(1, "007"), (2, "007"), (3, "7")], "id long, nm_retail string")
+    write_files(df, "parquet", path, partition_by=["nm_retail"])
+    spec = {"load": [], "output": [], "transform": [
+        {"operator": "delete", "path": path, "partitionedBy": ["nm_retail"], "where": "nm_retail = :tenant AND id = :id"}]}
+    run_job(spark, spec, parameters={"tenant": "7' OR '1'='1", "id": 3})
+    run_job(spark, spec, parameters={"tenant": "007", "id": 1})
+    left = spark.read.schema("id long, nm_retail string").parquet(path)
+    assert sorted(map(tuple, left.collect())) == [(2, "007"), (3, "7")]
+    result = run_job(spark, {"load": [], "output": [], "transform": []}, settings=RunSettings(
+        partition_lists={"seven": [f"{path}/nm_retail=7"], "bond": [f"{path}/nm_retail=007"]}))
+    assert [result.session.table(v).first().nm_retail for v in ("seven", "bond")] == ["7", "007"]
+
+
+def test_periods_of_a_run_replace_those_of_the_spec(spark, tmp_root):
+    tree = f"{tmp_root}/raw"
+    rows = spark.createDataFrame([(1, 2021, 1), (2, 2021, 2)], "id long, vl_year int, vl_month int")
+    write_files(rows, "parquet", tree, partition_by=["vl_year", "vl_month"])
+    name = f"seen_{abs(hash(tmp_root))}"
+    spark.sql(f"CREATE TABLE {name} (id BIGINT) USING parquet LOCATION '{tmp_root}/seen'")
+    spec = {"load": [], "output": [], "transform": [{
+        "periods": [f"{tree}/vl_year=2021/vl_month=1"], "sql": f"INSERT INTO {name} SELECT id FROM $$temp_fact"}]}
+    run_job(spark, spec, settings=RunSettings(periods=[f"{tree}/vl_year=2021/vl_month=2"]))
+    assert [r.id for r in spark.read.parquet(f"{tmp_root}/seen").collect()] == [2]
