@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeload.operators.mutate import replace_partitions
 from lakeload.plans.runner import RunSettings, run_job
 from lakeload.queries.common import CURRENT_LINES_SQL, current_lines_sql, sql_text
 from lakeload.session import fresh_dir
-from lakeload.sinks.writers import LOSSLESS_CSV, LOSSLESS_JSON
+from lakeload.sinks.writers import LOSSLESS_CSV, LOSSLESS_JSON, write_files
 
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("n_lines", T.LongType()),
@@ -128,15 +129,19 @@ def run_audit_rows(spark: SparkSession, data_dir: str, year: int = AUDIT_YEAR,
     """One audit row per retailer's monthly report run, with a message-shaped key and value.
 
     Each run is a separate job (its own spec, parameters and output folder), run a
-    few at a time; rows written are counted during each write.  A failed run is
-    recorded with status ``error`` rather than stopping the others.
+    few at a time; rows written are counted during each write.  Landing is dealt out by
+    tenant once, so each run reads only its own folder.  A failed run is recorded with
+    status ``error`` rather than stopping the others, and every row is appended to the
+    audit table.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from lakeload.sinks.audit import FAILURE, AuditRow, status_value
+    from lakeload.sinks.audit import FAILURE, AuditRow, append_audit, audit_frame, status_value
 
-    landing = f"{data_dir}/sellout_landing.parquet"
     root = fresh_dir(spark, "run_audit_rows")
+    landing = f"{root}/landing"
+    write_files(spark.read.parquet(f"{data_dir}/sellout_landing.parquet"), "parquet", landing, "overwrite",
+                partition_by=["nm_retail"])
     # The retailer list is the fixed tenant directory, one row per tenant.
     tenants = [r.nm_retail for r in spark.read.parquet(f"{data_dir}/retailers.parquet")
                .select("nm_retail").collect()]
@@ -152,10 +157,11 @@ def run_audit_rows(spark: SparkSession, data_dir: str, year: int = AUDIT_YEAR,
             return tenant, row
         except Exception as exc:  # recorded as a failed run
             return tenant, AuditRow(job="monthly_tenant_report", step="run", parameters=params,
-                                    n_rows=0, status=FAILURE, error=str(exc)[:2000])
+                                    n_rows=0, status=FAILURE, error=str(exc))
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         results = list(pool.map(one, enumerate(tenants)))
+    append_audit(audit_frame(spark, [row for _, row in results]), f"{root}/audit")
     by_tenant = spark.createDataFrame(
         [(t, int(row.n_rows or 0), row.status, row.parameters, row.run_at) for t, row in results],
         "nm_retail string, n_rows bigint, status string, parameters string, run_at timestamp")
@@ -176,6 +182,7 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("amount", T.DecimalType(28, 2)),
     T.StructField("vl_year", T.IntegerType()),
 ])
+TOTALS_PARTITIONS = ["nm_retail", "vl_year", "vl_month"]
 TOTALS_COLUMNS = ["nm_retail", "vl_year", "vl_month", "n_lines", "quantity", "amount"]
 EXPORT_FORMATS = ("csv", "json", "parquet")
 
@@ -238,14 +245,15 @@ def period_overwrite_rerun(spark: SparkSession, data_dir: str, year: int = 2023,
                            month: int = 12) -> DataFrame:
     """Tenant-month totals from early batches, then one month rerun from all batches.
 
-    The rerun writes with dynamic partition overwrite, so only the partitions present
-    in its output (that month, per tenant) are replaced.
+    The rerun's output replaces that month whole: a tenant whose lines were all deleted
+    since has no row left in it.  Every other partition's files stay as they were.
     """
-    out = f"{fresh_dir(spark, 'period_overwrite_rerun')}/totals"
+    root = fresh_dir(spark, "period_overwrite_rerun")
+    out, redone = f"{root}/totals", f"{root}/rerun"
     landing = f"{data_dir}/sellout_landing.parquet"
     settings = RunSettings(sql_texts={TOTALS_SQL_FILE: sql_text(TOTALS_SQL_FILE)})
 
-    def spec(filter_sql: str) -> dict:
+    def spec(filter_sql: str, target: str) -> dict:
         return {
             "load": [{"source": "local", "method": "read", "format": "parquet",
                       "pathFiles": landing, "tempView": "landing"}],
@@ -253,16 +261,19 @@ def period_overwrite_rerun(spark: SparkSession, data_dir: str, year: int = 2023,
                            "sql": f"SELECT * FROM landing WHERE {filter_sql}"},
                           {"sourceQuery": "local", "pathQuery": TOTALS_SQL_FILE, "tempView": "totals"}],
             "output": [{"source": "local", "tempViewToWrite": "totals", "format": "parquet",
-                        "mode": "overwrite", "partitionedBy": ["nm_retail", "vl_year", "vl_month"],
-                        "pathOutputFiles": out}],
+                        "mode": "overwrite", "partitionedBy": TOTALS_PARTITIONS,
+                        "pathOutputFiles": target}],
         }
 
-    run_job(spark, spec("ts_extracted < CAST(:cutoff AS TIMESTAMP_NTZ)"),
+    run_job(spark, spec("ts_extracted < CAST(:cutoff AS TIMESTAMP_NTZ)", out),
             parameters={"cutoff": RERUN_CUTOFF}, settings=settings, name="tenant_month_totals")
     run_job(spark, spec("dt_sale >= make_date(:year, :month, 1) "
-                        "AND dt_sale < add_months(make_date(:year, :month, 1), 1)"),
+                        "AND dt_sale < add_months(make_date(:year, :month, 1), 1)", redone),
             parameters={"year": year, "month": month}, settings=settings,
             name="tenant_month_totals_rerun")
+    totals, month_totals = (spark.read.schema(TOTALS_SCHEMA).parquet(p) for p in (out, redone))
+    old = totals.where((F.col("vl_year") == year) & (F.col("vl_month") == month))
+    replace_partitions(spark, out, TOTALS_SCHEMA, TOTALS_PARTITIONS, month_totals, old.select(*TOTALS_PARTITIONS))
     return spark.read.schema(TOTALS_SCHEMA).parquet(out).select(*TOTALS_COLUMNS)
 
 
