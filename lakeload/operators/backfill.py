@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeload.functions.paths import path_month, path_tenant, path_year, period_filter, require_tenant
+from lakeload.functions.paths import (file_name, parent_dir, path_month, path_tenant, path_year, period_filter,
+                                      require_tenant)
 from lakeload.operators.tables import create_table, pad_to_schema, recover_partitions
 from lakeload.sinks.writers import write_files
 from lakeload.sources.layout import tenant_dir
@@ -114,3 +115,25 @@ def backfill_from_folders(spark: SparkSession, folders: list[str], table_path: s
            .parquet(*dict.fromkeys(folders)))
     return backfill(spark, raw, table_path, tenant, year, month, mode, table_name,
                     path=F.col("_metadata.file_path"))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` with its size, listed by Spark's tasks; contents stay unread."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+            .select(F.col("path").alias("ds_key"), F.col("length").alias("nr_size_bytes")))
+
+
+def backfill_from_storage(spark: SparkSession, root: str, table_path: str, tenant: str, schema: T.StructType,
+                          year: int | None = None, month: int | None = None, mode: str = "append",
+                          table_name: str | None = None) -> DataFrame:
+    """:func:`backfill` over what storage holds: list, select, roll up to folders, load in one write.
+
+    Only data files (``part-...``) of the tenant and period count.  No such file is an error.
+    """
+    k = F.col("ds_key")
+    files = select_tenant_period(with_path_keys(list_files(spark, root), k).where(file_name(k).startswith("part-")),
+                                 tenant, year, month)
+    folders = [r.ds_dir for r in files.select(parent_dir(k).alias("ds_dir")).distinct().collect()]
+    if not folders:
+        raise FileNotFoundError(f"no data files of tenant {tenant!r} under {root}")
+    return backfill_from_folders(spark, folders, table_path, tenant, schema, year, month, mode, table_name)

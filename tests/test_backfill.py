@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import types as T
 
-from lakeload.operators.backfill import backfill
+from lakeload.operators.backfill import backfill, backfill_from_storage
+from lakeload.sources.layout import partition_path
 
 RAW = T.StructType([T.StructField("ds_file_path", T.StringType()), T.StructField("cd_store", T.StringType()),
                     T.StructField("cd_update_control", T.StringType())])
@@ -76,3 +77,14 @@ def test_backfill_from_folders_is_one_scan_with_typed_selection(spark, tmp_root)
         folders.append(folder)
     out = backfill_from_folders(spark, folders + folders[:1], f"{tmp_root}/t", "acme", schema, month=1)
     assert [(r.cd_store, r.vl_month) for r in out.collect()] == [("a", 1)]
+
+
+def test_backfill_from_storage_lists_selects_and_loads_once(spark, tmp_root):
+    schema = T.StructType([T.StructField("cd_store", T.StringType())])
+    for tenant, month, store in [("mercado central", "1", "a"), ("mercado central", "10", "b"), ("mercado", "1", "c")]:
+        spark.createDataFrame([(store,)], schema).write.parquet(
+            partition_path(f"{tmp_root}/raw", nm_retail=tenant, vl_year=2021, vl_month=month))
+    out = backfill_from_storage(spark, f"{tmp_root}/raw", f"{tmp_root}/t", "mercado central", schema, month=1)
+    assert [(r.cd_store, r.vl_month) for r in out.collect()] == [("a", 1)]
+    with pytest.raises(FileNotFoundError):
+        backfill_from_storage(spark, f"{tmp_root}/raw", f"{tmp_root}/u", "nobody", schema)
