@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import mix
-from lakeload.llm.passages import Windows, grams, piece_texts, shared_pieces, without_ranges
+from lakeload.llm.passages import CROWD, Windows, grams, piece_texts, shared_pieces, without_ranges
 from lakeload.llm.suffixes import Shard, long_common_prefixes, shards, suffix_array
 
 SHARD_BYTES = 2 << 20
@@ -70,13 +70,13 @@ def _search(width: int, shard_bytes: int):
 
 
 def repeated_string_spans(docs: DataFrame, width: int = 100, gram: int = 32,
-                          shard_bytes: int = SHARD_BYTES) -> DataFrame:
+                          shard_bytes: int = SHARD_BYTES, crowd: int = CROWD) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``) covered by strings that also start earlier.
 
     Earlier means in a document with a smaller id, or further left in the same one.  Strings
     are ``width`` bytes of one document, and overlapping ones count.  Ranges may overlap.
     """
-    settled, near = shared_pieces(docs, Windows("byte", width, gram), keep_first=True)
+    settled, near = shared_pieces(docs, Windows("byte", width, gram), keep_first=True, crowd=crowd)
     found = (piece_texts(docs, near).repartition("key").sortWithinPartitions("key", "doc_id", "start")
              .mapInArrow(_search(width, shard_bytes), "doc_id long, start int, end int"))
     return settled.unionByName(found)

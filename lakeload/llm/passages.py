@@ -112,64 +112,105 @@ def _find(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             parts = []
             for low, high in blocks(offsets, _BLOCK):
                 own, cut = data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]
-                if w.unit == "word":
-                    begins, after = word_starts(own, cut)
-                    units = word_hashes(own, begins, after)
-                    bounds = np.searchsorted(begins, cut)
-                else:
-                    begins, units, bounds = None, mix(own.astype(np.uint64) + np.uint64(1)), cut
+                begins, after, units, bounds = _units(own, cut, w.unit)
                 ends = np.repeat(bounds[1:], np.diff(bounds))
                 key, content, first, last = _pieces(units, ends, w)
                 row = np.searchsorted(bounds, first, "right") - 1
-                start, end = first, last + w.width
-                if w.unit == "word":
-                    start, end = begins[first], after[last + w.width - 1]
+                start, end = begins[first], after[last + w.width - 1]
                 parts.append((key, content, ids[low + row], start - cut[row], end - cut[row]))
-            if not parts:
-                continue
-            key, content, doc, start, end = (np.concatenate(x) for x in zip(*parts, strict=True))
-            order = np.lexsort((start, doc, content, key))
-            key, content, doc, start, end = (x[order] for x in (key, content, doc, start, end))
-            same = (key[1:] == key[:-1]) & (content[1:] == content[:-1])
-            own = np.concatenate([[True], ~(same & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1]))])
-            lead = np.flatnonzero(np.concatenate([[True], ~same]))
-            copies = np.zeros(len(key), np.int32)
-            if len(key):
-                copies[lead] = np.add.reduceat(own.astype(np.int32), lead)
-            columns = [x[own] for x in (key.astype(np.int64), content.astype(np.int64), doc,
-                                        start.astype(np.int32), end.astype(np.int32), copies)]
-            for at in range(0, len(columns[0]), 1 << 17):
-                yield pa.RecordBatch.from_arrays([pa.array(c[at:at + (1 << 17)]) for c in columns], schema=_FOUND)
+            if parts:
+                yield from _counted(*(np.concatenate(x) for x in zip(*parts, strict=True)))
     return run
 
 
-def shared_pieces(docs: DataFrame, w: Windows, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+def _counted(key, content, doc, start, end) -> Iterator[pa.RecordBatch]:
+    """Rows of one batch, its first row of each content with the number of its copies, others with 0."""
+    order = np.lexsort((start, doc, content, key))
+    key, content, doc, start, end = (x[order] for x in (key, content, doc, start, end))
+    same = (key[1:] == key[:-1]) & (content[1:] == content[:-1])
+    own = np.concatenate([[True], ~(same & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1]))])[:len(key)]
+    lead = np.flatnonzero(np.concatenate([[True], ~same])[:len(key)])
+    copies = np.zeros(len(key), np.int32)
+    if len(key):
+        copies[lead] = np.add.reduceat(own.astype(np.int32), lead)
+    columns = [x[own] for x in (key.astype(np.int64), content.astype(np.int64), doc,
+                                start.astype(np.int32), end.astype(np.int32), copies)]
+    for at in range(0, len(columns[0]), 1 << 17):
+        yield pa.RecordBatch.from_arrays([pa.array(c[at:at + (1 << 17)]) for c in columns], schema=_FOUND)
+
+
+#: More different pieces than this around one anchor are compared window by window instead.
+CROWD = 200_000
+_FOUND_DDL = "key long, piece long, doc_id long, start int, end int, copies int"
+
+
+def _judged(found: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+    """Ranges that copies within a batch settle, and every other row with what all batches say of it."""
+    near = found.filter("copies = 0" if keep_first else "copies <> 1").select("doc_id", "start", "end")
+    same = Window.partitionBy("key", "piece")
+    told = (found.filter("copies > 0")
+            .withColumn("nth", F.rank().over(same.orderBy("doc_id", "start")))
+            .withColumn("copies", F.sum("copies").over(same))
+            .withColumn("settled", F.expr("nth > 1" if keep_first else "copies > 1")))
+    return near, told
+
+
+def shared_pieces(docs: DataFrame, w: Windows, keep_first: bool, crowd: int = CROWD) -> tuple[DataFrame, DataFrame]:
     """Two tables of byte ranges of ``docs`` (``doc_id``, ``text``).
 
     The first holds pieces that occur again as a whole and are settled: every occurrence,
     or with ``keep_first`` every one but the earliest by ``doc_id`` and place.  The second
     holds one occurrence of each different piece whose anchor has several, with ``settled``
-    set where the first table has it already; their windows still need comparing.
-    Rows that repeat an id count as one document.
+    set where the first table has it already; their windows still need comparing.  An anchor
+    with over ``crowd`` different pieces would fill one task, so its windows are dealt out by
+    their own content and settled in the first table.  Rows that repeat an id count as one
+    document.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL")
-    found = texts.mapInArrow(_find(w), "key long, piece long, doc_id long, start int, end int, copies int")
-    near = found.filter("copies = 0" if keep_first else "copies <> 1").select("doc_id", "start", "end")
-    same, anchor = Window.partitionBy("key", "piece"), Window.partitionBy("key")
+    texts = _texts(docs).filter("doc_id IS NOT NULL")
+    near, told = _judged(texts.mapInArrow(_find(w), _FOUND_DDL), keep_first)
+    anchor = Window.partitionBy("key")
     path = fresh_dir(spark, "shared-pieces")
-    (found.filter("copies > 0")
-     .withColumn("nth", F.rank().over(same.orderBy("doc_id", "start")))
-     .withColumn("copies", F.sum("copies").over(same))
-     .withColumn("differ", F.min("piece").over(anchor) != F.max("piece").over(anchor))
+    (told.withColumn("differ", F.min("piece").over(anchor) != F.max("piece").over(anchor))
+     .withColumn("around", F.count_if(F.col("nth") == 1).over(anchor))
      .filter("copies > 1 OR differ")
-     .select("key", "doc_id", "start", "end", "differ",
-             F.expr("nth = 1").alias("leads"),
-             F.expr("nth > 1" if keep_first else "copies > 1").alias("settled"))
+     .select("key", "doc_id", "start", "end", "settled", F.expr("differ AND nth = 1").alias("compare"),
+             (F.col("around") > crowd).alias("crowded"))
      .write.parquet(path))
     judged = spark.read.parquet(path)
     settled = judged.filter("settled").select("doc_id", "start", "end").unionByName(near)
-    return settled, judged.filter("differ AND leads").select("key", "doc_id", "start", "end", "settled")
+    compare = judged.filter("compare").select("key", "doc_id", "start", "end", "settled", "crowded")
+    crowded = compare.filter("crowded")
+    if not crowded.isEmpty():
+        near, told = _judged(piece_texts(docs, crowded).mapInArrow(_windows(w), _FOUND_DDL), keep_first)
+        settled = settled.unionByName(near).unionByName(told.filter("settled").select("doc_id", "start", "end"))
+    return settled, compare.filter("NOT crowded").drop("crowded")
+
+
+def _windows(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every window of each piece as a row of its own, under the hash of its content."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = flat_bytes(batch.column(4))
+            first, after, units, bounds = _units(data, offsets, w.unit)
+            whole = grams(units, (w.width,))[0]
+            ends = np.repeat(bounds[1:], np.diff(bounds))[:len(whole)]
+            at = np.flatnonzero(np.arange(len(whole)) + w.width <= ends)
+            row = np.searchsorted(bounds, at, "right") - 1
+            shift = batch.column(2).to_numpy()[row] - offsets[row]
+            content = mix(whole[at])
+            yield from _counted(content >> np.uint64(1), content & np.uint64(0xFFFFFF), batch.column(1).to_numpy()[row],
+                                first[at] + shift, after[at + w.width - 1] + shift)
+    return run
+
+
+def _units(data: np.ndarray, offsets: np.ndarray, unit: str) -> tuple[np.ndarray, ...]:
+    """First byte, end and hash of each word or byte, and where each text's units begin."""
+    if unit == "byte":
+        first = np.arange(len(data))
+        return first, first + 1, mix(data.astype(np.uint64) + np.uint64(1)), offsets
+    first, after = word_starts(data, offsets)
+    return first, after, word_hashes(data, first, after), np.searchsorted(first, offsets)
 
 
 _CUT = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int32()),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import word_hashes, word_starts
-from lakeload.llm.passages import Windows, piece_texts, shared_pieces, without_ranges
+from lakeload.llm.passages import CROWD, Windows, piece_texts, shared_pieces, without_ranges
 from lakeload.llm.suffixes import Shard, shards, suffix_array
 
 SHARD_BYTES = 4 << 20
@@ -132,13 +132,13 @@ def _search(width: int, shard_bytes: int):
 
 
 def repeated_phrase_spans(docs: DataFrame, width: int = 35, gram: int = 8,
-                          shard_bytes: int = SHARD_BYTES) -> DataFrame:
+                          shard_bytes: int = SHARD_BYTES, crowd: int = CROWD) -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``) of ``docs`` covered by repeated phrases.
 
     A phrase is ``width`` consecutive words of one document; it is repeated if the same words
     start anywhere else, in that document or another.  Ranges may overlap.
     """
-    settled, near = shared_pieces(docs, Windows("word", width, gram), keep_first=False)
+    settled, near = shared_pieces(docs, Windows("word", width, gram), keep_first=False, crowd=crowd)
     found = (piece_texts(docs, near).repartition("key").sortWithinPartitions("key", "doc_id", "start")
              .mapInArrow(_search(width, shard_bytes), "doc_id long, start int, end int"))
     return settled.unionByName(found)

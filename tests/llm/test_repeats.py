@@ -79,13 +79,14 @@ def test_strings(spark, seed):
     assert got == strings_by_hand(rows, 100)
 
 
-def test_anchor_larger_than_a_shard(spark):
+@pytest.mark.parametrize("limits", [{"shard_bytes": 100}, {"crowd": 1}])
+def test_anchor_larger_than_a_shard(spark, limits):
     rows = corpus(3)
     docs = spark.createDataFrame(rows, SCHEMA)
-    phrases = without_ranges(docs, repeated_phrase_spans(docs, shard_bytes=100), "word")
+    phrases = without_ranges(docs, repeated_phrase_spans(docs, **limits), "word")
     assert {r.doc_id: r.n_removed for r in phrases.collect()} == {
         k: v[1] for k, v in phrases_by_hand(rows, 35).items()}
-    strings = without_ranges(docs, repeated_string_spans(docs, shard_bytes=100), "byte")
+    strings = without_ranges(docs, repeated_string_spans(docs, **limits), "byte")
     assert {r.doc_id: r.n_removed for r in strings.collect()} == {
         k: v[1] for k, v in strings_by_hand(rows, 100).items()}
 
