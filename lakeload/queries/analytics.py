@@ -47,13 +47,16 @@ FROM current_lines GROUP BY 1, 2, 3, 4
 
 
 def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount by category and subcategory, with category subtotals and a yearly total."""
-    lines = current(spark, data_dir).join(
-        table(spark, data_dir, "products").select("cd_product", "nm_category", "nm_subcategory"),
-        "cd_product")
-    rolled = (lines.withColumn("vl_year", year_of("dt_sale"))
-              .rollup("vl_year", "nm_category", "nm_subcategory")
-              .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("vl_gross_amount").alias("amount"),
+    """Amount by category and subcategory, with category subtotals and a yearly total.
+
+    Lines are summed per year and product before they meet the product master, so a
+    product on a tenth of all lines joins as one row a year.
+    """
+    sums = (current(spark, data_dir).groupBy(year_of("dt_sale").alias("vl_year"), "cd_product")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("vl_gross_amount").alias("amount")))
+    products = table(spark, data_dir, "products").select("cd_product", "nm_category", "nm_subcategory")
+    rolled = (sums.join(products, "cd_product").rollup("vl_year", "nm_category", "nm_subcategory")
+              .agg(F.sum("n_lines").alias("n_lines"), F.sum("amount").cast("decimal(28,2)").alias("amount"),
                    F.grouping("vl_year").alias("gy"), F.grouping("nm_category").alias("gc"),
                    F.grouping("nm_subcategory").alias("gs")))
     return (rolled.where(F.col("gy") == 0)
@@ -85,12 +88,13 @@ CHANNELS = ["physical", "online", "marketplace"]
 
 
 def channel_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tenant-month amount, one column per store channel."""
+    """Tenant-month amount, one column per store channel; lines are summed per store first."""
     stores = table(spark, data_dir, "stores").select("nm_retail", "cd_store", "nm_channel")
-    lines = current(spark, data_dir).join(stores, ["nm_retail", "cd_store"])
-    return (lines.groupBy("nm_retail", year_of("dt_sale").alias("vl_year"),
-                          month_of("dt_sale").alias("vl_month"))
-            .pivot("nm_channel", CHANNELS).agg(F.sum("vl_gross_amount")))
+    sums = (current(spark, data_dir)
+            .groupBy("nm_retail", "cd_store", year_of("dt_sale").alias("vl_year"), month_of("dt_sale").alias("vl_month"))
+            .agg(F.sum("vl_gross_amount").alias("amount")))
+    return (sums.join(stores, ["nm_retail", "cd_store"]).groupBy("nm_retail", "vl_year", "vl_month")
+            .pivot("nm_channel", CHANNELS).agg(F.sum("amount").cast("decimal(28,2)")))
 
 
 CHANNEL_MONTH_PIVOT_SQL = "WITH " + CURRENT_LINES_SQL + """
