@@ -172,12 +172,54 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _count_links(similarity: float):
+    """Links of each class within one cell: pairs inside a block, or between two blocks."""
+    schema = pa.schema([("leader", pa.int64()), ("n_links", pa.int64())])
+
+    def run(rows: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
+        size, block = np.array([len(x) for x in sets]), rows.column("block").to_numpy()
+        member = np.repeat(np.arange(len(sets)), size)
+        shared, code = np.unique(np.concatenate(sets), return_inverse=True)
+        order = np.argsort(code, kind="stable")
+        member, code = member[order], code[order]
+        common = np.zeros((len(sets), len(sets)), np.float32)
+        for low in range(0, len(shared), 1 << 13):
+            a, b = np.searchsorted(code, [low, low + (1 << 13)])
+            has = np.zeros((len(sets), 1 << 13), np.float32)
+            has[member[a:b], code[a:b] - low] = 1
+            common += has @ has.T
+        linked = common >= similarity * (size[:, None] + size - common)
+        apart = rows.column("i")[0].as_py() != rows.column("j")[0].as_py()
+        linked &= (block[:, None] != block) if apart else ~np.eye(len(sets), dtype=bool)
+        return pa.table([rows.column("leader"), pa.array(linked.sum(axis=1))], schema=schema)
+    return run
+
+
+def link_counts(members: DataFrame, sets: DataFrame, similarity: float, block_rows: int = 256) -> DataFrame:
+    """How many classes of its group each class is linked to: ``leader``, ``n_links``.
+
+    ``members`` has ``leader`` and ``root``.  A large group is cut into blocks, and every two
+    blocks meet in a cell of their own, so no task holds a group and no pair becomes a row.
+    """
+    blocks_of = (members.groupBy("root").agg(F.count("*").alias("size")).filter("size > 1")
+                 .select("root", F.ceil(F.col("size") / block_rows).cast("int").alias("blocks")))
+    own = F.pmod(F.xxhash64("leader"), F.col("blocks")).cast("int")
+    cells = (members.join(blocks_of, "root").withColumn("block", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}))
+    return (cells.join(sets.select(F.col("doc_id").alias("leader"), "shingles"), "leader")
+            .select("root", "i", "j", "leader", "block", "shingles").groupBy("root", "i", "j")
+            .applyInArrow(_count_links(similarity), "leader long, n_links long")
+            .groupBy("leader").agg(F.sum("n_links").alias("n_links")))
+
+
 def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
     """Groups of near copies: one row per document.
 
     Returns ``doc_id``; ``group_id``, the smallest id of all documents that links connect it
-    to; ``n_copies``, other documents with the same shingles; and ``n_links``, verified links
-    to documents with different ones.  Two documents are linked if their sets of five-word
+    to; ``n_copies``, other documents with the same shingles; and ``n_links``, how many different
+    texts (by their shingles) of its group it is linked to.  Two documents are linked if their sets of five-word
     shingles have a Jaccard similarity of at least ``similarity``.  In a subtree of over
     ``NEIGHBOURS`` + 1 entries each links to its nearest ones in every tree, and the group
     joins them all.  A text without words is in a group of its own.  Only ``doc_id`` and
@@ -209,9 +251,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99)
              .mapInArrow(_verify(similarity), "a long, b long, similarity double")
              .dropDuplicates(["a", "b"]))
     links = _stored(links, "near-copy-links")
-    degree = links.select(F.explode(F.array("a", "b")).alias("leader")).groupBy("leader").agg(F.count("*").alias("n_links"))
-    groups = (classes.join(components(links).withColumnRenamed("doc_id", "leader"), "leader", "left")
-              .join(degree, "leader", "left")
+    members = components(links).withColumnRenamed("doc_id", "leader")
+    groups = (classes.join(members, "leader", "left")
+              .join(link_counts(members, sets.dropDuplicates(["doc_id"]), similarity), "leader", "left")
               .select("content", F.coalesce("root", "leader").alias("group_id"),
                       (F.col("size") - 1).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
     of_each = sketches.select("doc_id", "content").join(groups, "content").drop("content")

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from lakeload.llm.near_copies import near_copies
+from lakeload.llm.near_copies import link_counts, near_copies
 from lakeload.llm.neighbours import nearest_neighbours
 
 
@@ -41,9 +41,22 @@ def test_near_copies(spark):
         if group == before:
             break
     assert {i: r.group_id for i, r in got.items()} == group
+    different = {s: min(i for i in sets if sets[i] == s) for s in sets.values() if s}
+    count = {s: sum(len(s & t) >= 0.8 * len(s | t) for t in different) - 1 for s in different}
+    assert {i: r.n_links for i, r in got.items()} == {i: count.get(sets[i], 0) for i in got}
+    assert max(count.values()) >= 10
     assert all(r.n_copies == sum(sets[i] == s for s in sets.values()) - 1 for i, r in got.items() if sets[i])
 
 
+def test_link_counts_in_blocks(spark):
+    sets = [np.unique(np.r_[np.arange(100), 1000 + i]).astype(np.uint64) for i in range(20)]
+    sets.append(np.arange(50, 150, dtype=np.uint64))
+    members = spark.createDataFrame([(i, 0) for i in range(21)], "leader long, root long")
+    rows = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "doc_id long, shingles binary")
+    for size in (256, 3):
+        assert dict(link_counts(members, rows, 0.8, size).collect()) == {**dict.fromkeys(range(20), 19), 20: 0}
+
+
 def test_no_near_copies(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     one = near_copies(spark.createDataFrame([(7, "a b c")], "doc_id long, text string")).first()
