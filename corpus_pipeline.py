@@ -39,7 +39,7 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the number of characters they decode to."""
     model = tokens.tokenizer_text(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return tokens.decode(tokens.encode(docs, model), model).select(
+    return tokens.round_trip(docs, model).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.length("text").cast("long").alias("n_chars"))
 
 

@@ -52,7 +52,7 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     folder that ``TOKENIZER_DIR`` names.
     """
     model = tokens.tokenizer_text(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = tokens.decode(tokens.encode(read_table(spark, data_dir, "documents"), model), model)
+    coded = tokens.round_trip(read_table(spark, data_dir, "documents"), model)
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

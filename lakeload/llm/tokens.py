@@ -16,6 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,10 @@ def tokenizer_text(path: str) -> str:
         return f.read()
 
 
+#: Documents whose ids are put together at a time.
+_ROWS = 1000
+
+
 @lru_cache(maxsize=2)
 def _tokenizer(text: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
@@ -83,38 +88,28 @@ def _words(specials: list[str]) -> Column:
     return F.when(text.rlike(pattern), mixed).otherwise(plain)
 
 
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Token ids of each whole text: ``doc_id``, ``ids``.
-
-    ``tokenizer`` is the JSON text of a byte-level BPE tokenizer.  Its special tokens are
-    recognised inside texts and none are added.  A null or empty text has no ids.
-    """
-    specials = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
+def _encoding(tokenizer: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(shared.value)
+        encoder = _tokenizer(tokenizer.value)
         for batch in batches:
             words = batch.column(1)
-            counts = words.value_lengths().to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
             table = words.flatten().dictionary_encode()
-            ids = _ids_of(encoder, table.dictionary).take(table.indices)
-            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
-            offsets = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])[ends]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), ids.flatten())],
-                names=["doc_id", "ids"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", _words(specials).alias("words")).mapInArrow(run, f"doc_id {kind}, ids array<int>")
-
-
-def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
-    """Texts of token ids: ``doc_id``, ``ids``, ``text``; bytes that are no UTF-8 become U+FFFD."""
-    shared = tokens.sparkSession.sparkContext.broadcast(tokenizer)
-
+            ids_of = _ids_of(encoder, table.dictionary)
+            for low in range(0, batch.num_rows, _ROWS):
+                cut = ends[low:low + _ROWS + 1]
+                ids = ids_of.take(table.indices[cut[0]:cut[-1]])
+                counts = ids.value_lengths().to_numpy(zero_copy_only=False)
+                offsets = np.concatenate([[0], np.cumsum(counts)])[cut - cut[0]].astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[low:low + _ROWS], pa.ListArray.from_arrays(pa.array(offsets), ids.flatten())],
+                    names=["doc_id", "ids"])
+    return run
+
+
+def _decoding(tokenizer: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(shared.value)
+        pieces = _pieces(tokenizer.value)
         for batch in batches:
             ids = batch.column(1)
             data, ends = flat_bytes(pieces.take(ids.flatten()))
@@ -125,6 +120,35 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
             except pa.ArrowInvalid:
                 text = pa.array([t.decode("utf-8", "replace") for t in text.to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, text], names=["doc_id", "ids", "text"])
+    return run
 
+
+def _split(docs: DataFrame, tokenizer: str) -> tuple[DataFrame, str, Broadcast]:
+    """The words of each document, the type of its id, and the tokenizer for the tasks."""
+    specials = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
+    return (docs.select("doc_id", _words(specials).alias("words")), docs.schema["doc_id"].dataType.simpleString(),
+            docs.sparkSession.sparkContext.broadcast(tokenizer))
+
+
+def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Token ids of each whole text: ``doc_id``, ``ids``.
+
+    ``tokenizer`` is the JSON text of a byte-level BPE tokenizer.  Its special tokens are
+    recognised inside texts and none are added.  A null or empty text has no ids.
+    """
+    words, kind, shared = _split(docs, tokenizer)
+    return words.mapInArrow(_encoding(shared), f"doc_id {kind}, ids array<int>")
+
+
+def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
+    """Texts of token ids: ``doc_id``, ``ids``, ``text``; bytes that are no UTF-8 become U+FFFD."""
+    shared = tokens.sparkSession.sparkContext.broadcast(tokenizer)
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, text string")
+    return tokens.select("doc_id", "ids").mapInArrow(_decoding(shared), f"doc_id {kind}, ids array<int>, text string")
+
+
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker a task instead of two."""
+    words, kind, shared = _split(docs, tokenizer)
+    encoding, decoding = _encoding(shared), _decoding(shared)
+    return words.mapInArrow(lambda batches: decoding(encoding(batches)), f"doc_id {kind}, ids array<int>, text string")

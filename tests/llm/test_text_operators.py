@@ -31,6 +31,7 @@ def test_tokens_match_the_tokenizer(spark, tokenizer):
     expected = Tokenizer.from_str(tokenizer)
     rows = tokens.decode(tokens.encode(docs(spark, ODD), tokenizer), tokenizer).collect()
     assert len(rows) == len(ODD)
+    assert sorted(rows) == sorted(tokens.round_trip(docs(spark, ODD), tokenizer).collect())
     for r in rows:
         ids = expected.encode(ODD[r.doc_id] or "", add_special_tokens=False).ids
         assert list(r.ids) == ids, ODD[r.doc_id]
