@@ -5,6 +5,8 @@ every tree of the forest under its own order of hash values.  Sorting a tree's e
 it a prefix trie: entries that share long prefixes lie next to each other.  Matches are taken
 from the longest shared prefix down, to the length at which the forest finds pairs at the
 threshold with the target recall.  Each candidate pair is then verified on its whole sets.
+In a crowded subtree an entry first meets only its neighbours; whatever they leave in
+different groups is then compared in full.
 """
 
 from __future__ import annotations
@@ -23,8 +25,10 @@ from lakeload.session import fresh_dir, work_root
 SHINGLE = 5
 TREES = 32
 DEPTH = 10
-#: Entries of a subtree that each entry is compared with, in the order of the tree.
+#: Entries of a subtree that each entry is compared with first, in the order of the tree.
 NEIGHBOURS = 4
+#: Sets that a task compares with as many others at a time.
+BLOCK_ROWS = 256
 
 _PLAIN = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                    for b in range(256)], np.uint8)
@@ -172,31 +176,91 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _linked(sets: list[np.ndarray], similarity: float, asked: int) -> np.ndarray:
+    """Whether each of the first ``asked`` sets is similar enough to each of all sets."""
+    size = np.array([len(x) for x in sets])
+    member = np.repeat(np.arange(len(sets)), size)
+    shared, code = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(code, kind="stable")
+    member, code = member[order], code[order]
+    common = np.zeros((asked, len(sets)), np.float32)
+    for low in range(0, len(shared), 1 << 13):
+        a, b = np.searchsorted(code, [low, low + (1 << 13)])
+        has = np.zeros((len(sets), min(1 << 13, len(shared) - low)), np.float32)
+        has[member[a:b], code[a:b] - low] = 1
+        common += has[:asked] @ has.T
+    return common >= similarity * (size[:asked, None] + size - common)
+
+
 def _count_links(similarity: float):
     """Links of each class within one cell: pairs inside a block, or between two blocks."""
     schema = pa.schema([("leader", pa.int64()), ("n_links", pa.int64())])
 
     def run(rows: pa.Table) -> pa.Table:
         sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
-        size, block = np.array([len(x) for x in sets]), rows.column("block").to_numpy()
-        member = np.repeat(np.arange(len(sets)), size)
-        shared, code = np.unique(np.concatenate(sets), return_inverse=True)
-        order = np.argsort(code, kind="stable")
-        member, code = member[order], code[order]
-        common = np.zeros((len(sets), len(sets)), np.float32)
-        for low in range(0, len(shared), 1 << 13):
-            a, b = np.searchsorted(code, [low, low + (1 << 13)])
-            has = np.zeros((len(sets), 1 << 13), np.float32)
-            has[member[a:b], code[a:b] - low] = 1
-            common += has @ has.T
-        linked = common >= similarity * (size[:, None] + size - common)
+        block = rows.column("block").to_numpy()
+        linked = _linked(sets, similarity, len(sets))
         apart = rows.column("i")[0].as_py() != rows.column("j")[0].as_py()
         linked &= (block[:, None] != block) if apart else ~np.eye(len(sets), dtype=bool)
         return pa.table([rows.column("leader"), pa.array(linked.sum(axis=1))], schema=schema)
     return run
 
 
-def link_counts(members: DataFrame, sets: DataFrame, similarity: float, block_rows: int = 256) -> DataFrame:
+def _join_groups(similarity: float):
+    """Pairs of groups that a link between two classes of one cell joins."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def run(rows: pa.Table) -> pa.Table:
+        asked = int(np.count_nonzero(rows.column("asked").to_numpy()))
+        if not 0 < asked < rows.num_rows:
+            return schema.empty_table()
+        rows = rows.sort_by([("asked", "descending")])
+        root = rows.column("root").to_numpy()
+        sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
+        one, other = np.nonzero(_linked(sets, similarity, asked) & (root[:asked, None] != root))
+        pairs = np.unique(np.sort(np.stack([root[one], root[other]]), axis=0), axis=1)
+        return pa.table([pairs[0], pairs[1]], schema=schema)
+    return run
+
+
+def joined_groups(crowded: DataFrame, members: DataFrame, sets: DataFrame, similarity: float,
+                  block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``members`` (``leader``, ``root``) after comparing what each crowded subtree holds of different groups.
+
+    ``crowded`` has the entries (``doc_id``, ``tree``, ``prefixes``) of subtrees in which not
+    every two classes were compared.  Classes of one group need no more comparing, so those
+    outside a subtree's largest group meet all its entries, in blocks.  A subtree of a single
+    group, as large groups of near copies mostly make, costs nothing.
+    """
+    subtree = ["tree", "prefixes"]
+    rooted = (crowded.join(members.withColumnRenamed("leader", "doc_id"), "doc_id", "left")
+              .withColumn("root", F.coalesce("root", "doc_id")))
+    mixed = (rooted.groupBy(*subtree, "root").agg(F.count("*").alias("n")).groupBy(*subtree)
+             .agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("size"), F.count("*").alias("groups"))
+             .filter("groups > 1")
+             .select(*subtree, F.col("main.root").alias("main"), F.ceil(F.col("size") / block_rows).alias("blocks"),
+                     F.ceil((F.col("size") - F.col("main.n")) / block_rows).alias("asked_blocks")))
+    rows = rooted.join(mixed, subtree)
+
+    def dealt(table: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        return (table.withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col(own_blocks)))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1)))
+                .select(*subtree, "i", "j", "doc_id", "root", F.lit(own == "i").alias("asked")))
+
+    cells = (dealt(rows.filter("root <> main"), "i", "asked_blocks", "j", "blocks")
+             .unionByName(dealt(rows, "j", "blocks", "i", "asked_blocks")))
+    pairs = (cells.join(sets, "doc_id").groupBy(*subtree, "i", "j")
+             .applyInArrow(_join_groups(similarity), "a long, b long").distinct())
+    pairs = _stored(pairs, "joined-groups")
+    if pairs.isEmpty():
+        return members
+    top = components(pairs)
+    alone = top.withColumnRenamed("doc_id", "leader").join(members, "leader", "left_anti")
+    return (members.join(top.select(F.col("doc_id").alias("root"), F.col("root").alias("top")), "root", "left")
+            .select("leader", F.coalesce("top", "root").alias("root")).unionByName(alone))
+
+
+def link_counts(members: DataFrame, sets: DataFrame, similarity: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """How many classes of its group each class is linked to: ``leader``, ``n_links``.
 
     ``members`` has ``leader`` and ``root``.  A large group is cut into blocks, and every two
@@ -220,9 +284,8 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99)
     Returns ``doc_id``; ``group_id``, the smallest id of all documents that links connect it
     to; ``n_copies``, other documents with the same shingles; and ``n_links``, how many different
     texts (by their shingles) of its group it is linked to.  Two documents are linked if their sets of five-word
-    shingles have a Jaccard similarity of at least ``similarity``.  In a subtree of over
-    ``NEIGHBOURS`` + 1 entries each links to its nearest ones in every tree, and the group
-    joins them all.  A text without words is in a group of its own.  Only ``doc_id`` and
+    shingles have a Jaccard similarity of at least ``similarity``; such a pair is found with a
+    chance of at least ``recall``.  A text without words is in a group of its own.  Only ``doc_id`` and
     ``text`` of ``docs`` are read; a repeated id counts as one document.
     """
     spark = docs.sparkSession
@@ -236,12 +299,13 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99)
     entries = (sketches.join(classes.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi")
                .select("doc_id", F.posexplode(F.arrays_zip("prefixes", "rests")).alias("tree", "entry"))
                .select("doc_id", "tree", "entry.prefixes", "entry.rests"))
-    trie = Window.partitionBy("prefixes", "tree").orderBy("rests", "doc_id")
-    pairs = (entries.select("doc_id", F.array(
-        *[F.lead("doc_id", i).over(trie) for i in range(1, NEIGHBOURS + 1)]).alias("others"))
-        .select("doc_id", F.explode("others").alias("other"))
-        .filter("other <> doc_id")
-        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
+    subtree = Window.partitionBy("prefixes", "tree")
+    trie = subtree.orderBy("rests", "doc_id")
+    shared = _stored(entries.select("doc_id", "tree", "prefixes", F.count("*").over(subtree).alias("size"), F.array(
+        *[F.lead("doc_id", i).over(trie) for i in range(1, NEIGHBOURS + 1)]).alias("others")).filter("size > 1"), "subtrees")
+    pairs = (shared.select("doc_id", F.explode("others").alias("other"))
+             .filter("other <> doc_id")
+             .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
     pairs = _stored(pairs, "candidate-pairs")
     asked = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     sets = _stored(_sets(texts, asked), "shingle-sets")
@@ -251,9 +315,11 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99)
              .mapInArrow(_verify(similarity), "a long, b long, similarity double")
              .dropDuplicates(["a", "b"]))
     links = _stored(links, "near-copy-links")
-    members = components(links).withColumnRenamed("doc_id", "leader")
+    crowded = shared.filter(F.col("size") > NEIGHBOURS + 1).select("doc_id", "tree", "prefixes")
+    own_sets = sets.dropDuplicates(["doc_id"])
+    members = joined_groups(crowded, components(links).withColumnRenamed("doc_id", "leader"), own_sets, similarity)
     groups = (classes.join(members, "leader", "left")
-              .join(link_counts(members, sets.dropDuplicates(["doc_id"]), similarity), "leader", "left")
+              .join(link_counts(members, own_sets, similarity), "leader", "left")
               .select("content", F.coalesce("root", "leader").alias("group_id"),
                       (F.col("size") - 1).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
     of_each = sketches.select("doc_id", "content").join(groups, "content").drop("content")

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from lakeload.llm.near_copies import link_counts, near_copies
+from lakeload.llm.near_copies import joined_groups, link_counts, near_copies
 from lakeload.llm.neighbours import nearest_neighbours
 
 
@@ -57,6 +57,20 @@ def test_link_counts_in_blocks(spark):
         assert dict(link_counts(members, rows, 0.8, size).collect()) == {**dict.fromkeys(range(20), 19), 20: 0}
 
 
+def test_crowded_subtree_is_compared_across_groups(spark):
+    # Sets of 100 shingles; each run of ten is a chain of links, and no run is linked to another.
+    sets = [np.arange(100 * (i // 10) + 5 * i, 100 * (i // 10) + 5 * i + 100, dtype=np.uint64) for i in range(40)]
+    crowded = spark.createDataFrame([(i, t, 9) for i in range(40) for t in (0, 1)], "doc_id long, tree int, prefixes long")
+    # So far 0 to 6 and 20 to 29 are known as groups, the others as none.
+    members = spark.createDataFrame([(i, 0) for i in range(7)] + [(i, 20) for i in range(20, 30)], "leader long, root long")
+    rows = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "doc_id long, shingles binary")
+    for size in (256, 3):
+        got = dict(joined_groups(crowded, members, rows, 0.8, size).collect())
+        assert got == {i: i // 10 * 10 for i in range(40)}
+    one_group = crowded.filter("doc_id BETWEEN 20 AND 29")
+    assert joined_groups(one_group, members, rows, 0.8).count() == 17
+
+
 def test_no_near_copies(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     one = near_copies(spark.createDataFrame([(7, "a b c")], "doc_id long, text string")).first()
