@@ -47,15 +47,13 @@ def job_session(spark: SparkSession) -> SparkSession:
     """An isolated session for one job run.
 
     Views registered by the job stay out of the caller's session.  The settings follow
-    the semantics job SQL was written for: non-ANSI casts (a bad cast gives NULL),
-    dynamic partition overwrite for ``INSERT OVERWRITE``, and the caller's time zone
-    and shuffle width.
+    the semantics job SQL was written for: non-ANSI casts (a bad cast gives NULL) and
+    dynamic partition overwrite for ``INSERT OVERWRITE``.  All else is as the caller's
+    session has it now, settings changed since it started included.
     """
     session = spark.newSession()
-    for key in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions",
-                "spark.sql.adaptive.enabled"):
-        value = spark.conf.get(key, None)
-        if value is not None:
+    for key, value in spark.conf.getAll.items():
+        if session.conf.get(key, None) != value:
             session.conf.set(key, value)
     session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -10,6 +10,7 @@ import os
 import pytest
 
 from lakeload.plans.runner import run_job
+from lakeload.session import job_session
 
 from .conftest import duckdb_rows
 
@@ -160,3 +161,21 @@ def test_dialect_pairs(spark, sf, name):
 def test_job_session_casts_like_non_ansi_sql(spark, sf):
     rows = run_sql(spark, sf, "SELECT CAST('x' AS INT) AS bad, CAST('7' AS INT) AS good")
     assert tuple(rows[0]) == (None, 7)
+
+
+def test_job_session_keeps_settings_changed_at_run_time(spark):
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "12345", "spark.sql.ansi.enabled": "true", "job.own.key": "x"}
+    before = {key: spark.conf.get(key, None) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        session = job_session(spark)
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "12345"
+    assert session.conf.get("job.own.key") == "x"
+    assert session.conf.get("spark.sql.ansi.enabled") == "false"
