@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import mix
-from lakeload.llm.passages import CROWD, Windows, grams, piece_texts, shared_pieces, without_ranges
+from lakeload.llm.passages import CROWD, Windows, grams, pieces_by_anchor, shared_pieces, without_ranges
 from lakeload.llm.suffixes import Shard, long_common_prefixes, shards, suffix_array
 
 SHARD_BYTES = 2 << 20
@@ -77,7 +77,7 @@ def repeated_string_spans(docs: DataFrame, width: int = 100, gram: int = 32,
     are ``width`` bytes of one document, and overlapping ones count.  Ranges may overlap.
     """
     settled, near = shared_pieces(docs, Windows("byte", width, gram), keep_first=True, crowd=crowd)
-    found = (piece_texts(docs, near).repartition("key").sortWithinPartitions("key", "doc_id", "start")
+    found = (pieces_by_anchor(docs, near)
              .mapInArrow(_search(width, shard_bytes), "doc_id long, start int, end int"))
     return settled.unionByName(found)
 

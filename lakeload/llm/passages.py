@@ -145,13 +145,18 @@ _FOUND_DDL = "key long, piece long, doc_id long, start int, end int, copies int"
 
 
 def _judged(found: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
-    """Ranges that copies within a batch settle, and every other row with what all batches say of it."""
+    """Ranges that copies within a batch settle, and every other row with what all batches say of it.
+
+    A place that several batches report, as rows repeating an id make it, is one occurrence:
+    ``lead`` marks one row of the earliest place, and ``again`` is set if there is another place.
+    """
     near = found.filter("copies = 0" if keep_first else "copies <> 1").select("doc_id", "start", "end")
     same = Window.partitionBy("key", "piece")
+    places = same.orderBy("doc_id", "start")
     told = (found.filter("copies > 0")
-            .withColumn("nth", F.rank().over(same.orderBy("doc_id", "start")))
-            .withColumn("copies", F.sum("copies").over(same))
-            .withColumn("settled", F.expr("nth > 1" if keep_first else "copies > 1")))
+            .withColumns({"nth": F.rank().over(places), "lead": F.row_number().over(places) == 1})
+            .withColumn("again", F.max(F.greatest("copies", "nth")).over(same) > 1)
+            .withColumn("settled", F.expr("nth > 1" if keep_first else "again")))
     return near, told
 
 
@@ -172,9 +177,9 @@ def shared_pieces(docs: DataFrame, w: Windows, keep_first: bool, crowd: int = CR
     anchor = Window.partitionBy("key")
     path = fresh_dir(spark, "shared-pieces")
     (told.withColumn("differ", F.min("piece").over(anchor) != F.max("piece").over(anchor))
-     .withColumn("around", F.count_if(F.col("nth") == 1).over(anchor))
-     .filter("copies > 1 OR differ")
-     .select("key", "doc_id", "start", "end", "settled", F.expr("differ AND nth = 1").alias("compare"),
+     .withColumn("around", F.count_if("lead").over(anchor))
+     .filter("again OR differ")
+     .select("key", "doc_id", "start", "end", "settled", F.expr("differ AND lead").alias("compare"),
              (F.col("around") > crowd).alias("crowded"))
      .write.parquet(path))
     judged = spark.read.parquet(path)
@@ -235,13 +240,23 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def piece_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The pieces with their bytes, read from their documents."""
+    """The pieces with their bytes, read from each row that has their id."""
     wanted = pieces.groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "start", "end", "settled")).alias("wanted"))
     return (_texts(docs).join(wanted, "doc_id", "left").select("doc_id", "text", "wanted")
             .mapInArrow(_cut, "key long, doc_id long, start int, settled boolean, piece binary"))
 
 
+def pieces_by_anchor(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The pieces with their bytes, those of an anchor in a row, sorted by place.
+
+    Each piece comes once, however many rows of ``docs`` have its id.
+    """
+    place = Window.partitionBy("key", "doc_id", "start").orderBy("piece")
+    return (piece_texts(docs, pieces).repartition("key").withColumn("nth", F.row_number().over(place))
+            .filter("nth = 1").drop("nth").sortWithinPartitions("key", "doc_id", "start"))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import word_hashes, word_starts
-from lakeload.llm.passages import CROWD, Windows, piece_texts, shared_pieces, without_ranges
+from lakeload.llm.passages import CROWD, Windows, pieces_by_anchor, shared_pieces, without_ranges
 from lakeload.llm.suffixes import Shard, shards, suffix_array
 
 SHARD_BYTES = 4 << 20
@@ -139,7 +139,7 @@ def repeated_phrase_spans(docs: DataFrame, width: int = 35, gram: int = 8,
     start anywhere else, in that document or another.  Ranges may overlap.
     """
     settled, near = shared_pieces(docs, Windows("word", width, gram), keep_first=False, crowd=crowd)
-    found = (piece_texts(docs, near).repartition("key").sortWithinPartitions("key", "doc_id", "start")
+    found = (pieces_by_anchor(docs, near)
              .mapInArrow(_search(width, shard_bytes), "doc_id long, start int, end int"))
     return settled.unionByName(found)
 

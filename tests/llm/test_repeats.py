@@ -109,3 +109,14 @@ def test_suffix_array_and_index():
         low, high = index.extend(symbols[[50 - n]], low, high)
         expected = sum(text[i:i + n] == text[50 - n:50] for i in range(300 - n + 1))
         assert high[0] - low[0] == expected
+
+
+@pytest.mark.parametrize("crowd", [200_000, 1])
+def test_rows_that_repeat_an_id_are_one_document(spark, crowd):
+    rows = corpus(3)
+    once = spark.createDataFrame(rows, SCHEMA).coalesce(1)
+    twice = once.union(once).union(once.filter("doc_id % 2 = 0"))
+    for spans, width in ((repeated_phrase_spans, 35), (repeated_string_spans, 100)):
+        unit = "word" if width == 35 else "byte"
+        want, got = ({tuple(r) for r in without_ranges(d, spans(d, width, crowd=crowd), unit).collect()} for d in (once, twice))
+        assert got == want
