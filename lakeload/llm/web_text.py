@@ -19,14 +19,15 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
     r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>", re.DOTALL)
-_HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""",
-                     re.IGNORECASE)
-_SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.IGNORECASE)
-_START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(\d{1,9})""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(
+    r"""([^\s"'>/=][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)(?:"|\Z)|'([^']*+)(?:'|\Z)|([^\s"'>][^\s>]*+)))?""")
+_NUMBER = re.compile(r"\s*(\d{1,9})")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp noframes iframe noembed".split())
 HIDDEN = frozenset("head script style title template noscript noframes noembed iframe datalist object audio video canvas svg".split())
+#: Any other element, or text, ends an open head.
+IN_HEAD = frozenset("head base basefont bgsound link meta title noscript noframes style script template".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = SPACED | frozenset("""html body address article aside center details dd div dt fieldset figcaption footer form
     header hgroup hr legend li main menu nav section summary caption option""".split())
@@ -39,7 +40,6 @@ CLOSES = {
     "tr": (frozenset({"tr", "td", "th", "caption"}), frozenset({"table"})),
     **dict.fromkeys(("thead", "tbody", "tfoot"), (frozenset({"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}), frozenset({"table"}))),
     "option": (frozenset({"option"}), frozenset({"select", "datalist"})),
-    "body": (frozenset({"head"}), frozenset()),
 }
 #: Elements that an end tag of another name cannot close from inside.
 FENCES = frozenset({"table", "td", "th"})
@@ -80,13 +80,33 @@ class _Lines:
         return "".join(self.parts)
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Values by lower-case name, the first of a repeated one; a name without a value has an empty one."""
+    found: dict[str, str] = {}
+    for name, double, single, bare in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), double or single or bare)
+    return found
+
+
+def _hides(attributes: dict[str, str]) -> bool:
+    if "hidden" in attributes:
+        return True
+    if "style" not in attributes:
+        return False
+    rules = html.unescape(attributes["style"]).lower().split(";")
+    declared = {}
+    for rule in sorted(rules, key=lambda x: "!important" in x.replace(" ", "")):  # the last one counts
+        name, _, value = rule.partition(":")
+        declared[name.strip()] = value.partition("!")[0].strip()
+    return declared.get("display") == "none" or declared.get("visibility") == "hidden"
+
+
 class _Element:
     __slots__ = ("tag", "hidden", "exact", "indent", "count", "rows", "lines", "span")
 
-    def __init__(self, tag: str, parent: _Element | None, attributes: str):
+    def __init__(self, tag: str, parent: _Element | None, attributes: dict[str, str]):
         self.tag = tag
-        self.hidden = (parent is not None and parent.hidden) or tag in HIDDEN or bool(
-            attributes and _HIDING.search(attributes))
+        self.hidden = (parent is not None and parent.hidden) or tag in HIDDEN or _hides(attributes)
         self.exact = tag in ("pre", "textarea") or (parent is not None and parent.exact)
         self.indent = parent.indent if parent else ""
         self.count, self.rows, self.lines, self.span = None, None, None, 1
@@ -104,7 +124,7 @@ def _table(rows: list[list[str]]) -> list[str]:
 def visible_text(page: str | None) -> str:
     """The laid-out text of one page; null or empty gives an empty text."""
     page = page or ""
-    root = _Element("", None, "")
+    root = _Element("", None, {})
     stack, lines = [root], [_Lines()]
 
     def close(to: int) -> None:
@@ -126,7 +146,13 @@ def visible_text(page: str | None) -> str:
                 nested = element.tag in ("ul", "ol") and any(e.tag == "li" for e in stack)
                 lines[-1].gap(2 if element.tag in SPACED and not nested else 1)
 
+    def end_head() -> None:
+        while stack[-1].tag == "head":
+            close(len(stack) - 1)
+
     def say(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip(" \t\n\f\r"):
+            end_head()
         top = stack[-1]
         if text and not top.hidden:
             lines[-1].write(html.unescape(text) if "&" in text else text, top.indent, top.exact)
@@ -139,7 +165,7 @@ def visible_text(page: str | None) -> str:
             break
         say(page[at:token.start()])
         at = token.end()
-        ends, tag, attributes = token.group(1, 2, 3) if token.group(2) else token.group(4, 5, 6)
+        ends, tag, source = token.group(1, 2, 3) if token.group(2) else token.group(4, 5, 6)
         if not tag:
             continue
         tag = tag.lower()
@@ -151,6 +177,8 @@ def visible_text(page: str | None) -> str:
                 if stack[i].tag in FENCES and tag not in ("table", "tr", "thead", "tbody", "tfoot", "body", "html"):
                     break
             continue
+        if tag not in IN_HEAD:
+            end_head()
         if tag in CLOSES:
             closed, fence = CLOSES[tag]
             low = len(stack)
@@ -160,6 +188,7 @@ def visible_text(page: str | None) -> str:
                 if stack[i].tag in closed:
                     low = i
             close(low)
+        attributes = _attributes(source) if source else {}
         element = _Element(tag, stack[-1], attributes)
         out = lines[-1]
         if not element.hidden:
@@ -168,10 +197,10 @@ def visible_text(page: str | None) -> str:
             elif tag in BLOCKS:
                 nested = tag in ("ul", "ol") and any(e.tag == "li" for e in stack)
                 out.gap(2 if tag in SPACED and not nested else 1)
-            if tag == "img" and (alt := re.search(r"""alt\s*=\s*"([^"]*)"|alt\s*=\s*'([^']*)'""", attributes)):
-                say(alt.group(1) or alt.group(2) or "")
+            if tag == "img":
+                say(attributes.get("alt", ""))
             elif tag == "ol":
-                start = _START.search(attributes)
+                start = _NUMBER.match(attributes.get("start", ""))
                 element.count = int(start.group(1)) if start else 1
             elif tag == "li":
                 owner = next((e for e in reversed(stack) if e.tag in ("ul", "ol", "menu")), None)
@@ -190,11 +219,11 @@ def visible_text(page: str | None) -> str:
                     if tag == "tr":
                         table.rows.append([])
                     else:
-                        span = _SPAN.search(attributes)
-                        element.span = max(1, int(span.group(1))) if span else 1
+                        span = _NUMBER.match(attributes.get("colspan", ""))
+                        element.span = min(1000, max(1, int(span.group(1)))) if span else 1
                         element.lines, element.indent = _Lines(), ""
                         lines.append(element.lines)
-        if tag in VOID or (attributes.endswith("/") and element.hidden):
+        if tag in VOID or (source.endswith("/") and element.hidden):
             continue
         stack.append(element)
         if tag in RAW:
