@@ -82,24 +82,29 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def train(labelled: DataFrame, sample_docs: int = 4000) -> dict[str, ContextTree]:
     """Context trees of the languages in ``labelled`` (``text``, ``lang``).
 
-    About ``sample_docs`` texts of each language are counted, all if it has fewer; they are
-    chosen by a hash of their text.  Rows without a language or text are left out.
+    About ``sample_docs`` different texts of each language are counted, all if it has fewer;
+    they are chosen by a hash of their text, and copies count once.  Rows without a language
+    or text are left out.
     """
-    rows = labelled.select("text", "lang").filter("lang IS NOT NULL AND length(text) > 0")
-    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    rows = (labelled.select("text", "lang", F.xxhash64("text").alias("hash"))
+            .filter("lang IS NOT NULL AND length(text) > 0"))
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count_distinct("hash").alias("n")).collect()}
     if not sizes:
         return {}
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_docs / n))])
-    chosen = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    chosen = (rows.filter(F.pmod("hash", F.lit(1 << 40)) < share[F.col("lang")] * (1 << 40))
+              .dropDuplicates(["lang", "hash"]).select("text", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch.column(1).to_numpy(zero_copy_only=False)
             for lang in sorted(set(langs)):
                 data, offsets = flat_bytes(batch.column(0).filter(pa.array(langs == lang)))
-                codes, counts = np.unique(_codes(data, offsets), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(codes)), pa.array(codes), pa.array(counts)], names=["lang", "code", "n"])
+                for low, high in blocks(offsets, 4 << 20):
+                    part = _codes(data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low])
+                    codes, counts = np.unique(part, return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(codes)), pa.array(codes), pa.array(counts)], names=["lang", "code", "n"])
 
     table = (chosen.mapInArrow(count, "lang string, code long, n long")
              .groupBy("lang", "code").agg(F.sum("n").alias("n"))).toArrow()
