@@ -3,7 +3,7 @@
 Tags build a stack of open elements, closing those that HTML lets authors leave open.
 Hidden elements give no text.  Blocks start on lines of their own, paragraphs and headings
 are set off by a blank line, list items are marked and indented, and table cells are padded
-to columns.
+to columns, each with the lines it has.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -112,13 +113,38 @@ class _Element:
         self.count, self.rows, self.lines, self.span = None, None, None, 1
 
 
+#: Padding that a table with cells of several lines may take: so many characters, and so many times its text.
+PADDING, PADDING_TIMES = 10_000, 4
+
+
 def _table(rows: list[list[str]]) -> list[str]:
+    """The lines of a table; a row takes as many as its longest cell.
+
+    A row with paragraphs is set off by blank lines.  Where long cells with many lines beside
+    them would make the table mostly padding, its cells follow one below the other.
+    """
+    cells = [[c.split("\n") for c in row] for row in rows]
     widths: list[int] = []
-    for row in rows:
+    for row in cells:
         widths.extend([0] * (len(row) - len(widths)))
         for i, cell in enumerate(row):
-            widths[i] = max(widths[i], len(cell))
-    return ["  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in rows]
+            widths[i] = max(widths[i], *map(len, cell))
+    heights = [max(map(len, row)) for row in cells]
+    if max(heights, default=1) > 1 and len(widths) > 1:
+        padding = sum(h * sum(widths[:len(row) - 1]) for h, row in zip(heights, cells, strict=True))
+        if padding > PADDING + PADDING_TIMES * sum(len(c) for row in rows for c in row):
+            return _table([[c] for row in rows for c in row if c])
+    lines: list[str] = []
+    apart = False
+    for row in cells:
+        spaced = any("" in cell[1:] for cell in row)
+        if lines and (spaced or apart):
+            lines.append("")
+        apart = spaced
+        for parts in zip_longest(*row, fillvalue=""):
+            padded = [c.ljust(w) for c, w in zip(parts[:-1], widths, strict=False)]
+            lines.append("  ".join([*padded, parts[-1]]).rstrip())
+    return lines
 
 
 def visible_text(page: str | None) -> str:
@@ -133,14 +159,17 @@ def visible_text(page: str | None) -> str:
             if element.hidden:
                 continue
             if element.tag in ("td", "th") and element.lines is not None:
-                cell = " ".join(lines.pop().text().split())
+                cell = "\n".join(line.rstrip() for line in lines.pop().text().split("\n")).strip("\n")
                 table = next((e for e in reversed(stack) if e.tag == "table"), None)
                 table.rows[-1].extend([cell] + [""] * (element.span - 1))
             elif element.tag == "table":
                 lines[-1].gap(2)
                 for row in _table([r for r in element.rows if any(r)]):
-                    lines[-1].write(row, element.indent, exact=True)
-                    lines[-1].gap(1)
+                    if row:
+                        lines[-1].write(row, element.indent, exact=True)
+                        lines[-1].gap(1)
+                    else:
+                        lines[-1].gap(2)
             if element.tag in BLOCKS:
                 lines[-1].prefix = "" if element.tag == "li" else lines[-1].prefix
                 nested = element.tag in ("ul", "ol") and any(e.tag == "li" for e in stack)

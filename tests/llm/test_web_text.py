@@ -23,3 +23,17 @@ def test_what_may_not_stand_in_a_head_ends_it(page, text):
 ])
 def test_only_the_attributes_themselves_hide(attributes, shown):
     assert visible_text(f"a <span {attributes}>b</span>") == ("a b" if shown else "a")
+
+
+def test_cells_keep_their_lines():
+    page = """<table><tr><td>Menu<br>Home<td><p>One<p>Two<ul><li>a<li>b</ul><pre>x   y
+  z</pre><table><tr><td>long name<td>1<tr><td>n<td>20</table><tr><td>end<td>1</table>after"""
+    assert visible_text(page).split("\n") == [
+        "Menu  One", "Home", "      Two", "", "      - a", "      - b", "", "      x   y", "        z", "",
+        "      long name  1", "      n          20", "", "end   1", "", "after"]
+
+
+def test_a_long_cell_beside_many_lines_is_not_padded():
+    article, links = "word " * 1000, [f"link {i}" for i in range(500)]
+    page = f"<table><tr><td><p>{article}<p>more<td>{'<br>'.join(links)}</table>"
+    assert visible_text(page).split("\n") == [article.strip(), "", "more", "", *links]
