@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import (byte_dedup, chat, decontaminate, language, near_copies, neighbours, phrase_dedup, quality,
-                          tokens, web_text)
+from lakeload.llm import (byte_dedup, chat, decontaminate, fill_middle, hard_negatives, language, near_copies, neighbours,
+                          phrase_dedup, quality, sharding, tokens, web_text)
 from lakeload.sources.files import read_table
 
 
@@ -101,3 +101,29 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train(docs, labels.filter(~held_out))
     return quality.score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                              (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector.
+
+    Vectors are compared in steps of 1/256.  Every seventh one moves on to the next of ten labels.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", moved.alias("label"), hard_negatives.whole_numbers("embedding", 256).alias("vector"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document after a uniform shuffle into eight shards of as many rows each."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return sharding.shuffle_into_shards(read_table(spark, data_dir, "documents"), 8).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def gap_filling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill gaps, and restored from that."""
+    made = fill_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored(), 256).alias("restored_sha256"))
