@@ -95,8 +95,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 12, run_ro
     total = sum(n for _, n in sizes)
     quota = [total // shards + (i < total % shards) for i in range(shards)]
     matrix = communication_matrix([n for _, n in sizes], quota, seed)
-    sent = spark.createDataFrame([(p, m.tolist()) for (p, _), m in zip(sizes, matrix, strict=True)],
-                                 "part long, counts array<long>")
+    # As an Arrow table its size is known, so that Spark joins the rows to it without moving them.
+    sent = spark.createDataFrame(pa.table({"part": pa.array([p for p, _ in sizes], pa.int64()),
+                                           "counts": pa.array(matrix.tolist(), pa.list_(pa.int64()))}))
     runs = max(quota) // run_rows + 1
 
     def placed(table: DataFrame) -> DataFrame:
