@@ -143,13 +143,14 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     Both tables have ``vec_id`` and ``vector`` (numbers, of one length).  Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score`` in double precision; ties go to the smaller id,
     and a row is never its own neighbour.  Vectors that are null, zero or hold a null or
-    non-finite component take no part.  The partitions are learned from about ``sample_rows``
+    non-finite component take no part, nor do rows without an id.  An id counts once: of rows
+    that share it, the one with the smallest vector.  The partitions are learned from about ``sample_rows``
     rows; every row is indexed.  A part with many rows is searched in blocks of about
     ``block_rows``, so equal vectors cannot fill one task.
     """
     def clean(table: DataFrame) -> DataFrame:
-        return table.select(F.col("vec_id").cast("long").alias("vec_id"),
-                            F.col("vector").cast("array<double>").alias("vector")).filter(usable("vector"))
+        return (table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<double>").alias("vector"))
+                .filter(F.col("vec_id").isNotNull() & usable("vector")).groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
     spark, vectors, queries = vectors.sparkSession, clean(vectors), clean(queries)
     rows = vectors.count()

@@ -257,26 +257,31 @@ def pieces_by_anchor(docs: DataFrame, pieces: DataFrame) -> DataFrame:
             .filter("nth = 1").drop("nth").sortWithinPartitions("key", "doc_id", "start"))
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+def _texts(docs: DataFrame, more: list[str] | None = None) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *(more or []))
 
 
-def without_ranges(docs: DataFrame, ranges: DataFrame, unit: str) -> DataFrame:
+def without_ranges(docs: DataFrame, ranges: DataFrame, unit: str, others: str = "") -> DataFrame:
     """Each document without the bytes that any of its ranges covers.
 
     Returns ``doc_id``, ``kept`` (binary), ``n_units``, ``n_removed`` (words or bytes) and
-    ``n_spans`` (runs of removed bytes).
+    ``n_spans`` (runs of removed bytes), and the column ``others`` of ``docs`` if one is named.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, lists = batch.column(1), batch.column(2)
             _, offsets = flat_bytes(texts)
             for low, high in blocks(offsets, 4 << 20):
-                yield _remove(batch.column(0)[low:high], texts[low:high], lists[low:high], unit)
+                kept = _remove(batch.column(0)[low:high], texts[low:high], lists[low:high], unit)
+                for name, column in zip(batch.schema.names[3:], batch.columns[3:], strict=True):
+                    kept = kept.append_column(name, column[low:high])
+                yield kept
 
     gone = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("gone"))
-    return (_texts(docs).join(gone, "doc_id", "left").select("doc_id", "text", "gone")
-            .mapInArrow(run, "doc_id long, kept binary, n_units long, n_removed long, n_spans long"))
+    more = [others] if others else []
+    schema = "doc_id long, kept binary, n_units long, n_removed long, n_spans long"
+    return (_texts(docs, more).join(gone, "doc_id", "left").select("doc_id", "text", "gone", *more)
+            .mapInArrow(run, ", ".join([schema, *(f"{c} {docs.schema[c].dataType.simpleString()}" for c in more)])))
 
 
 def _remove(ids: pa.Array, texts: pa.Array, lists: pa.Array, unit: str) -> pa.RecordBatch:

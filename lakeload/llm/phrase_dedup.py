@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import word_hashes, word_starts
 from lakeload.llm.passages import CROWD, Windows, pieces_by_anchor, shared_pieces, without_ranges
+from lakeload.llm.rows import numbered
 from lakeload.llm.suffixes import Shard, shards, suffix_array
 
 SHARD_BYTES = 4 << 20
@@ -145,12 +146,18 @@ def repeated_phrase_spans(docs: DataFrame, width: int = 35, gram: int = 8,
 
 
 def drop_repeated_phrases(docs: DataFrame, width: int = 35) -> DataFrame:
-    """Documents without their repeated phrases: ``doc_id``, ``text``, ``n_words``, ``n_removed``.
+    """``docs`` with each ``text`` less its repeated phrases, and ``n_words`` and ``n_removed``.
 
     Every occurrence goes, the first one too.  White space between the words that stay is
-    kept as it is.  A null or empty text gives an empty one with no words.  Only ``doc_id``
-    and ``text`` of ``docs`` are read; rows that repeat an id count as one document.
+    kept as it is.  A null or empty text gives an empty one with no words.  Each row is judged
+    by its own text, also without an id or with one that other rows have; a row delivered
+    again, equal in all columns, is left out.  All other columns of ``docs`` stay, save those
+    named like the two counts.
     """
-    kept = without_ranges(docs, repeated_phrase_spans(docs, width), "word")
-    return kept.select("doc_id", F.col("kept").cast("string").alias("text"),
-                       F.col("n_units").alias("n_words"), "n_removed")
+    rows = numbered(docs)
+    others = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
+    texts = rows.select(F.col("number").alias("doc_id"), "row.text", F.struct(
+        F.lit(0).alias("_"), *[F.col("row").getField(c).alias(f"c{i}") for i, c in enumerate(others)]).alias("others"))
+    kept = without_ranges(texts, repeated_phrase_spans(texts, width), "word", "others")
+    back = {c: F.col("others").getField(f"c{i}") for i, c in enumerate(others)} | {"text": F.col("kept").cast("string")}
+    return kept.select(*[back[c].alias(c) for c in docs.columns if c in back], F.col("n_units").alias("n_words"), "n_removed")

@@ -71,7 +71,7 @@ class QualityModel:
 
     def scores(self, stats: np.ndarray) -> np.ndarray:
         raw = self.features(stats) @ self.weights
-        return np.clip(np.interp(raw, self.boundaries, self.calibrated), 0, 1) if len(self.boundaries) else raw
+        return np.clip(np.interp(raw, self.boundaries, self.calibrated) if len(self.boundaries) else raw, 0, 1)
 
 
 def fourier(stats, mean, scale, frequencies, phases) -> np.ndarray:
@@ -79,6 +79,13 @@ def fourier(stats, mean, scale, frequencies, phases) -> np.ndarray:
     return np.column_stack([waves, np.ones(len(stats))])
 
 
+def undecided(size: int) -> QualityModel:
+    """A model without labels to learn from: it gives every text the score 0.5."""
+    stats = statistics(np.empty(0, np.uint8), np.zeros(2, np.int64)).shape[1]
+    return QualityModel(np.zeros(stats), np.ones(stats), np.zeros((stats, size)), np.zeros(size),
+                        np.append(np.zeros(size), 0.5), np.empty(0), np.empty(0))
+
+
 def _per_text(texts: pa.Array, what) -> np.ndarray:
     data, offsets = flat_bytes(texts)
     return np.concatenate([what(statistics(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
@@ -92,13 +99,10 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000, size: i
     About ``sample_docs`` labels are used, all if there are fewer, chosen by a hash of their
     id; a fifth of them only calibrates.  The sample is small, so it is sent to the documents.
     ``width`` is the kernel's width in standard deviations.  Null texts count as empty; rows
-    without a label are left out.
+    without a label are left out.  If no label belongs to a document, every text scores 0.5.
     """
     marks = labels.select("doc_id", F.col("label").cast("double").alias("label")).filter("label IS NOT NULL")
-    count = marks.count()
-    if not count:
-        raise ValueError("no labelled rows to learn from")
-    share = (1 << 30) * min(1.0, sample_docs / count)
+    share = (1 << 30) * min(1.0, sample_docs / max(marks.count(), 1))
     chosen = marks.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share)
     sample = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
               .select("text", "label", (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(5)) == 0).alias("calibrates")))
@@ -115,6 +119,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_docs: int = 20_000, size: i
     try:
         shape = measured.select(F.posexplode("stats")).groupBy("pos").agg(
             F.avg("col").alias("mean"), F.stddev_pop("col").alias("scale")).orderBy("pos").collect()
+        if not shape:
+            return undecided(size)
         mean, scale = (np.array([r[c] for r in shape]) for c in ("mean", "scale"))
         scale = np.where(scale > 1e-9, scale, 1.0)
         rng = np.random.default_rng(seed)

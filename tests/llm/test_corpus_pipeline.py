@@ -37,3 +37,20 @@ def test_phrases_of_repeated_rows_stay(spark):
     got = found(corpus_pipeline.fresh_phrases(spark, documents(spark, rows), ""))
     want = [(7, a), (None, b), (None, c + " "), (4, ""), (4, "short")]
     assert got == sorted(((i, t, len(t)) for i, t in want), key=str)
+
+
+def test_other_columns_stay(spark):
+    a, b = texts(2)
+    rows = [(1, a, 5, "x", "y", "z", 3), (2, a, 5, None, "y", "z", 3), (3, b, 5, "x", "y", None, 3)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", number string, row string, content string, n_words int")
+    assert sorted(map(tuple, corpus_pipeline.distinct_documents(spark, docs, "").collect())) == [rows[0], rows[2]]
+    got = corpus_pipeline.fresh_phrases(spark, docs.drop("n_words"), "")
+    assert got.columns == docs.columns[:-1]
+    assert sorted(map(tuple, got.collect())) == [(i, t, len(t), *r[3:6]) for r, (i, t) in zip(
+        rows, [(1, ""), (2, ""), (3, b)], strict=True)]
+
+
+def test_empty_documents(spark):
+    docs = spark.createDataFrame([], SCHEMA)
+    for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.fresh_phrases):
+        assert stage(spark, docs, "").count() == 0

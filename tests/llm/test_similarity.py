@@ -111,3 +111,10 @@ def test_odd_vectors(spark):
     assert got == [(0, 1, 1, 1.0), (0, 2, 2, 0.5), (1, 1, 0, 1.0), (1, 2, 2, 0.5), (2, 1, 0, 0.5), (2, 2, 1, 0.5),
                    (8, 1, 2, -0.5), (8, 2, 0, -1.0)]
     assert nearest_neighbours(table.limit(0), table, 2).count() == 0
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(0, [1.0, 0.0])] * 3 + [(1, [0.9, 0.0])] * 30 + [(1, [2.0, 0.0]), (2, [0.5, 0.0]), (None, [3.0, 0.0])]
+    table = vectors(spark, rows).repartition(4)
+    got = [(r.query_id, r["rank"], r.vec_id, r.score) for r in nearest_neighbours(table, table.filter("vec_id = 0"), 20).collect()]
+    assert sorted(got) == [(0, 1, 1, float(np.float32(0.9))), (0, 2, 2, 0.5)]

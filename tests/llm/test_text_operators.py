@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeload.llm import chat, decontaminate, language, quality, tokens, web_text
 from lakeload.llm.queries import chat_digests
@@ -88,8 +89,7 @@ def test_quality(spark):
     kept = quality.keep_good(odd, model, 0.5)
     assert kept.columns == odd.columns
     assert {r.doc_id for r in kept.collect()} == {i for i, s in got.items() if s >= 0.5}
-    with pytest.raises(ValueError):
-        quality.train(odd, labels.limit(0))
+    assert {r.score for r in quality.score(odd, quality.train(odd, labels.limit(0))).collect()} == {0.5}
 
 
 ITEMS = [(1, "What is the capital of the old northern kingdom by the sea? Answer: Tarn"), (2, "short item"), (2, "short item"),
@@ -148,3 +148,13 @@ def test_web_text(spark):
     assert [got[i] for i in range(4)] == ["", "", "plain", "a < b > c"]
     assert got[5] == "deep" and got[7] == "x" and got[9] == "<b> é &nosuch;" and got[12] == "- x" and got[13] == ""
     assert got[10].split() == ["a", "b", "c"] and len(got[11]) == 499999
+
+
+def test_quality_scores_stay_in_bounds(spark):
+    docs = spark.createDataFrame([(i, "word " * i + "!" * (i % 7)) for i in range(60)], "doc_id long, text string")
+    none = docs.select("doc_id", F.lit(1).alias("label")).limit(0)
+    for labels in (none, none.union(spark.createDataFrame([(99, 1)], none.schema))):
+        assert {r.score for r in quality.score(docs, quality.train(docs, labels)).collect()} == {0.5}
+    for known in (1, 2, 3, 12):
+        labels = docs.filter(F.col("doc_id") < known).select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label"))
+        assert all(0 <= r.score <= 1 for r in quality.score(docs, quality.train(docs, labels)).collect())
