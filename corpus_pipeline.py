@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm import decontaminate, near_copies, phrase_dedup, quality, tokens
+from lakeload.llm.rows import numbered
 from lakeload.session import fresh_dir
 from lakeload.sources.files import read_table
 
@@ -18,37 +19,20 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality.keep_good(docs, quality.train(docs, labels), least=0.3)
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row (``row_id``), whatever its id.
-
-    A row delivered again, equal in all columns, is left out.  The rows are stored first, so
-    every later read sees the same numbers.
-    """
-    spark = docs.sparkSession
-    path, again = fresh_dir(spark, "numbered-documents"), fresh_dir(spark, "repeated-rows")
-    (docs.withColumns({"row_id": F.monotonically_increasing_id(), "row_hash": F.md5(F.to_json(F.struct(*docs.columns)))})
-     .write.parquet(path))
-    rows = spark.read.parquet(path)
-    (rows.select("row_id", F.min("row_id").over(Window.partitionBy("row_hash")).alias("first"))
-     .filter("row_id > first").select("row_id").write.parquet(again))
-    return rows.drop("row_hash").join(spark.read.parquet(again), "row_id", "left_anti")
-
-
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group of near copies: that with the smallest id, one without an id last."""
-    rows = _numbered(docs)
-    groups = near_copies.near_copies(rows.select(F.col("row_id").alias("doc_id"), "text"), similarity=0.8)
-    first = (groups.select(F.col("doc_id").alias("row_id"), "group_id").join(rows.select("row_id", "doc_id"), "row_id")
-             .groupBy("group_id").agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_id")).alias("first")))
-    return rows.join(first.select("first.row_id"), "row_id", "left_semi").select(*docs.columns)
+    rows = numbered(docs)
+    groups = near_copies.near_copies(rows.select(F.col("number").alias("doc_id"), "row.text"), similarity=0.8)
+    first = (groups.select(F.col("doc_id").alias("number"), "group_id")
+             .join(rows.select("number", F.col("row.doc_id").alias("doc_id")), "number").groupBy("group_id")
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "number")).alias("first")))
+    return rows.join(first.select("first.number"), "number", "left_semi").select("row.*")
 
 
 def fresh_phrases(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts phrases of 35 words that the documents repeat; all documents stay, repeated rows once."""
-    rows = _numbered(docs)
-    kept = phrase_dedup.drop_repeated_phrases(rows.select(F.col("row_id").alias("doc_id"), "text"), width=35)
-    return (rows.drop("text", "n_chars").join(kept.select(F.col("doc_id").alias("row_id"), "text"), "row_id")
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    kept = phrase_dedup.drop_repeated_phrases(docs, width=35)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
