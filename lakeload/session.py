@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -49,12 +50,17 @@ def job_session(spark: SparkSession) -> SparkSession:
     Views registered by the job stay out of the caller's session.  The settings follow
     the semantics job SQL was written for: non-ANSI casts (a bad cast gives NULL) and
     dynamic partition overwrite for ``INSERT OVERWRITE``.  All else is as the caller's
-    session has it now, settings changed since it started included.
+    session has it now, settings changed since it started included, but for those that
+    belong to the running application and can't change in any session.
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if session.conf.get(key, None) != value:
-            session.conf.set(key, value)
+            try:
+                session.conf.set(key, value)
+            except AnalysisException as exc:
+                if not (exc.getCondition() or "").startswith("CANNOT_MODIFY"):
+                    raise
     session.conf.set("spark.sql.ansi.enabled", "false")
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return session

@@ -212,3 +212,18 @@ def test_periods_of_a_run_replace_those_of_the_spec(spark, tmp_root):
         "periods": [f"{tree}/vl_year=2021/vl_month=1"], "sql": f"INSERT INTO {name} SELECT id FROM $$temp_fact"}]}
     run_job(spark, spec, settings=RunSettings(periods=[f"{tree}/vl_year=2021/vl_month=2"]))
     assert [r.id for r in spark.read.parquet(f"{tmp_root}/seen").collect()] == [2]
+
+
+def test_a_job_runs_after_the_session_was_asked_for_another_checkpoint_folder(spark, tmp_root):
+    from pyspark.sql import SparkSession
+
+    key = "spark.checkpoint.dir"
+    before = spark.conf.get(key)
+    again = SparkSession.builder.config(key, f"{tmp_root}/other").config("spark.sql.shuffle.partitions", "3").getOrCreate()
+    try:
+        spec = {"load": [], "transform": [{"sourceQuery": "local", "sql": "SELECT 1 AS one", "tempView": "v"}], "output": []}
+        result = run_job(again, spec)
+        assert result.session.table("v").first().one == 1
+        assert result.session.conf.get("spark.sql.shuffle.partitions") == "3"
+    finally:
+        SparkSession.builder.config(key, before).config("spark.sql.shuffle.partitions", "8").getOrCreate()
