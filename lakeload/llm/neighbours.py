@@ -118,13 +118,15 @@ def _best(count: int):
         out = []
         for low in range(0, len(asked), 256):
             products = left[low:low + 256] @ right.T
-            products[asked[low:low + 256, None] == ids] = -np.inf
+            own = asked[low:low + 256, None] == ids
+            products[own] = -np.inf
             if len(ids) > count:
                 least = np.partition(products, len(ids) - count, axis=1)[:, len(ids) - count]
             else:
-                least = np.full(len(products), -np.finfo(float).max)
+                least = np.full(len(products), -np.inf)
             # A little slack keeps every tie; equal vectors then get equal exact products.
-            row, at = np.nonzero(products >= (least - 1e-9 * np.abs(least))[:, None])
+            slack = 1e-9 * np.abs(least, where=np.isfinite(least), out=np.zeros_like(least))
+            row, at = np.nonzero((products >= (least - slack)[:, None]) & ~own)
             exact = np.concatenate([np.einsum("ij,ij->i", left[low + row[i:i + 65536]], right[at[i:i + 65536]])
                                     for i in range(0, len(row), 65536)] or [np.empty(0)])
             order = np.lexsort((ids[at], -exact, row))

@@ -18,7 +18,7 @@ def numbered(docs: DataFrame) -> DataFrame:
     path, again = fresh_dir(spark, "numbered-rows"), fresh_dir(spark, "repeated-rows")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     docs.select(F.monotonically_increasing_id().alias("number"), row.alias("row"),
-                F.md5(F.to_json(row)).alias("content")).write.parquet(path)
+                F.md5(F.to_json(row)).alias("content")).write.option("compression", "zstd").parquet(path)
     rows = spark.read.parquet(path)
     firsts = rows.groupBy("content").agg(F.min("number").alias("first"), F.count("*").alias("n")).filter("n > 1")
     (rows.select("number", "content").join(firsts, "content").filter("number > first").select("number")
