@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.functions.columns import month_of, year_of
+from lakeload.operators.ranking import running_totals
 from lakeload.queries.common import CURRENT_LINES_SQL, current, table
 from lakeload.session import fresh_dir
 
@@ -541,3 +542,37 @@ FROM (SELECT *, lag(vl_list_price) OVER (PARTITION BY nm_retail, cd_product
                                          ORDER BY ts_effective_from, price_id) AS prev_price
       FROM price_lists)
 """
+
+# ---------------------------------------------------------------- revenue classes
+
+
+def product_revenue_classes(spark: SparkSession, data_dir: str, limit_a: str = "0.80", limit_b: str = "0.95") -> DataFrame:
+    """Every product's place by revenue and its class by the running share of the total.
+
+    A product is in class A while those before it make up less than ``limit_a`` of the total,
+    then in B up to ``limit_b``, then in C.  Shares need a total above 0.
+    """
+    amounts = (current(spark, data_dir).groupBy("cd_product").agg(F.sum("vl_gross_amount").cast("decimal(28,2)").alias("amount"))
+               .where(F.col("amount").isNotNull()))
+    ranked, total = running_totals(amounts, [F.desc("amount"), F.asc("cd_product")], "amount")
+    whole = F.lit(total if total is not None and total > 0 else None).cast("decimal(28,2)")
+
+    def below(limit: str) -> Column:
+        return F.col("before") < whole * F.lit(limit).cast("decimal(5,4)")
+
+    share = (F.col("before") + F.col("amount")).cast("double") / whole.cast("double")
+    classes = F.when(below(limit_a), "A").when(below(limit_b), "B").when(whole.isNotNull(), "C")
+    return ranked.select(F.col("pos").cast("long").alias("pos"), "cd_product", "amount", share.alias("running_share"),
+                         classes.alias("class"))
+
+
+PRODUCT_REVENUE_CLASSES_SQL = "WITH " + CURRENT_LINES_SQL + """,
+amounts AS (SELECT cd_product, CAST(sum(vl_gross_amount) AS DECIMAL(28,2)) AS amount FROM current_lines
+            GROUP BY 1 HAVING sum(vl_gross_amount) IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER o AS pos, sum(amount) OVER o AS upto, sum(amount) OVER () AS whole
+           FROM amounts WINDOW o AS (ORDER BY amount DESC, cd_product ROWS UNBOUNDED PRECEDING))
+SELECT pos, cd_product, amount, CASE WHEN whole > 0 THEN CAST(upto AS DOUBLE) / CAST(whole AS DOUBLE) END AS running_share,
+       CASE WHEN whole <= 0 THEN NULL WHEN (upto - amount) * 100 < whole * 80 THEN 'A'
+            WHEN (upto - amount) * 100 < whole * 95 THEN 'B' ELSE 'C' END AS class
+FROM ranked
+"""
