@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.columns import LINE_KEY, month_of, year_of
 from lakeload.operators.current import standard_lines
+from lakeload.session import fresh_dir
 from lakeload.sinks.writers import write_files
 from lakeload.sources import fs
 
@@ -100,7 +101,9 @@ def apply_batches(spark: SparkSession, landing: DataFrame, root: str) -> int:
               .groupBy(*LINE_KEY, "vl_period")
               .agg(F.max_by(F.struct("cd_product", "vl_quantity_sold", "vl_gross_amount", "control"), F.struct(*BATCH)).alias("row"))
               .select(*LINE_KEY, "vl_period", "row.*", F.lit(False).alias("is_new")))
-    changes = _changes(lines.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True))
+    changed = fresh_dir(spark, "line-changes")  # stored, since three sums below start from it
+    _changes(lines.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)).write.parquet(changed)
+    changes = spark.read.parquet(changed)
 
     place = [*STORE_MONTH, *BATCH]
     values = (changes.select(*place, "sign", F.explode(F.array(
