@@ -63,3 +63,17 @@ def test_delivery_batch_with_and_without_keys(spark, tmp_root):
                                 schema=DATA, keep_keys=True)
     assert [tuple(r) for r in keyed.collect()] == [(1, "20240101", "mercado central", "0001")]
     assert batch_dir("r", "t", "d", "a/b", "p").endswith("nm_retail=a%2Fb/nm_process_id=p")
+
+
+def test_a_listed_period_must_exist(spark, tmp_root):
+    from pyspark.errors import AnalysisException
+
+    from lakeload.queries.scans import HISTORY_TREE_SCHEMA, period_list
+
+    row = {"nm_retail": "007", "vl_year": 2021, "vl_month": 2, "nr_item": 5}
+    tree = spark.createDataFrame([tuple(row.get(f.name) for f in HISTORY_TREE_SCHEMA)], HISTORY_TREE_SCHEMA)
+    write_files(tree, "parquet", f"{tmp_root}/raw/sellout", partition_by=["nm_retail", "vl_year", "vl_month"])
+    got = period_list(spark, tmp_root, [("007", 2021, 2)] * 2).collect()
+    assert [(r.nm_retail, r.vl_year, r.vl_month, r.nr_item) for r in got] == [("007", 2021, 2, 5)]
+    with pytest.raises(AnalysisException):
+        period_list(spark, tmp_root, [("007", 2021, 2), ("007", 2021, 3)]).collect()
