@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import mix
-from lakeload.llm.passages import CROWD, Windows, grams, pieces_by_anchor, shared_pieces, without_ranges
+from lakeload.llm.passages import CROWD, Windows, grams, pieces_by_anchor, placed, shared_pieces, without_ranges
+from lakeload.llm.rows import numbered
 from lakeload.llm.suffixes import Shard, long_common_prefixes, shards, suffix_array
 
 SHARD_BYTES = 2 << 20
@@ -70,13 +71,15 @@ def _search(width: int, shard_bytes: int):
 
 
 def repeated_string_spans(docs: DataFrame, width: int = 100, gram: int = 32,
-                          shard_bytes: int = SHARD_BYTES, crowd: int = CROWD) -> DataFrame:
+                          shard_bytes: int = SHARD_BYTES, crowd: int = CROWD, order: str = "doc_id") -> DataFrame:
     """Byte ranges (``doc_id``, ``start``, ``end``) covered by strings that also start earlier.
 
-    Earlier means in a document with a smaller id, or further left in the same one.  Strings
-    are ``width`` bytes of one document, and overlapping ones count.  Ranges may overlap.
+    Earlier means in a document with a smaller value in the column ``order`` (then a smaller
+    id), or further left in the same one.  Strings are ``width`` bytes of one document, and
+    overlapping ones count.  Ranges may overlap.
     """
-    settled, near = shared_pieces(docs, Windows("byte", width, gram), keep_first=True, crowd=crowd)
+    docs = placed(docs, order)
+    settled, near = shared_pieces(docs, Windows("byte", width, gram), crowd)
     found = (pieces_by_anchor(docs, near)
              .mapInArrow(_search(width, shard_bytes), "doc_id long, start int, end int"))
     return settled.unionByName(found)
@@ -87,8 +90,13 @@ def drop_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
 
     Returns ``doc_id``, ``kept`` (binary, since a cut may fall inside a character),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (runs of removed bytes).  A null or empty text
-    gives no bytes.  Only ``doc_id`` and ``text`` of ``docs`` are read; rows that repeat an id
-    count as one document.
+    gives no bytes.  Each row is judged by its own text: of rows that share an id, those read
+    first come first, and rows without an id come after all others.  A row delivered again,
+    equal in all columns, is left out.
     """
-    kept = without_ranges(docs, repeated_string_spans(docs, width), "byte")
-    return kept.select("doc_id", "kept", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans")
+    rows = numbered(docs)
+    own = F.col("row.doc_id").cast("long")
+    texts = rows.select(F.col("number").alias("doc_id"), "row.text", own.alias("own_id"),
+                        F.coalesce(own, F.lit((1 << 63) - 1)).alias("place"))
+    kept = without_ranges(texts, repeated_string_spans(texts, width, order="place"), "byte", "own_id")
+    return kept.select(F.col("own_id").alias("doc_id"), "kept", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans")

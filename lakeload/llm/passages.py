@@ -102,6 +102,7 @@ def _pieces(units: np.ndarray, ends: np.ndarray, w: Windows) -> tuple[np.ndarray
 
 _FOUND = pa.schema([("key", pa.int64()), ("piece", pa.int64()), ("doc_id", pa.int64()),
                     ("start", pa.int32()), ("end", pa.int32()), ("copies", pa.int32())])
+_PLACE = pa.field("place", pa.int64())
 
 
 def _find(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -117,16 +118,17 @@ def _find(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 key, content, first, last = _pieces(units, ends, w)
                 row = np.searchsorted(bounds, first, "right") - 1
                 start, end = begins[first], after[last + w.width - 1]
-                parts.append((key, content, ids[low + row], start - cut[row], end - cut[row]))
+                place = [p.to_numpy()[low + row] for p in batch.columns[2:]]
+                parts.append((key, content, ids[low + row], start - cut[row], end - cut[row], *place))
             if parts:
                 yield from _counted(*(np.concatenate(x) for x in zip(*parts, strict=True)))
     return run
 
 
-def _counted(key, content, doc, start, end) -> Iterator[pa.RecordBatch]:
+def _counted(key, content, doc, start, end, *place) -> Iterator[pa.RecordBatch]:
     """Rows of one batch, its first row of each content with the number of its copies, others with 0."""
-    order = np.lexsort((start, doc, content, key))
-    key, content, doc, start, end = (x[order] for x in (key, content, doc, start, end))
+    order = np.lexsort((start, doc, *place, content, key))
+    key, content, doc, start, end, *place = (x[order] for x in (key, content, doc, start, end, *place))
     same = (key[1:] == key[:-1]) & (content[1:] == content[:-1])
     own = np.concatenate([[True], ~(same & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1]))])[:len(key)]
     lead = np.flatnonzero(np.concatenate([[True], ~same])[:len(key)])
@@ -134,9 +136,10 @@ def _counted(key, content, doc, start, end) -> Iterator[pa.RecordBatch]:
     if len(key):
         copies[lead] = np.add.reduceat(own.astype(np.int32), lead)
     columns = [x[own] for x in (key.astype(np.int64), content.astype(np.int64), doc,
-                                start.astype(np.int32), end.astype(np.int32), copies)]
+                                start.astype(np.int32), end.astype(np.int32), copies, *place)]
+    schema = _FOUND.append(_PLACE) if place else _FOUND
     for at in range(0, len(columns[0]), 1 << 17):
-        yield pa.RecordBatch.from_arrays([pa.array(c[at:at + (1 << 17)]) for c in columns], schema=_FOUND)
+        yield pa.RecordBatch.from_arrays([pa.array(c[at:at + (1 << 17)]) for c in columns], schema=schema)
 
 
 #: More different pieces than this around one anchor are compared window by window instead.
@@ -144,15 +147,21 @@ CROWD = 200_000
 _FOUND_DDL = "key long, piece long, doc_id long, start int, end int, copies int"
 
 
-def _judged(found: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+def _found(texts: DataFrame, find: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    return texts.mapInArrow(find, _FOUND_DDL + (", place long" if "place" in texts.columns else ""))
+
+
+def _judged(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ranges that copies within a batch settle, and every other row with what all batches say of it.
 
     A place that several batches report, as rows repeating an id make it, is one occurrence:
     ``lead`` marks one row of the earliest place, and ``again`` is set if there is another place.
+    Where documents have a ``place``, the earliest occurrence is not settled.
     """
+    keep_first = "place" in found.columns
     near = found.filter("copies = 0" if keep_first else "copies <> 1").select("doc_id", "start", "end")
     same = Window.partitionBy("key", "piece")
-    places = same.orderBy("doc_id", "start")
+    places = same.orderBy(*_order(found))
     told = (found.filter("copies > 0")
             .withColumns({"nth": F.rank().over(places), "lead": F.row_number().over(places) == 1})
             .withColumn("again", F.max(F.greatest("copies", "nth")).over(same) > 1)
@@ -160,11 +169,20 @@ def _judged(found: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
     return near, told
 
 
-def shared_pieces(docs: DataFrame, w: Windows, keep_first: bool, crowd: int = CROWD) -> tuple[DataFrame, DataFrame]:
-    """Two tables of byte ranges of ``docs`` (``doc_id``, ``text``).
+def _order(rows: DataFrame) -> list[str]:
+    return [c for c in ("place", "doc_id", "start") if c in rows.columns]
+
+
+def placed(docs: DataFrame, order: str) -> DataFrame:
+    """``doc_id``, ``text`` and ``place``, the column ``order`` of ``docs`` that tells which text is earlier."""
+    return docs.select("doc_id", "text", F.col(order).cast("long").alias("place"))
+
+
+def shared_pieces(docs: DataFrame, w: Windows, crowd: int = CROWD) -> tuple[DataFrame, DataFrame]:
+    """Two tables of byte ranges of ``docs`` (``doc_id``, ``text`` and perhaps ``place``).
 
     The first holds pieces that occur again as a whole and are settled: every occurrence,
-    or with ``keep_first`` every one but the earliest by ``doc_id`` and place.  The second
+    or for documents with a ``place`` every one but the earliest by it.  The second
     holds one occurrence of each different piece whose anchor has several, with ``settled``
     set where the first table has it already; their windows still need comparing.  An anchor
     with over ``crowd`` different pieces would fill one task, so its windows are dealt out by
@@ -172,8 +190,7 @@ def shared_pieces(docs: DataFrame, w: Windows, keep_first: bool, crowd: int = CR
     document.
     """
     spark = docs.sparkSession
-    texts = _texts(docs).filter("doc_id IS NOT NULL")
-    near, told = _judged(texts.mapInArrow(_find(w), _FOUND_DDL), keep_first)
+    near, told = _judged(_found(_texts(docs, _place(docs)).filter("doc_id IS NOT NULL"), _find(w)))
     anchor = Window.partitionBy("key")
     path = fresh_dir(spark, "shared-pieces")
     (told.withColumn("differ", F.min("piece").over(anchor) != F.max("piece").over(anchor))
@@ -187,7 +204,7 @@ def shared_pieces(docs: DataFrame, w: Windows, keep_first: bool, crowd: int = CR
     compare = judged.filter("compare").select("key", "doc_id", "start", "end", "settled", "crowded")
     crowded = compare.filter("crowded")
     if not crowded.isEmpty():
-        near, told = _judged(piece_texts(docs, crowded).mapInArrow(_windows(w), _FOUND_DDL), keep_first)
+        near, told = _judged(_found(piece_texts(docs, crowded), _windows(w)))
         settled = settled.unionByName(near).unionByName(told.filter("settled").select("doc_id", "start", "end"))
     return settled, compare.filter("NOT crowded").drop("crowded")
 
@@ -205,7 +222,8 @@ def _windows(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             shift = batch.column(2).to_numpy()[row] - offsets[row]
             content = mix(whole[at])
             yield from _counted(content >> np.uint64(1), content & np.uint64(0xFFFFFF), batch.column(1).to_numpy()[row],
-                                first[at] + shift, after[at + w.width - 1] + shift)
+                                first[at] + shift, after[at + w.width - 1] + shift,
+                                *(p.to_numpy()[row] for p in batch.columns[5:]))
     return run
 
 
@@ -236,15 +254,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, high = offsets[row] + start, offsets[row] + end
         pieces = pa.array([raw[a:b] for a, b in zip(low.tolist(), high.tolist(), strict=True)], pa.binary())
         ids = batch.column(0).take(pa.array(row))
-        yield pa.RecordBatch.from_arrays([flat.field(0), ids, flat.field(1), flat.field(3), pieces], schema=_CUT)
+        place = [p.take(pa.array(row)) for p in batch.columns[3:]]
+        yield pa.RecordBatch.from_arrays([flat.field(0), ids, flat.field(1), flat.field(3), pieces, *place],
+                                         schema=_CUT.append(_PLACE) if place else _CUT)
 
 
 def piece_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """The pieces with their bytes, read from each row that has their id."""
     wanted = pieces.groupBy("doc_id").agg(
         F.collect_list(F.struct("key", "start", "end", "settled")).alias("wanted"))
-    return (_texts(docs).join(wanted, "doc_id", "left").select("doc_id", "text", "wanted")
-            .mapInArrow(_cut, "key long, doc_id long, start int, settled boolean, piece binary"))
+    place = _place(docs)
+    return (_texts(docs, place).join(wanted, "doc_id", "left").select("doc_id", "text", "wanted", *place)
+            .mapInArrow(_cut, "key long, doc_id long, start int, settled boolean, piece binary"
+                              + (", place long" if place else "")))
 
 
 def pieces_by_anchor(docs: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -253,8 +275,13 @@ def pieces_by_anchor(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     Each piece comes once, however many rows of ``docs`` have its id.
     """
     place = Window.partitionBy("key", "doc_id", "start").orderBy("piece")
-    return (piece_texts(docs, pieces).repartition("key").withColumn("nth", F.row_number().over(place))
-            .filter("nth = 1").drop("nth").sortWithinPartitions("key", "doc_id", "start"))
+    found = piece_texts(docs, pieces)
+    return (found.repartition("key").withColumn("nth", F.row_number().over(place))
+            .filter("nth = 1").drop("nth").sortWithinPartitions("key", *_order(found)))
+
+
+def _place(docs: DataFrame) -> list[str]:
+    return ["place"] if "place" in docs.columns else []
 
 
 def _texts(docs: DataFrame, more: list[str] | None = None) -> DataFrame:

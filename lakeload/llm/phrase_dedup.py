@@ -139,7 +139,8 @@ def repeated_phrase_spans(docs: DataFrame, width: int = 35, gram: int = 8,
     A phrase is ``width`` consecutive words of one document; it is repeated if the same words
     start anywhere else, in that document or another.  Ranges may overlap.
     """
-    settled, near = shared_pieces(docs, Windows("word", width, gram), keep_first=False, crowd=crowd)
+    docs = docs.select("doc_id", "text")
+    settled, near = shared_pieces(docs, Windows("word", width, gram), crowd)
     found = (pieces_by_anchor(docs, near)
              .mapInArrow(_search(width, shard_bytes), "doc_id long, start int, end int"))
     return settled.unionByName(found)

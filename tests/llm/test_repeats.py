@@ -120,3 +120,16 @@ def test_rows_that_repeat_an_id_are_one_document(spark, crowd):
         unit = "word" if width == 35 else "byte"
         want, got = ({tuple(r) for r in without_ranges(d, spans(d, width, crowd=crowd), unit).collect()} for d in (once, twice))
         assert got == want
+
+
+def test_strings_of_rows_without_an_id_or_with_a_shared_one(spark):
+    rng = random.Random(4)
+    first, second, third = ("".join(rng.choices("abcdefgh ", k=n)) for n in (300, 150, 500))
+    rows = [(None, first, 1), (None, first, 2), (7, first, 3), (5, second, 4), (5, third + second, 5), (5, third, 6),
+            (9, None, 7), (None, None, 8), (7, first, 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, own_id int")
+    for spread in (docs.coalesce(1), docs.repartition(4)):
+        got = sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in drop_repeated_strings(spread).collect())
+        assert [x[:2] for x in got] == [(0, 0), (0, 300), (0, 300), (5, 150), (5, 500), (5, 650), (7, 300), (9, 0)]
+        assert [x[2] for x in got if x[0] != 5] == [0, 300, 300, 0, 0]
+        assert sum(x[2] for x in got if x[0] == 5) == 650  # one copy of each of the two texts stays
