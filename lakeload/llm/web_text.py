@@ -3,15 +3,17 @@
 Tags build a stack of open elements, closing those that HTML lets authors leave open.
 Hidden elements give no text.  Blocks start on lines of their own, paragraphs and headings
 are set off by a blank line, list items are marked and indented, and table cells are padded
-to columns, each with the lines it has.
+to columns, each with the lines it has.  Padding and indentation are narrow enough that the
+text of any page stays within a small multiple of the page.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
-from itertools import zip_longest
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +46,15 @@ CLOSES = {
 }
 #: Elements that an end tag of another name cannot close from inside.
 FENCES = frozenset({"table", "td", "th"})
+#: Whether a value of the style property ``visibility`` hides text; others leave it as it is around the element.
+VISIBILITY = {"hidden": True, "collapse": True, "visible": False, "initial": False}
+
+#: Lines of table cells up to this long are aligned in columns, which begin within the first ``TABLE_WIDTH`` characters.
+CELL_WIDTH, TABLE_WIDTH = 60, 120
+#: Columns from this one on all begin at ``TABLE_WIDTH``, as each takes two characters at least.
+COLUMNS = TABLE_WIDTH // 2
+#: Deeper indentation, and tables inside this many others, are not told apart.
+INDENT, NESTED_TABLES = 40, 16
 
 
 class _Lines:
@@ -89,62 +100,98 @@ def _attributes(source: str) -> dict[str, str]:
     return found
 
 
-def _hides(attributes: dict[str, str]) -> bool:
-    if "hidden" in attributes:
-        return True
+def _style(attributes: dict[str, str]) -> dict[str, str]:
+    """The declared style properties."""
     if "style" not in attributes:
-        return False
+        return {}
     rules = html.unescape(attributes["style"]).lower().split(";")
     declared = {}
     for rule in sorted(rules, key=lambda x: "!important" in x.replace(" ", "")):  # the last one counts
         name, _, value = rule.partition(":")
         declared[name.strip()] = value.partition("!")[0].strip()
-    return declared.get("display") == "none" or declared.get("visibility") == "hidden"
+    return declared
 
 
 class _Element:
-    __slots__ = ("tag", "hidden", "exact", "indent", "count", "rows", "lines", "span")
+    """An open element: ``hidden`` ones take no part, ``unseen`` ones only lack their text."""
+
+    __slots__ = ("tag", "hidden", "unseen", "exact", "indent", "count", "table", "lines", "span")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: dict[str, str]):
         self.tag = tag
-        self.hidden = (parent is not None and parent.hidden) or tag in HIDDEN or _hides(attributes)
+        style = _style(attributes)
+        self.hidden = ((parent is not None and parent.hidden) or tag in HIDDEN or "hidden" in attributes
+                       or style.get("display") == "none")
+        self.unseen = VISIBILITY.get(style.get("visibility"), parent is not None and parent.unseen)
         self.exact = tag in ("pre", "textarea") or (parent is not None and parent.exact)
         self.indent = parent.indent if parent else ""
-        self.count, self.rows, self.lines, self.span = None, None, None, 1
-
-
-#: Padding that a table with cells of several lines may take: so many characters, and so many times its text.
-PADDING, PADDING_TIMES = 10_000, 4
-
-
-def _table(rows: list[list[str]]) -> list[str]:
-    """The lines of a table; a row takes as many as its longest cell.
-
-    A row with paragraphs is set off by blank lines.  Where long cells with many lines beside
-    them would make the table mostly padding, its cells follow one below the other.
-    """
-    cells = [[c.split("\n") for c in row] for row in rows]
-    widths: list[int] = []
-    for row in cells:
-        widths.extend([0] * (len(row) - len(widths)))
-        for i, cell in enumerate(row):
-            widths[i] = max(widths[i], *map(len, cell))
-    heights = [max(map(len, row)) for row in cells]
-    if max(heights, default=1) > 1 and len(widths) > 1:
-        padding = sum(h * sum(widths[:len(row) - 1]) for h, row in zip(heights, cells, strict=True))
-        if padding > PADDING + PADDING_TIMES * sum(len(c) for row in rows for c in row):
-            return _table([[c] for row in rows for c in row if c])
-    lines: list[str] = []
-    apart = False
-    for row in cells:
-        spaced = any("" in cell[1:] for cell in row)
-        if lines and (spaced or apart):
-            lines.append("")
-        apart = spaced
-        for parts in zip_longest(*row, fillvalue=""):
-            padded = [c.ljust(w) for c, w in zip(parts[:-1], widths, strict=False)]
-            lines.append("  ".join([*padded, parts[-1]]).rstrip())
-    return lines
+        self.count, self.table, self.lines, self.span = None, None, None, (1, 1)
+
+    def indented(self, by: int) -> None:
+        self.indent = (self.indent + " " * by)[:INDENT]
+
+
+class _Table:
+    """Rows of cells (column, text).  Cells that reach into later rows keep their columns there."""
+
+    def __init__(self) -> None:
+        self.rows: list[list[tuple[int, str]]] = [[]]
+        self.column = 0
+        self.taken = [0] * COLUMNS  # the first row in which each column is free again
+
+    def next_row(self) -> None:
+        self.rows.append([])
+        self.column = 0
+
+    def add(self, text: str, across: int, down: int) -> None:
+        row = len(self.rows) - 1
+        while self.column < COLUMNS and self.taken[self.column] > row:
+            self.column += 1
+        if text:
+            self.rows[-1].append((self.column, text))
+        for column in range(self.column, min(self.column + across, COLUMNS)):
+            self.taken[column] = row + down
+        self.column += across
+
+    def text_lines(self) -> list[str]:
+        """The lines of the table; a row takes as many as its longest cell.
+
+        A row with paragraphs is set off by blank lines.  Where a row has several lines and a
+        long one among them, its cells follow one below the other.  A long cell in a row of one
+        line pushes the cells after it to the right.
+        """
+        rows: list[list[tuple[int, list[str]]]] = []
+        for row in filter(None, self.rows):
+            cells = [(column, text.split("\n")) for column, text in row]
+            beside = all(len(lines) == 1 for _, lines in cells) or all(len(x) <= CELL_WIDTH for _, lines in cells for x in lines)
+            rows.extend([cells] if beside else [[(0, lines)] for _, lines in cells])
+        widths = [0] * COLUMNS
+        for column, lines in (cell for row in rows for cell in row):
+            if column < COLUMNS:
+                widths[column] = max([widths[column], *(len(x) for x in lines if len(x) <= CELL_WIDTH)])
+        begins = [0]
+        for width in widths:
+            begins.append(min(begins[-1] + width + 2, TABLE_WIDTH))
+        out: list[str] = []
+        apart = False
+        for row in rows:
+            laid = [""] * max(len(lines) for _, lines in row)
+            for column, lines in row:
+                for i, line in enumerate(lines):
+                    if line:
+                        gap = max(begins[min(column, COLUMNS)] - len(laid[i]), 2 if laid[i] else 0)
+                        laid[i] += " " * gap + line
+            spaced = any("" in lines[1:] for _, lines in row)
+            if out and (spaced or apart):
+                out.append("")
+            apart = spaced
+            out.extend(laid)
+        return out
+
+
+def _span(value: str, most: int) -> int:
+    number = _NUMBER.match(value)
+    return min(most, int(number.group(1))) if number else 1
 
 
 def visible_text(page: str | None) -> str:
@@ -152,19 +199,23 @@ def visible_text(page: str | None) -> str:
     page = page or ""
     root = _Element("", None, {})
     stack, lines = [root], [_Lines()]
+    places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements of each name, in the stack
+
+    def innermost(tags: Iterable[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=0)
 
     def close(to: int) -> None:
         while len(stack) > to:
             element = stack.pop()
+            places[element.tag].pop()
             if element.hidden:
                 continue
             if element.tag in ("td", "th") and element.lines is not None:
                 cell = "\n".join(line.rstrip() for line in lines.pop().text().split("\n")).strip("\n")
-                table = next((e for e in reversed(stack) if e.tag == "table"), None)
-                table.rows[-1].extend([cell] + [""] * (element.span - 1))
-            elif element.tag == "table":
+                stack[places["table"][-1]].table.add(cell, *element.span)
+            elif element.table is not None:
                 lines[-1].gap(2)
-                for row in _table([r for r in element.rows if any(r)]):
+                for row in element.table.text_lines():
                     if row:
                         lines[-1].write(row, element.indent, exact=True)
                         lines[-1].gap(1)
@@ -172,18 +223,18 @@ def visible_text(page: str | None) -> str:
                         lines[-1].gap(2)
             if element.tag in BLOCKS:
                 lines[-1].prefix = "" if element.tag == "li" else lines[-1].prefix
-                nested = element.tag in ("ul", "ol") and any(e.tag == "li" for e in stack)
+                nested = element.tag in ("ul", "ol") and bool(places["li"])
                 lines[-1].gap(2 if element.tag in SPACED and not nested else 1)
 
     def end_head() -> None:
         while stack[-1].tag == "head":
             close(len(stack) - 1)
 
-    def say(text: str) -> None:
+    def say(text: str, element: _Element | None = None) -> None:
         if stack[-1].tag == "head" and text.strip(" \t\n\f\r"):
             end_head()
-        top = stack[-1]
-        if text and not top.hidden:
+        top = element or stack[-1]
+        if text and not top.hidden and not top.unseen:
             lines[-1].write(html.unescape(text) if "&" in text else text, top.indent, top.exact)
 
     at = 0
@@ -199,24 +250,17 @@ def visible_text(page: str | None) -> str:
             continue
         tag = tag.lower()
         if ends:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    close(i)
-                    break
-                if stack[i].tag in FENCES and tag not in ("table", "tr", "thead", "tbody", "tfoot", "body", "html"):
-                    break
+            if places[tag] and (tag in ("table", "tr", "thead", "tbody", "tfoot", "body", "html")
+                                or places[tag][-1] >= innermost(FENCES)):
+                close(places[tag][-1])
             continue
         if tag not in IN_HEAD:
             end_head()
         if tag in CLOSES:
             closed, fence = CLOSES[tag]
-            low = len(stack)
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag in fence:
-                    break
-                if stack[i].tag in closed:
-                    low = i
-            close(low)
+            limit = innermost(fence)
+            close(min((places[t][bisect_right(places[t], limit)] for t in closed if places[t] and places[t][-1] > limit),
+                      default=len(stack)))
         attributes = _attributes(source) if source else {}
         element = _Element(tag, stack[-1], attributes)
         out = lines[-1]
@@ -224,36 +268,39 @@ def visible_text(page: str | None) -> str:
             if tag == "br":
                 out.breaks, out.space = (out.breaks + 1 if out.parts else 0), False
             elif tag in BLOCKS:
-                nested = tag in ("ul", "ol") and any(e.tag == "li" for e in stack)
+                nested = tag in ("ul", "ol") and bool(places["li"])
                 out.gap(2 if tag in SPACED and not nested else 1)
             if tag == "img":
-                say(attributes.get("alt", ""))
+                say(attributes.get("alt", ""), element)
             elif tag == "ol":
                 start = _NUMBER.match(attributes.get("start", ""))
                 element.count = int(start.group(1)) if start else 1
             elif tag == "li":
-                owner = next((e for e in reversed(stack) if e.tag in ("ul", "ol", "menu")), None)
+                owner = stack[innermost(("ul", "ol", "menu"))]
                 mark = "- "
-                if owner is not None and owner.count is not None:
+                if owner.count is not None:
                     mark, owner.count = f"{owner.count}. ", owner.count + 1
-                element.indent += " " * len(mark)
+                element.indented(len(mark))
                 out.prefix = mark
             elif tag in ("dd", "blockquote"):
-                element.indent += "  "
+                element.indented(2)
             elif tag == "table":
-                element.rows = [[]]
+                if len(places["table"]) < NESTED_TABLES:
+                    element.table = _Table()
             elif tag in ("tr", "td", "th"):
-                table = next((e for e in reversed(stack) if e.tag == "table"), None)
-                if table is not None and table.rows is not None:
-                    if tag == "tr":
-                        table.rows.append([])
-                    else:
-                        span = _NUMBER.match(attributes.get("colspan", ""))
-                        element.span = min(1000, max(1, int(span.group(1)))) if span else 1
-                        element.lines, element.indent = _Lines(), ""
-                        lines.append(element.lines)
+                table = stack[innermost(("table",))].table
+                if table is None:
+                    out.gap(1)
+                elif tag == "tr":
+                    table.next_row()
+                else:
+                    element.span = (max(1, _span(attributes.get("colspan", ""), COLUMNS)),
+                                    _span(attributes.get("rowspan", ""), 65534) or len(page))  # 0: all rows that follow
+                    element.lines, element.indent = _Lines(), ""
+                    lines.append(element.lines)
         if tag in VOID or (source.endswith("/") and element.hidden):
             continue
+        places[tag].append(len(stack))
         stack.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}(?=[\s/>])", re.IGNORECASE).search(page, at)
