@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.operators.near_codes import nearest_codes
@@ -118,13 +118,23 @@ FROM sellout_landing GROUP BY 1 HAVING count(*) * 100 >= (SELECT count(*) FROM s
 def bursts(messages: DataFrame, gap: str = "6 hours") -> DataFrame:
     """Runs of messages of one tenant, each at most ``gap`` after the one before.
 
-    ``messages`` has ``tenant``, ``run_time`` and ``failed``.
+    ``messages`` has ``tenant``, ``run_time`` and ``failed``; those without a time take no part.
+    Messages within one span of length ``gap`` always belong together, so they are summed up
+    first, before the shuffle; only one row for each span in use is then put in order.
     """
-    window = F.session_window("run_time", f"{gap} 1 microsecond")  # its end is excluded, exactly the gap is not
-    return (messages.groupBy("tenant", window).agg(
-                F.min("run_time").alias("burst_start"), F.max("run_time").alias("burst_end"),
-                F.count(F.lit(1)).alias("n_messages"), F.count_if("failed").alias("n_failures"))
-            .drop("session_window"))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    length = F.timestamp_diff("MICROSECOND", epoch, epoch + F.expr(f"INTERVAL {gap}"))
+    spans = (messages.filter("run_time IS NOT NULL")
+             .groupBy("tenant", F.floor(F.timestamp_diff("MICROSECOND", epoch, "run_time") / length).alias("span"))
+             .agg(F.min("run_time").alias("first"), F.max("run_time").alias("last"),
+                  F.count(F.lit(1)).alias("n"), F.count_if("failed").alias("n_failed")))
+    in_order = Window.partitionBy("tenant").orderBy("span")
+    apart = F.coalesce(F.timestamp_diff("MICROSECOND", F.lag("last").over(in_order), "first") > length, F.lit(True))
+    return (spans.withColumn("apart", apart.cast("int")).withColumn("burst", F.sum("apart").over(in_order))
+            .groupBy("tenant", "burst").agg(
+                F.min("first").alias("burst_start"), F.max("last").alias("burst_end"),
+                F.sum("n").alias("n_messages"), F.sum("n_failed").alias("n_failures"))
+            .drop("burst"))
 
 
 def status_bursts(spark: SparkSession, data_dir: str, gap: str = "6 hours") -> DataFrame:

@@ -68,9 +68,24 @@ def test_nearest_codes_like_comparing_all(spark):
 def test_bursts_end_after_longer_gaps(spark):
     start, hours = datetime(2023, 5, 1), [0, 6, 6, 12.5, 18.5, 24.6, 40]
     rows = [(t, start + timedelta(hours=h), h == 6) for t in ("acme", None) for h in hours] + [("acme", start + timedelta(hours=40, microseconds=1), True)]
-    rows.append(("7", start, False))
+    rows += [("7", start, False), ("7", None, True)]
     got = bursts(spark.createDataFrame(rows, "tenant string, run_time timestamp_ntz, failed boolean").repartition(3)).collect()
     times = {t: [((r.burst_start - start) / timedelta(hours=1), r.n_messages, r.n_failures)
                  for r in sorted(got, key=lambda r: r.burst_start) if r.tenant == t] for t in ("acme", None, "7")}
     assert times[None] == [(0, 3, 2), (12.5, 2, 0), (24.6, 1, 0), (40, 1, 0)]
     assert times["acme"] == [*times[None][:3], (40, 2, 1)] and times["7"] == [(0, 1, 0)]
+
+
+def test_bursts_of_many_messages(spark):
+    rng = random.Random(2)
+    start, limit = datetime(1969, 12, 31), timedelta(minutes=90)
+    times = sorted(start + timedelta(seconds=rng.randint(0, 1_500_000)) for _ in range(300))
+    want = []
+    for time in times:
+        if want and time - want[-1][1] <= limit:
+            want[-1] = (want[-1][0], time, want[-1][2] + 1)
+        else:
+            want.append((time, time, 1))
+    rows = spark.createDataFrame([("acme", t, None) for t in times], "tenant string, run_time timestamp_ntz, failed boolean")
+    got = bursts(rows.repartition(4), "90 minutes").select("burst_start", "burst_end", "n_messages", "n_failures").collect()
+    assert sorted(map(tuple, got)) == [(*w, 0) for w in want] and len(want) > 10
