@@ -95,8 +95,7 @@ def drop_repeated_strings(docs: DataFrame, width: int = 100) -> DataFrame:
     equal in all columns, is left out.
     """
     rows = numbered(docs)
-    own = F.col("row.doc_id").cast("long")
-    texts = rows.select(F.col("number").alias("doc_id"), "row.text", own.alias("own_id"),
-                        F.coalesce(own, F.lit((1 << 63) - 1)).alias("place"))
-    kept = without_ranges(texts, repeated_string_spans(texts, width, order="place"), "byte", "own_id")
-    return kept.select(F.col("own_id").alias("doc_id"), "kept", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans")
+    texts = rows.select(F.col("number").alias("doc_id"), "row.text", F.col("row.doc_id").cast("long").alias("place"))
+    # Both steps read the same columns of ``texts``, so that Spark shuffles them once.
+    kept = without_ranges(texts, repeated_string_spans(texts, width, order="place"), "byte", "place")
+    return kept.select(F.col("place").alias("doc_id"), "kept", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans")

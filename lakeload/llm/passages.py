@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.arrays import binary_array, blocks, flat_bytes, mix, word_hashes, word_starts
@@ -118,13 +118,18 @@ def _find(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                 key, content, first, last = _pieces(units, ends, w)
                 row = np.searchsorted(bounds, first, "right") - 1
                 start, end = begins[first], after[last + w.width - 1]
-                place = [p.to_numpy()[low + row] for p in batch.columns[2:]]
+                place = [_known(p)[low + row] for p in batch.columns[2:]]
                 parts.append((key, content, ids[low + row], start - cut[row], end - cut[row], *place))
             if parts:
                 yield from _counted(*(np.concatenate(x) for x in zip(*parts, strict=True)))
     return run
 
 
+def _known(place: pa.Array) -> np.ndarray:
+    """Places as numbers; a missing one comes after all others."""
+    return place.fill_null((1 << 63) - 1).to_numpy()
+
+
 def _counted(key, content, doc, start, end, *place) -> Iterator[pa.RecordBatch]:
     """Rows of one batch, its first row of each content with the number of its copies, others with 0."""
     order = np.lexsort((start, doc, *place, content, key))
@@ -169,8 +174,8 @@ def _judged(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     return near, told
 
 
-def _order(rows: DataFrame) -> list[str]:
-    return [c for c in ("place", "doc_id", "start") if c in rows.columns]
+def _order(rows: DataFrame) -> list[Column]:
+    return [F.asc_nulls_last(c) for c in ("place", "doc_id", "start") if c in rows.columns]
 
 
 def placed(docs: DataFrame, order: str) -> DataFrame:
@@ -223,7 +228,7 @@ def _windows(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             content = mix(whole[at])
             yield from _counted(content >> np.uint64(1), content & np.uint64(0xFFFFFF), batch.column(1).to_numpy()[row],
                                 first[at] + shift, after[at + w.width - 1] + shift,
-                                *(p.to_numpy()[row] for p in batch.columns[5:]))
+                                *(_known(p)[row] for p in batch.columns[5:]))
     return run
 
 
@@ -277,7 +282,7 @@ def pieces_by_anchor(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     place = Window.partitionBy("key", "doc_id", "start").orderBy("piece")
     found = piece_texts(docs, pieces)
     return (found.repartition("key").withColumn("nth", F.row_number().over(place))
-            .filter("nth = 1").drop("nth").sortWithinPartitions("key", *_order(found)))
+            .filter("nth = 1").drop("nth").sortWithinPartitions(F.asc("key"), *_order(found)))
 
 
 def _place(docs: DataFrame) -> list[str]:
