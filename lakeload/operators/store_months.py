@@ -8,7 +8,8 @@ those up in batch order.  A distinct count moves when the number of lines with a
 reaches zero.  Any number of batches is one set of joins and windows, never a loop.
 
 A run writes under its own ``run`` folder and counts once the state file names it; one that
-stopped midway is not read and its batches come again with the next.
+stopped midway is not read and its batches come again with the next.  :func:`merge_runs` keeps
+the number of runs small.
 """
 
 from __future__ import annotations
@@ -145,6 +146,31 @@ def apply_batches(spark: SparkSession, landing: DataFrame, root: str) -> int:
     return sum(r.n for r in tops)
 
 
+def merge_runs(spark: SparkSession, root: str) -> int:
+    """Brings what all finished runs under ``root`` wrote into one run; returns how many there were.
+
+    Of each line only the last version stays, unless that removes the line, and counts of
+    values are summed up, so that later batches look up less.  The log of totals is the same
+    as before.  The earlier runs' folders are no longer read and may be removed by the owner
+    of ``root``.
+    """
+    state = _state(spark, root)
+    runs = state["runs"]
+    if len(runs) < 2:
+        return len(runs)
+    run = uuid.uuid4().hex
+    lines = _read(spark, root, "lines", runs)
+    others = [c for c in lines.columns if c not in (*LINE_KEY, "vl_period")]
+    lines = (lines.groupBy(*LINE_KEY, "vl_period").agg(F.max_by(F.struct(*others), F.struct(*BATCH)).alias("row"))
+             .where("row.control <> 'D'").select(*LINE_KEY, "vl_period", "row.*"))
+    values = (_read(spark, root, "values", runs).groupBy(*STORE_MONTH, "kind", "value")
+              .agg(F.sum("n").alias("n")).where("n <> 0"))
+    for name, rows in (("lines", lines), ("values", values), ("totals", _read(spark, root, "totals", runs))):
+        write_files(rows, "parquet", f"{root}/{name}/run={run}", "overwrite", partition_by=["vl_period"])
+    fs.write_text(spark, f"{root}/_state/runs.json", json.dumps(state | {"runs": [run]}))
+    return len(runs)
+
+
 def shown_totals() -> list[Column]:
     """The six totals from the stored sums; a sum of no values at all is NULL."""
     return [F.col("n_lines").cast("long").alias("n_lines"), F.col("n_tickets").cast("long").alias("n_tickets"),

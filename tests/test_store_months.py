@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from lakeload.operators.store_months import apply_batches, totals_log
+from lakeload.operators.store_months import apply_batches, merge_runs, totals_log
 
 SCHEMA = ("nm_part_id string, nm_retail string, nm_process_id string, cd_store string, cd_product string, dt_sale date, "
           "nr_ticket string, nr_item int, vl_quantity_sold long, vl_gross_amount decimal(18,2), vl_discount decimal(18,2), "
@@ -65,3 +65,16 @@ def test_an_unfinished_run_is_not_read(spark, tmp_root):
     assert sorted(map(tuple, totals_log(spark, tmp_root).collect()), key=str) == before
     apply_batches(spark, landing, tmp_root)
     assert {tuple(r) for r in totals_log(spark, tmp_root).collect()} == recounted(batches(3))
+
+
+def test_merged_runs_give_the_same_totals(spark, tmp_root):
+    rows = batches(4)
+    landing = spark.createDataFrame(rows, SCHEMA)
+    for cut in ("04", "09"):
+        apply_batches(spark, landing.where(F.col("nm_process_id") < cut), tmp_root)
+    before = sorted(map(tuple, totals_log(spark, tmp_root).collect()), key=str)
+    assert merge_runs(spark, tmp_root) == 2 and merge_runs(spark, tmp_root) == 1
+    assert sorted(map(tuple, totals_log(spark, tmp_root).collect()), key=str) == before
+    apply_batches(spark, landing, tmp_root)
+    got = [tuple(r) for r in totals_log(spark, tmp_root).collect()]
+    assert len(got) == len(set(got)) and set(got) == recounted(rows)
