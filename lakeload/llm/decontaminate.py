@@ -1,133 +1,122 @@
 """Finds benchmark questions and answers inside documents with one Aho-Corasick automaton.
 
 Texts are compared as lower-case words without ASCII punctuation.  Every run of ``width``
-words of an item is a pattern; one scan of a document finds all of them, and the hits are
-mapped back to byte offsets of the original text.
+words of an item is a pattern.  The automaton reads words, not bytes: each different word of
+the benchmark is a letter of its own, so a pattern has at most ``width`` letters.  One scan of
+a document finds all patterns, and the hits are mapped back to byte offsets of the original text.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes of benchmark text in one automaton; larger benchmarks are scanned in several passes.
-AUTOMATON_BYTES = 4 << 20
-
-_LETTERS = bytes(
+_PLAIN = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
+#: The letter of every word that no benchmark item has.
+_OTHER = "\0"
+
 
+def _plain(text: str | None) -> bytes:
+    return (text or "").encode().translate(_PLAIN)
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(_LETTERS).split()
 
+def build_automaton(items: list[tuple[str | None, str]], width: int) -> tuple:
+    """The automaton of all runs of ``width`` words of the items, and the letter of each word.
 
-@lru_cache(maxsize=4)
-def _automaton(items: tuple[tuple[str | None, str], ...], width: int):
+    A pattern's value is its number of words and the ids of its items.  Letters are Unicode
+    code points, so the items may have about 1.1 million different words.
+    """
     import ahocorasick
-    patterns: dict[bytes, set] = defaultdict(set)
+    letters: dict[bytes, str] = {}
+    patterns: dict[str, set] = defaultdict(set)
     for item, text in items:
-        words = _words(text)
-        for i in range(max(1, len(words) - width + 1) if words else 0):
-            patterns[b" ".join(words[i:i + width])].add(item)
-    found = ahocorasick.Automaton()
-    for words, owners in patterns.items():
-        found.add_word(f" {words.decode('latin-1')} ", (words.count(b" ") + 1, frozenset(owners)))
-    found.make_automaton()
-    return found if patterns else None
+        line = "".join([letters.setdefault(w, chr(len(letters) + 1)) for w in _plain(text).split()])
+        for i in range(max(1, len(line) - width + 1) if line else 0):
+            patterns[line[i:i + width]].add(item)
+    automaton = ahocorasick.Automaton()
+    shared: dict[frozenset, frozenset] = {}
+    for pattern, found in patterns.items():
+        owners = frozenset(found)
+        automaton.add_word(pattern, (len(pattern), shared.setdefault(owners, owners)))
+    automaton.make_automaton()
+    return automaton, letters
+
+
+def _shared_automaton(benchmark: DataFrame, width: int) -> Broadcast:
+    items = benchmark.select(F.col("item_id").cast("string"), "text").filter("text IS NOT NULL").distinct()
+    return benchmark.sparkSession.sparkContext.broadcast(build_automaton(list(map(tuple, items.collect())), width))
+
+
+def _matches(automaton, letters: dict[bytes, str], words: list[bytes]) -> list:
+    """The last word of each pattern found, with the pattern's value."""
+    return list(automaton.iter("".join(map(letters.get, words, repeat(_OTHER))))) if words and letters else []
 
 
 _SPANS = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
-_SCHEMA = ("text string, n_words long, items array<string>, "
-           "spans array<struct<first: int, last: int, start: int, end: int>>")
 
 
-def _hits(automaton, text: str | None, spans: list, items: list) -> tuple[int, list, list]:
-    """Word count, merged hit spans and items of one text, with those of earlier passes."""
-    plain = (text or "").encode().translate(_LETTERS)
+def _hits(automaton, letters: dict[bytes, str], text: str | None) -> tuple[int, list, list]:
+    """Word count, items and merged hit spans of one text."""
+    plain = _plain(text)
     words = plain.split()
-    if automaton is None or not words:
-        return len(words), spans, items
-    line = b" %b " % b" ".join(words)
-    ends = list(automaton.iter(line.decode("latin-1")))
-    if not ends:
-        return len(words), spans, items
-    nth = np.cumsum(np.frombuffer(line, np.uint8) == 32)
-    hit = np.zeros(len(words) + 2, bool)
-    for s in spans:
-        hit[s["first"] + 1:s["last"] + 1] = True
-    owners = set(items)
-    for end, (size, own) in ends:
-        last = nth[end] - 1
-        hit[last - size + 1:last + 1] = True
+    matches = _matches(automaton, letters, words)
+    if not matches:
+        return len(words), [], []
+    hit, owners = np.zeros(len(words) + 2, bool), set()
+    for last, (size, own) in matches:
+        hit[last - size + 2:last + 2] = True
         owners |= own
     edges = np.flatnonzero(hit[1:] != hit[:-1])
     inside = np.concatenate([[False], np.frombuffer(plain, np.uint8) != 32, [False]])
     bounds = np.flatnonzero(inside[1:] != inside[:-1])
     first, last = edges[::2], edges[1::2]
-    merged = [{"first": a, "last": b, "start": s, "end": e} for a, b, s, e in zip(
+    spans = [{"first": a, "last": b, "start": s, "end": e} for a, b, s, e in zip(
         first.tolist(), last.tolist(), bounds[2 * first].tolist(), bounds[2 * last - 1].tolist(), strict=True)]
-    return len(words), merged, sorted(x for x in owners if x is not None)
+    return len(words), sorted(x for x in owners if x is not None), spans
 
 
-def _parts(benchmark: DataFrame, automaton_bytes: int) -> Iterator[tuple]:
-    """The items of a benchmark, in parts of about ``automaton_bytes``."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").filter("text IS NOT NULL").distinct()
-    parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // automaton_bytes + 1
-    for part in range(parts):
-        yield tuple(map(tuple, items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()))
-
-
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10,
-                   automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """Where each document repeats a benchmark: ``doc_id``, ``n_words``, ``items``, ``spans``.
 
     ``benchmark`` has ``item_id`` and ``text``.  A document word is hit when it lies in a run
     of ``width`` words that an item has too; an item of fewer words must occur whole.
     ``items`` are the ids found, sorted as text (items without an id still hit).  A span has
     word numbers ``first`` to ``last`` and byte offsets ``start`` to ``end``, ends excluded.
-    Null texts have no words.  A benchmark over ``automaton_bytes`` is cut into parts, each
-    with its own automaton and pass over the documents.
+    Null texts have no words.  The automaton is built once and sent to all tasks, so the whole
+    benchmark must fit into memory: it takes about a kilobyte for each benchmark word.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.expr("CAST(array() AS array<string>) AS items"),
-                        F.expr("CAST(array() AS array<struct<first: int, last: int, start: int, end: int>>) AS spans"))
-    for items in _parts(benchmark, automaton_bytes):
-        found = found.mapInArrow(_scan(items, width), f"doc_id {kind}, {_SCHEMA}")
-    return found.select("doc_id", "n_words", "items", "spans")
+    shared = _shared_automaton(benchmark, width)
 
-
-def _scan(items: tuple, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(items, width)
         for batch in batches:
-            rows = [_hits(automaton, *row) for row in zip(
-                *(batch.column(i).to_pylist() for i in (1, 4, 3)), strict=True)]
-            counts, spans, owners = zip(*rows, strict=True) if rows else ((), (), ())
+            rows = [_hits(*shared.value, text) for text in batch.column(1).to_pylist()]
+            counts, items, spans = zip(*rows, strict=True) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(counts, pa.int64()), pa.array(owners, pa.list_(pa.string())),
-                 pa.array(spans, _SPANS)], names=["doc_id", "text", "n_words", "items", "spans"])
-    return run
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(items, pa.list_(pa.string())), pa.array(spans, _SPANS)],
+                names=["doc_id", "n_words", "items", "spans"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        run, f"doc_id {kind}, n_words long, items array<string>, "
+             "spans array<struct<first: int, last: int, start: int, end: int>>")
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = 10,
-                      automaton_bytes: int = AUTOMATON_BYTES) -> DataFrame:
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``text`` shares nothing with a benchmark."""
     at = docs.columns.index("text")
+    shared = _shared_automaton(benchmark, width)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [not _matches(*shared.value, _plain(text).split()) for text in batch.column(at).to_pylist()]
+            yield batch.filter(pa.array(clean, pa.bool_()))
 
-    def clean(items: tuple):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            automaton = _automaton(items, width)
-            for batch in batches:
-                yield batch.filter(pa.array([not _hits(automaton, t, [], [])[1] for t in batch.column(at).to_pylist()],
-                                            pa.bool_()))
-        return run
-
-    for items in _parts(benchmark, automaton_bytes):
-        docs = docs.mapInArrow(clean(items), docs.schema)
-    return docs
+    return docs.mapInArrow(run, docs.schema)
