@@ -1,7 +1,10 @@
 """Byte-level BPE over a table of distinct words.
 
-Spark splits texts into words.  Within a batch each distinct word is encoded once, and the
-ids go back to every place of the word by position.  Decoding looks up the bytes of each id.
+Spark splits texts into words.  Blocks of documents are stored as a list of their different
+words and, for each place, the number of its word in that list.  The words of all blocks make
+one table, in which each word of the corpus is encoded once.  Its ids are joined to the lists,
+and go back to every place by position; so words move once a block, not once a place.
+Decoding joins each id to its piece; pieces are as few as the vocabulary, so every task has them.
 """
 
 from __future__ import annotations
@@ -19,8 +22,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from lakeload.llm.arrays import binary_array, flat_bytes
+from lakeload.llm.arrays import binary_array, blocks, flat_bytes
+from lakeload.session import fresh_dir
 
 # The word pattern of byte-level BPE vocabularies; (?U) makes \s mean all Unicode white space.
 WORDS = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -32,6 +37,8 @@ def tokenizer_text(path: str) -> str:
         return f.read()
 
 
+#: Words in a block of documents; a longer document is a block of its own.
+BLOCK_WORDS = 1 << 21
 #: Documents whose ids are put together at a time.
 _ROWS = 1000
 
@@ -88,22 +95,51 @@ def _words(specials: list[str]) -> Column:
     return F.when(text.rlike(pattern), mixed).otherwise(plain)
 
 
-def _encoding(tokenizer: Broadcast):
+def _to_blocks(kind: pa.DataType):
+    """Rows of whole documents: their different words, and which of them stands at each place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(tokenizer.value)
         for batch in batches:
-            words = batch.column(1)
+            ids, words = batch.column(0), batch.column(1)
             ends = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
-            table = words.flatten().dictionary_encode()
-            ids_of = _ids_of(encoder, table.dictionary)
-            for low in range(0, batch.num_rows, _ROWS):
-                cut = ends[low:low + _ROWS + 1]
-                ids = ids_of.take(table.indices[cut[0]:cut[-1]])
-                counts = ids.value_lengths().to_numpy(zero_copy_only=False)
-                offsets = np.concatenate([[0], np.cumsum(counts)])[cut - cut[0]].astype(np.int32)
+            for low, high in blocks(ends, BLOCK_WORDS):
+                table = words[low:high].flatten().dictionary_encode()
+                places = table.indices.to_numpy(zero_copy_only=False).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[low:low + _ROWS], pa.ListArray.from_arrays(pa.array(offsets), ids.flatten())],
-                    names=["doc_id", "ids"])
+                    [_one_list(ids[low:high].cast(kind)), _one_list(pa.array(ends[low:high + 1] - ends[low])),
+                     _one_list(table.dictionary), pa.array([pa.compress(places, "zstd", asbytes=True)], pa.binary())],
+                    names=["doc_ids", "ends", "words", "places"])
+    return run
+
+
+def _one_list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def _encode_words(tokenizer: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _tokenizer(tokenizer.value)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0), _ids_of(encoder, batch.column(0))], names=["word", "ids"])
+    return run
+
+
+def _put_back(kind: pa.DataType, then=None):
+    """The ids of each document of one block, from the ids of the block's words."""
+    def run(block: pa.Table, words: pa.Table) -> pa.Table:
+        ends = block.column("ends")[0].values.to_numpy()
+        places = np.frombuffer(pa.decompress(block.column("places")[0].as_buffer(), int(ends[-1]) * 4, "zstd"), np.int32)
+        row_of = np.argsort(words.column("nth").to_numpy())  # each word of the block has one row
+        ids_of = words.column("ids").combine_chunks()
+        doc_ids = block.column("doc_ids")[0].values.cast(kind)
+        parts = []
+        for low in range(0, len(doc_ids), _ROWS):
+            cut = ends[low:low + _ROWS + 1]
+            ids = ids_of.take(pa.array(row_of[places[cut[0]:cut[-1]]]))
+            counts = ids.value_lengths().to_numpy(zero_copy_only=False)
+            offsets = np.concatenate([[0], np.cumsum(counts)])[cut - cut[0]].astype(np.int32)
+            parts.append(pa.RecordBatch.from_arrays(
+                [doc_ids[low:low + _ROWS], pa.ListArray.from_arrays(pa.array(offsets), ids.flatten())], names=["doc_id", "ids"]))
+        return pa.Table.from_batches(then(parts) if then else parts)
     return run
 
 
@@ -123,21 +159,31 @@ def _decoding(tokenizer: Broadcast):
     return run
 
 
-def _split(docs: DataFrame, tokenizer: str) -> tuple[DataFrame, str, Broadcast]:
-    """The words of each document, the type of its id, and the tokenizer for the tasks."""
+def _encoded(docs: DataFrame, tokenizer: str, columns: str, then=None) -> DataFrame:
+    spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType
     specials = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
-    return (docs.select("doc_id", _words(specials).alias("words")), docs.schema["doc_id"].dataType.simpleString(),
-            docs.sparkSession.sparkContext.broadcast(tokenizer))
+    path = fresh_dir(spark, "word-places")
+    (docs.select("doc_id", _words(specials).alias("words"))
+     .mapInArrow(_to_blocks(to_arrow_type(kind)),
+                 f"doc_ids array<{kind.simpleString()}>, ends array<long>, words array<string>, places binary")
+     .withColumn("block", F.monotonically_increasing_id()).write.parquet(path))
+    stored = spark.read.parquet(path)
+    asked = stored.select("block", F.posexplode("words").alias("nth", "word"))
+    table = asked.select("word").distinct().mapInArrow(
+        _encode_words(spark.sparkContext.broadcast(tokenizer)), "word string, ids array<int>")
+    return (stored.select("block", "doc_ids", "ends", "places").groupBy("block")
+            .cogroup(asked.join(table, "word").select(F.col("block").alias("of_block"), "nth", "ids").groupBy("of_block"))
+            .applyInArrow(_put_back(to_arrow_type(kind), then), f"doc_id {kind.simpleString()}, {columns}"))
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Token ids of each whole text: ``doc_id``, ``ids``.
 
     ``tokenizer`` is the JSON text of a byte-level BPE tokenizer.  Its special tokens are
-    recognised inside texts and none are added.  A null or empty text has no ids.
+    recognised inside texts and none are added.  A null or empty text has no ids.  Rows are
+    judged each by its own text, also without an id or with a shared one.
     """
-    words, kind, shared = _split(docs, tokenizer)
-    return words.mapInArrow(_encoding(shared), f"doc_id {kind}, ids array<int>")
+    return _encoded(docs, tokenizer, "ids array<int>")
 
 
 def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
@@ -149,6 +195,5 @@ def decode(tokens: DataFrame, tokenizer: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     """:func:`encode` and then :func:`decode`, in one Python worker a task instead of two."""
-    words, kind, shared = _split(docs, tokenizer)
-    encoding, decoding = _encoding(shared), _decoding(shared)
-    return words.mapInArrow(lambda batches: decoding(encoding(batches)), f"doc_id {kind}, ids array<int>, text string")
+    return _encoded(docs, tokenizer, "ids array<int>, text string",
+                    _decoding(docs.sparkSession.sparkContext.broadcast(tokenizer)))
