@@ -1,9 +1,10 @@
 """Byte-level BPE over a table of distinct words.
 
 Spark splits texts into words.  Blocks of documents are stored as a list of their different
-words and, for each place, the number of its word in that list.  The words of all blocks make
-one table, in which each word of the corpus is encoded once.  Its ids are joined to the lists,
-and go back to every place by position; so words move once a block, not once a place.
+words and, for each place, the number of its word in that list.  The lists of all blocks meet
+by ranges of word hashes, so that each distinct word of the corpus is encoded once.  Its ids go
+back to the lists, and from there to every place by position: words move once a block, not once
+a place, and the places stay where they are stored.
 Decoding joins each id to its piece; pieces are as few as the vocabulary, so every task has them.
 """
 
@@ -19,6 +20,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +40,9 @@ def tokenizer_text(path: str) -> str:
 
 
 #: Words in a block of documents; a longer document is a block of its own.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 23
+#: Words, counted once a block, that are encoded together; a larger corpus has more such parts.
+PART_WORDS = 1 << 19
 #: Documents whose ids are put together at a time.
 _ROWS = 1000
 
@@ -95,31 +99,74 @@ def _words(specials: list[str]) -> Column:
     return F.when(text.rlike(pattern), mixed).otherwise(plain)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    return hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+
+
 def _to_blocks(kind: pa.DataType):
-    """Rows of whole documents: their different words, and which of them stands at each place."""
+    """Rows of whole documents: their different words by hash, and which of them stands at each place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, words = batch.column(0), batch.column(1)
             ends = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
             for low, high in blocks(ends, BLOCK_WORDS):
                 table = words[low:high].flatten().dictionary_encode()
+                order = np.argsort(_hashes(table.dictionary))
+                rank = np.empty(len(order), np.int32)
+                rank[order] = np.arange(len(order), dtype=np.int32)
                 places = table.indices.to_numpy(zero_copy_only=False).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [_one_list(ids[low:high].cast(kind)), _one_list(pa.array(ends[low:high + 1] - ends[low])),
-                     _one_list(table.dictionary), pa.array([pa.compress(places, "zstd", asbytes=True)], pa.binary())],
-                    names=["doc_ids", "ends", "words", "places"])
+                     _packed(places), _one_list(pa.array(rank)),
+                     pa.array([len(order)], pa.int64()), _one_list(table.dictionary.take(pa.array(order)))],
+                    names=["doc_ids", "ends", "places", "ranks", "n_words", "words"])
     return run
 
 
+def _packed(places: np.ndarray) -> pa.Array:
+    """Numbers by order of first use are mostly small: their high bytes, put together, take next to no space."""
+    planes = np.ascontiguousarray(places.view(np.uint8).reshape(-1, 4).T)
+    return pa.array([pa.compress(planes, "zstd", asbytes=True)], pa.binary())
+
+
+def _unpacked(places: pa.BinaryScalar, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(places.as_buffer(), count * 4, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view(np.int32).ravel()
+
+
 def _one_list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _encode_words(tokenizer: Broadcast):
+def _deal(parts: int):
+    """The words of each block, cut into ``parts`` ranges of hashes; ``first`` is the number of a range's first word."""
+    bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(tokenizer.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), _ids_of(encoder, batch.column(0))], names=["word", "ids"])
+            for block, words in zip(batch.column(0), batch.column(1), strict=True):
+                cuts = np.concatenate([[0], np.searchsorted(_hashes(words.values), bounds), [len(words.values)]])
+                used = np.flatnonzero(np.diff(cuts))
+                ends = np.append(cuts[used], cuts[-1]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used), pa.array([block.as_py()] * len(used), pa.int64()), pa.array(ends[:-1]),
+                     pa.ListArray.from_arrays(pa.array(ends), words.values)], names=["part", "block", "first", "words"])
+    return run
+
+
+def _encode_words(tokenizer: Broadcast):
+    """Encodes each different word of one part once, for all blocks that have it."""
+    def run(part: pa.Table) -> pa.Table:
+        words = part.column("words").combine_chunks()
+        table = words.flatten().dictionary_encode()
+        ids = _ids_of(_tokenizer(tokenizer.value), table.dictionary).take(table.indices)
+        counts = ids.value_lengths().to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int32)
+        return pa.table({
+            "of_block": part.column("block"), "first": part.column("first"),
+            "counts": pa.ListArray.from_arrays(pa.array(ends), pa.array(counts)),
+            "ids": pa.ListArray.from_arrays(
+                pa.array(np.concatenate([[0], np.cumsum(counts)])[ends].astype(np.int32)), ids.flatten())})
     return run
 
 
@@ -127,18 +174,23 @@ def _put_back(kind: pa.DataType, then=None):
     """The ids of each document of one block, from the ids of the block's words."""
     def run(block: pa.Table, words: pa.Table) -> pa.Table:
         ends = block.column("ends")[0].values.to_numpy()
-        places = np.frombuffer(pa.decompress(block.column("places")[0].as_buffer(), int(ends[-1]) * 4, "zstd"), np.int32)
-        row_of = np.argsort(words.column("nth").to_numpy())  # each word of the block has one row
-        ids_of = words.column("ids").combine_chunks()
+        places = block.column("ranks")[0].values.to_numpy()[_unpacked(block.column("places")[0], int(ends[-1]))]
+        words = words.sort_by("first").combine_chunks()
+        ids_of = pa.array([], pa.list_(pa.int32()))
+        if words.num_rows:
+            counts = words.column("counts").combine_chunks().flatten().to_numpy()
+            ids_of = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)),
+                                              words.column("ids").combine_chunks().flatten())
         doc_ids = block.column("doc_ids")[0].values.cast(kind)
         parts = []
         for low in range(0, len(doc_ids), _ROWS):
             cut = ends[low:low + _ROWS + 1]
-            ids = ids_of.take(pa.array(row_of[places[cut[0]:cut[-1]]]))
+            ids = ids_of.take(pa.array(places[cut[0]:cut[-1]]))
             counts = ids.value_lengths().to_numpy(zero_copy_only=False)
             offsets = np.concatenate([[0], np.cumsum(counts)])[cut - cut[0]].astype(np.int32)
             parts.append(pa.RecordBatch.from_arrays(
-                [doc_ids[low:low + _ROWS], pa.ListArray.from_arrays(pa.array(offsets), ids.flatten())], names=["doc_id", "ids"]))
+                [doc_ids[low:low + _ROWS], pa.ListArray.from_arrays(pa.array(offsets), ids.flatten())],
+                names=["doc_id", "ids"]))
         return pa.Table.from_batches(then(parts) if then else parts)
     return run
 
@@ -163,16 +215,22 @@ def _encoded(docs: DataFrame, tokenizer: str, columns: str, then=None) -> DataFr
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType
     specials = [t["content"] for t in json.loads(tokenizer)["added_tokens"]]
     path = fresh_dir(spark, "word-places")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
     (docs.select("doc_id", _words(specials).alias("words"))
      .mapInArrow(_to_blocks(to_arrow_type(kind)),
-                 f"doc_ids array<{kind.simpleString()}>, ends array<long>, words array<string>, places binary")
-     .withColumn("block", F.monotonically_increasing_id()).write.parquet(path))
-    stored = spark.read.parquet(path)
-    asked = stored.select("block", F.posexplode("words").alias("nth", "word"))
-    table = asked.select("word").distinct().mapInArrow(
-        _encode_words(spark.sparkContext.broadcast(tokenizer)), "word string, ids array<int>")
-    return (stored.select("block", "doc_ids", "ends", "places").groupBy("block")
-            .cogroup(asked.join(table, "word").select(F.col("block").alias("of_block"), "nth", "ids").groupBy("of_block"))
+                 f"doc_ids array<{kind.simpleString()}>, ends array<long>, places binary, "
+                 "ranks array<int>, n_words long, words array<string>")
+     .withColumn("block", F.monotonically_increasing_id())
+     .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block").format("parquet")
+     .option("compression", "zstd").option("path", path).saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay, and the frame still knows their buckets
+    parts = (stored.agg(F.sum("n_words")).first()[0] or 0) // PART_WORDS + 1
+    coded = (stored.select("block", "words")
+             .mapInArrow(_deal(parts), "part long, block long, first int, words array<string>")
+             .groupBy("part").applyInArrow(_encode_words(spark.sparkContext.broadcast(tokenizer)),
+                                           "of_block long, first int, counts array<int>, ids array<int>"))
+    return (stored.select("block", "doc_ids", "ends", "places", "ranks").groupBy("block").cogroup(coded.groupBy("of_block"))
             .applyInArrow(_put_back(to_arrow_type(kind), then), f"doc_id {kind.simpleString()}, {columns}"))
 
 

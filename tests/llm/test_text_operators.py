@@ -41,6 +41,7 @@ def test_tokens_match_the_tokenizer(spark, tokenizer):
 
 def test_tokens_of_many_blocks(spark, tokenizer, monkeypatch):
     monkeypatch.setattr(tokens, "BLOCK_WORDS", 5)
+    monkeypatch.setattr(tokens, "PART_WORDS", 10)
     rows = [(i % 3 or None, f"word {i % 7} of block{i % 4}" * (i % 5)) for i in range(60)]
     got = tokens.round_trip(spark.createDataFrame(rows, "doc_id int, text string").repartition(4), tokenizer).collect()
     assert sorted((r.doc_id or 0, r.text) for r in got) == sorted((i or 0, t) for i, t in rows)
