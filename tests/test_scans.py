@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import types as T
 
+from lakeload.queries.scans import TABLES_PER_JOB, create_tenant_tables
 from lakeload.sinks.writers import write_files
 from lakeload.sources.files import read_existing_partitions, read_file_list, read_partition_list
 from lakeload.sources.layout import batch_dir, partition_path, read_delivery_batch, read_tenant_slice
@@ -77,3 +78,15 @@ def test_a_listed_period_must_exist(spark, tmp_root):
     assert [(r.nm_retail, r.vl_year, r.vl_month, r.nr_item) for r in got] == [("007", 2021, 2, 5)]
     with pytest.raises(AnalysisException):
         period_list(spark, tmp_root, [("007", 2021, 2), ("007", 2021, 3)]).collect()
+
+
+def test_tenant_tables_are_counted_in_groups_when_made(spark, tmp_root):
+    tenants = [(f"t{i:02d}", "a-b" if i == 3 else "a b" if i == 4 else None) for i in range(TABLES_PER_JOB + 2)]
+    lines = spark.createDataFrame([("s", 2021, 1), ("s", 2021, 1), ("s", 2022, 5)], "cd_store string, vl_year int, vl_month int")
+    for folder in ("a b", "t26"):
+        write_files(lines, "parquet", f"{tmp_root}/sellout/{folder}", partition_by=["vl_year", "vl_month"])
+    counts = create_tenant_tables(spark, spark.createDataFrame(tenants, "nm_retail string, nm_tenant_folder string"),
+                                  tmp_root, tmp_root.rsplit("-", 1)[-1])
+    assert counts.inputFiles() == []  # reading the counts opens no table again
+    assert sorted(map(tuple, counts.collect())) == [
+        (t, f or t, *((3, 2) if t in ("t04", "t26") else (0, 0))) for t, f in tenants]
