@@ -19,6 +19,14 @@ from lakeload.session import fresh_dir, job_session
 PERIOD = ["vl_year", "vl_month"]
 STORED = [*CURRENT_COLUMNS, *PERIOD]
 
+#: A merge holds one bucket of the touched months in a task: some 600 MB for this many lines.
+LINES_PER_BUCKET = 1_000_000
+
+
+def bucket_count(landing: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET, least: int = 8) -> int:
+    """Buckets for a table of these lines, so that a bucket stays the same size however many there are."""
+    return max(least, -(-landing.count() // lines_per_bucket))
+
 
 def create(spark: SparkSession, landing: DataFrame, name: str, path: str, buckets: int) -> None:
     """Creates table ``name`` at ``path`` from landed batches; an ambiguous batch fails first."""

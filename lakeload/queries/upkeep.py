@@ -20,12 +20,14 @@ def _split(spark: SparkSession, data_dir: str, cutoff: str) -> tuple[DataFrame,
     return landing.where(~late), landing.where(late)
 
 
-def current_lines_bucketed(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, buckets: int = 8) -> DataFrame:
+def current_lines_bucketed(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, buckets: int | None = None) -> DataFrame:
     """Current sale lines in a bucketed table, built from early batches and merged with later ones.
 
-    ``buckets`` should grow with the table: a task holds one bucket of the touched months.
+    By default the number of buckets grows with the table, since a task holds one bucket of the
+    touched months.
     """
     first, later = _split(spark, data_dir, cutoff)
+    buckets = buckets or bucketed.bucket_count(table(spark, data_dir, "sellout_landing"))
     path = f"{fresh_dir(spark, 'current_lines_bucketed')}/lines"
     name = f"current_lines_{path.rsplit('-', 1)[-1].split('/')[0]}"
     bucketed.create(spark, first, name, path, buckets)

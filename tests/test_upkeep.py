@@ -39,6 +39,15 @@ def test_a_merge_moves_no_row_of_the_table_and_empties_months(spark):
         assert got == [(june, "b", "2"), (june, "c", "1"), (july, "d", "2")]
 
 
+def test_buckets_keep_their_size_as_the_table_grows(spark, sf, monkeypatch):
+    assert [bucketed.bucket_count(spark.range(n), lines_per_bucket=100) for n in (0, 800, 801, 8000)] == [8, 8, 9, 80]
+    counted = []
+    monkeypatch.setattr(bucketed, "bucket_count", lambda landing: counted.append(landing.count()) or 11)
+    monkeypatch.setattr(bucketed, "merge", lambda spark, later, name, path, buckets: counted.append(buckets))
+    upkeep.current_lines_bucketed(spark, sf)
+    assert counted == [spark.read.parquet(f"{sf}/sellout_landing.parquet").count(), 11]
+
+
 def test_kept_totals_end_as_counted_afresh(spark, sf):
     log = upkeep.store_month_deltas(spark, sf)
     place = ["nm_retail", "cd_store", "vl_year", "vl_month"]
