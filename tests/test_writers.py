@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
+from lakeload.queries.ingest import landing_csv_roundtrip
 from lakeload.sinks.writers import LOSSLESS_CSV, write_files
 from lakeload.sources.files import read_files
 
@@ -73,3 +74,10 @@ def test_table_log_folder_refused_as_parquet(spark, tmp_root):
     os.makedirs(os.path.join(path.replace("file:", ""), "_delta_log"))
     with pytest.raises(ValueError):
         read_files(spark, "delta", path)
+
+
+def test_csv_round_trip_leaves_no_file_to_one_task(spark, sf):
+    back = landing_csv_roundtrip(spark, sf, cap=1000)
+    landing = spark.read.parquet(f"{sf}/sellout_landing.parquet")
+    assert len(back.inputFiles()) >= landing.count() / 1000 > 1
+    assert back.exceptAll(landing).isEmpty() and landing.exceptAll(back).isEmpty()
