@@ -9,13 +9,15 @@ ways that make a replayed batch harmless:
 * running totals: the aggregation's state holds one row per tenant-month; each batch
   writes the groups it changed to its own ``batch_id`` partition of a changelog, and
   readers take each group's latest row;
-* hourly statuses: a small stateful operator per message keeps its earliest delivery
-  (state expires with a three-day watermark); each batch's count changes go to their
-  own ``batch_id`` partition, replaced on replay and summed when read.
+* hourly statuses: each message's earliest delivery is stored for as long as a repeat may
+  come; each batch's deliveries and count changes go to their own ``batch_id`` partitions,
+  replaced on replay, and the changes are summed when read.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,54 +128,63 @@ def _latest(log: DataFrame) -> DataFrame:
     return latest.select(*TOTALS_KEYS, "t.n_rows", "t.quantity")
 
 
-LATENESS = "3 days"
-LATENESS_MS = 3 * 24 * 3600 * 1000
+LATENESS = dt.timedelta(days=3)
 HOURLY_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()), T.StructField("ds_topic", T.StringType()),
     T.StructField("n_messages", T.LongType()), T.StructField("batch_id", T.LongType()),
 ])
-CHANGE_SCHEMA = "window_start timestamp_ntz, ds_topic string, delta long"
-FIRST_STATE_SCHEMA = "ts_ms long, offset long, hour timestamp_ntz"
+FIRSTS_SCHEMA = T.StructType([
+    T.StructField("ds_topic", T.StringType()), T.StructField("ds_value", T.StringType()),
+    T.StructField("ts_kafka", T.TimestampNTZType()), T.StructField("nr_offset", T.LongType()),
+    T.StructField("ts_before", T.TimestampNTZType()), T.StructField("batch_id", T.LongType()),
+])
 
 
-def _first_delivery(key, batches, state):
-    """Per message (topic, value): count its earliest delivery once, by time then offset.
+def hourly_sink(target: str, compact_every: int = COMPACT_EVERY):
+    """A ``foreachBatch`` function storing a batch's hourly count changes under its batch id.
 
-    Emits +1 for the hour of the first delivery seen; when an earlier copy arrives
-    later, moves the count (-1 old hour, +1 new hour).  The state expires three days
-    after the message time, once the watermark passes it.
+    The first delivery of each message is kept beside the counts, under the batch that
+    brought it.  A message counts in the hour of its first delivery; when an earlier copy
+    arrives later, the count moves to that copy's hour.  Every ``compact_every`` batches the
+    deliveries that can still meet a repeat move to the batch before, and the others go.
     """
-    import pandas as pd
-
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches)).sort_values(["_event_ms", "nr_offset"])
-    best = rows.iloc[0]
-    cand = (int(best["_event_ms"]), int(best["nr_offset"]))
-    hour = pd.Timestamp(best["ts_kafka"]).floor("h")
-    out = []
-    if state.exists:
-        ts_ms, offset, old_hour = state.get
-        if cand < (ts_ms, offset):
-            out = [(old_hour, key[0], -1), (hour, key[0], 1)]
-            state.update((cand[0], cand[1], hour))
-    else:
-        out = [(hour, key[0], 1)]
-        state.update((cand[0], cand[1], hour))
-    # A late repeat may find its state past due but not yet removed; a timeout must lie ahead.
-    state.setTimeoutTimestamp(max(state.get[0] + LATENESS_MS, state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield pd.DataFrame(out, columns=["window_start", "ds_topic", "delta"])
-
-
-def hourly_sink(target: str):
-    """A ``foreachBatch`` function storing a batch's hourly count changes under its batch id."""
+    firsts = f"{target}/_state/firsts"
+    message, delivery = ["ds_topic", "ds_value"], F.struct("ts_kafka", "nr_offset")
+
+    def stored(spark: SparkSession) -> DataFrame:
+        if not fs.exists(spark, firsts):
+            return spark.createDataFrame([], FIRSTS_SCHEMA)
+        return spark.read.schema(FIRSTS_SCHEMA).parquet(firsts)
+
+    def since(time: dt.datetime):
+        return F.col("ts_kafka") >= F.lit(time.isoformat(sep=" ")).cast("timestamp_ntz")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy("window_start", "ds_topic").agg(F.sum("delta").alias("n_messages"))
-                  .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        write_files(counts, "parquet", target, "overwrite", partition_by=["batch_id"])
+        spark = batch.sparkSession
+        rows = batch.select(*message, F.col("ts_kafka").cast("timestamp_ntz").alias("ts_kafka"),
+                            F.col("nr_offset").cast("long").alias("nr_offset"))
+        known = stored(spark).where(F.col("batch_id") < batch_id)
+        newest = known.agg(F.max("ts_kafka")).first()[0]
+        if newest is not None:
+            rows, live = rows.where(since(newest - LATENESS)), since(newest - 2 * LATENESS)
+            if batch_id % compact_every == 0:
+                replace_partitions(spark, firsts, FIRSTS_SCHEMA, ["batch_id"],
+                                   known.where(live).withColumn("batch_id", F.lit(batch_id - 1).cast("long")), known.select("batch_id"))
+            known = stored(spark).where((F.col("batch_id") < batch_id) & live)
+        both = (rows.select(*message, delivery.alias("new"), F.lit(None).alias("old"))
+                .unionByName(known.select(*message, F.lit(None).alias("new"), delivery.alias("old")))
+                .groupBy(*message).agg(F.min("new").alias("new"), F.min("old").alias("old")))
+        earlier = both.where("new IS NOT NULL AND (old IS NULL OR new < old)").select(
+            *message, "new.*", F.col("old.ts_kafka").alias("ts_before"), F.lit(batch_id).cast("long").alias("batch_id"))
+        write_files(earlier, "parquet", firsts, "overwrite", partition_by=["batch_id"])
+
+        moves = F.array(F.struct(F.col("ts_kafka").alias("ts"), F.lit(1).alias("n")),
+                        F.struct(F.col("ts_before").alias("ts"), F.lit(-1).alias("n")))
+        counts = (stored(spark).where(F.col("batch_id") == batch_id).select("ds_topic", "batch_id", F.explode(moves).alias("m"))
+                  .where("m.ts IS NOT NULL")
+                  .groupBy(F.date_trunc("hour", "m.ts").cast("timestamp_ntz").alias("window_start"), "ds_topic", "batch_id")
+                  .agg(F.sum("m.n").alias("n_messages")))
+        write_files(counts.select(*HOURLY_SCHEMA.fieldNames()), "parquet", target, "overwrite", partition_by=["batch_id"])
 
     return write
 
@@ -184,18 +195,10 @@ def stream_status_hourly(stream: DataFrame, target: str, checkpoint: str,
 
     A repeat is a delivery with the same topic and value as another; only the earliest
     (by message time, then offset) counts, also when it arrives after a later copy.
-    Messages more than three days behind the latest message time are late and
-    dropped, which bounds the state kept per message.
+    Messages more than three days behind the latest message of earlier batches are late
+    and dropped, which bounds the deliveries kept.
     """
-    # Event-time operators need a zoned timestamp; message times are wall-clock times,
-    # read in the session's zone.
-    events = (stream.withColumn("_event_time", F.col("ts_kafka").cast("timestamp"))
-              .withColumn("_event_ms", F.unix_millis("_event_time"))
-              .withWatermark("_event_time", LATENESS))
-    changes = (events.groupBy("ds_topic", "ds_value")
-               .applyInPandasWithState(_first_delivery, CHANGE_SCHEMA, FIRST_STATE_SCHEMA,
-                                       "append", "EventTimeTimeout"))
-    writer = (changes.writeStream.foreachBatch(hourly_sink(target))
+    writer = (stream.writeStream.foreachBatch(hourly_sink(target))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from lakeload.streaming.jobs import (read_hourly, read_totals, stream_distinct_lines, stream_status_hourly,
+from lakeload.streaming.jobs import (hourly_sink, read_hourly, read_totals, stream_distinct_lines, stream_status_hourly,
                                      totals_sink)
 
 
@@ -53,6 +53,22 @@ def test_late_repeat_does_not_stop_hourly_counts(spark, tmp_root):
     assert counts[day(1)] == 1 and counts[day(9)] == 1 and counts[day(9, 1)] in (2, 3)
 
 
+def test_hourly_counts_follow_first_deliveries(spark, tmp_root):
+    # Made-up messages: an earlier copy of "a" comes last, and batches are replayed.
+    schema = "ds_topic string, ds_value string, nr_offset long, ts_kafka timestamp_ntz"
+    at = lambda d, h: dt.datetime(2024, 1, d, h, 30)
+    target = f"{tmp_root}/hourly"
+    write = hourly_sink(target, compact_every=2)
+    for batch, rows in enumerate([[("t", "a", 5, at(1, 9)), ("t", "a", 6, at(1, 10)), ("t", "b", 7, at(1, 9))],
+                                  [("t", "a", 8, at(1, 11)), ("t", None, 9, at(1, 11))],
+                                  [("t", "a", 4, at(1, 8)), ("t", None, 10, at(1, 12))]]):
+        frame = spark.createDataFrame(rows, schema)
+        write(frame, batch)
+        write(frame, batch)
+    counts = {r.window_start.hour: r.n_messages for r in read_hourly(spark, target).collect()}
+    assert counts == {8: 1, 9: 1, 11: 1}
+
+
 def test_totals_changelog_is_compacted(spark, tmp_root):
     target = f"{tmp_root}/totals"
     write = totals_sink(target, compact_every=3)
