@@ -81,3 +81,12 @@ def test_csv_round_trip_leaves_no_file_to_one_task(spark, sf):
     landing = spark.read.parquet(f"{sf}/sellout_landing.parquet")
     assert len(back.inputFiles()) >= landing.count() / 1000 > 1
     assert back.exceptAll(landing).isEmpty() and landing.exceptAll(back).isEmpty()
+
+
+def test_new_partitioned_table_is_committed_whole(spark, tmp_root):
+    # Spark marks success only where it commits a whole table, not partition by partition.
+    path = f"{tmp_root}/new"
+    write_files(spark.createDataFrame([(1, "a"), (2, "b")], "v int, p string"), "parquet", path, "overwrite", partition_by=["p"])
+    assert os.path.exists(f"{path}/_SUCCESS".replace("file:", ""))
+    write_files(spark.createDataFrame([(3, "b")], "v int, p string"), "parquet", path, "overwrite", partition_by=["p"])
+    assert sorted((r.v, r.p) for r in spark.read.parquet(path).collect()) == [(1, "a"), (3, "b")]
