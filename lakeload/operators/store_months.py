@@ -1,11 +1,15 @@
 """Store-month totals kept up to date from the changes that each delivery batch makes.
 
-The state is a folder of tables that only grow: the last version of each sale line, how many
-current lines of a store-month have each ticket and product, and the totals after every batch.
-A run takes the batches after each tenant's watermark.  It looks up the old versions of just
-the lines they name, turns every old row into a loss and every new one into a gain, and adds
-those up in batch order.  A distinct count moves when the number of lines with a value leaves or
-reaches zero.  Any number of batches is one set of joins and windows, never a loop.
+The state is a folder of tables that only grow: the versions of each sale line, by how much every
+batch changed the number of a store-month's current lines with each ticket and product, and the
+totals after every batch.  A run takes the batches after each tenant's watermark.  It finds the
+version that each new row replaces, turns every old row into a loss and every new one into a gain,
+and adds those up in batch order.  A distinct count moves when the number of lines with a value
+leaves or reaches zero.  Any number of batches is one set of windows, never a loop.
+
+All of a sale line, and all that a store-month counts, belongs to one store-month.  So rows are
+shuffled by store-month, once for the lines and once for the counts, and every grouping and
+window after that works within its task.
 
 A run writes under its own ``run`` folder and counts once the state file names it; one that
 stopped midway is not read and its batches come again with the next.  :func:`merge_runs` keeps
@@ -22,7 +26,6 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.columns import LINE_KEY, month_of, year_of
 from lakeload.operators.current import standard_lines
-from lakeload.session import fresh_dir
 from lakeload.sinks.writers import write_files
 from lakeload.sources import fs
 
@@ -32,10 +35,12 @@ SHOWN = ["n_lines", "n_tickets", "n_products", "quantity", "amount", "returns"]
 
 _VALUES = "cd_product string, vl_quantity_sold long, vl_gross_amount decimal(18,2), control string"
 _SUMS = ["n_lines", "n_tickets", "n_products", "quantity_sum", "quantities", "amount_sum", "amounts", "returns"]
+_LINE_SUMS = "n_lines long, quantity_sum long, quantities long, amount_sum decimal(28,2), amounts long, returns long"
 _SCHEMAS = {
     "lines": f"nm_retail string, cd_store string, dt_sale date, nr_ticket string, nr_item int, {_VALUES}, "
-             "ts_extracted timestamp_ntz, nm_process_id string",
-    "values": "nm_retail string, cd_store string, kind string, value string, n long",
+             f"ts_extracted timestamp_ntz, nm_process_id string, old struct<{_VALUES}>",
+    "values": "nm_retail string, cd_store string, ts_extracted timestamp_ntz, nm_process_id string, kind string, value string, "
+              f"n long, step int, {_LINE_SUMS}",
     "totals": "nm_retail string, cd_store string, ts_extracted timestamp_ntz, nm_process_id string, n_lines long, n_tickets long, "
               "n_products long, quantity_sum long, quantities long, amount_sum decimal(28,2), amounts long, returns long, changed boolean",
 }
@@ -61,15 +66,73 @@ def _new_batches(landing: DataFrame, marks: dict) -> DataFrame:
     return landing.where(F.coalesce(batch > F.create_map(*known)[F.col("nm_retail")], F.lit(True))) if known else landing
 
 
-def _changes(versions: DataFrame) -> DataFrame:
+#: A task sorts its rows several times over, so this bounds its memory.
+ROWS_PER_TASK = 250_000
+
+
+def _by_store_month(rows: DataFrame) -> DataFrame:
+    """Each store-month in one task, and few months in a task, so that it writes few folders."""
+    return rows.repartitionByRange(rows.count() // ROWS_PER_TASK + 1, "vl_period", "nm_retail", "cd_store")
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").partitionBy("vl_period").parquet(path)
+
+
+def _with_replaced(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per line and batch of ``new``, with the version it replaces (``old``, NULL if none)."""
+    order = ["nm_part_id", "cd_product", "vl_quantity_sold", "vl_gross_amount", "vl_discount", "control"]
+    versions = new.withColumn("is_new", F.lit(True)).unionByName(
+        stored.drop("old").withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    line = [*LINE_KEY, "vl_period"]
+    history = Window.partitionBy(*line).orderBy("is_new", *[F.asc_nulls_first(c) for c in BATCH])
+    return (_by_store_month(versions).groupBy(*line, *BATCH, "is_new").agg(F.max(F.struct(*order)).alias("row"))
+            .select(*line, *BATCH, "is_new", "row.cd_product", "row.vl_quantity_sold", "row.vl_gross_amount", "row.control")
+            .withColumn("old", F.lag(F.struct("cd_product", "vl_quantity_sold", "vl_gross_amount", "control")).over(history))
+            .where("is_new").drop("is_new"))
+
+
+def _changes(lines: DataFrame) -> DataFrame:
     """A loss for each current line that a batch replaces or removes, and a gain for each it brings."""
-    history = Window.partitionBy(*LINE_KEY).orderBy(*[F.asc_nulls_first(c) for c in BATCH])
     row = F.struct("cd_product", "vl_quantity_sold", "vl_gross_amount", "control")
-    signed = F.array(F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")), F.struct(F.lit(1).alias("sign"), row.alias("row")))
-    return (versions.withColumn("old", F.lag(row).over(history)).where("is_new")
-            .select(*STORE_MONTH, *BATCH, "nr_ticket", F.explode(signed).alias("change"))
+    signed = F.array(F.struct(F.lit(-1).alias("n"), F.col("old").alias("row")), F.struct(F.lit(1).alias("n"), row.alias("row")))
+    return (lines.select(*STORE_MONTH, *BATCH, "nr_ticket", F.explode(signed).alias("change"))
             .where("change.row IS NOT NULL AND change.row.control <> 'D'")
-            .select(*STORE_MONTH, *BATCH, "nr_ticket", "change.sign", "change.row.*"))
+            .select(*STORE_MONTH, *BATCH, "nr_ticket", F.col("change.n").cast("long").alias("n"), "change.row.cd_product",
+                    "change.row.vl_quantity_sold", "change.row.vl_gross_amount"))
+
+
+def _counted(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """What each batch changes in a store-month: the lines with each ticket and product, and the sums.
+
+    ``step`` is 1 where a batch brings the first line with a value and -1 where it takes the
+    last.  The sums stand in a row of their own, of kind ``line``.
+    """
+    held = stored.where("kind <> 'line'").select(
+        *STORE_MONTH, "n", F.when(F.col("kind") == "ticket", F.col("value")).alias("nr_ticket"),
+        F.when(F.col("kind") == "product", F.col("value")).alias("cd_product"))
+    n, quantity, amount = F.col("n"), F.col("v.quantity"), F.col("v.amount")
+
+    def entry(kind: str, value: Column, *measures: Column) -> Column:
+        q, a = measures or (F.lit(None), F.lit(None))
+        return F.struct(F.lit(kind).alias("kind"), value.cast("string").alias("value"), q.cast("long").alias("quantity"),
+                        a.cast("decimal(18,2)").alias("amount"))
+
+    entries = F.array(entry("ticket", F.col("nr_ticket")), entry("product", F.col("cd_product")),
+                      entry("line", F.lit(None), F.col("vl_quantity_sold"), F.col("vl_gross_amount")))
+    group = [*STORE_MONTH, "kind", "value"]
+    in_order = Window.partitionBy(*group).orderBy(*[F.asc_nulls_first(c) for c in BATCH])
+    after = _so_far("n", in_order)
+    return (_by_store_month(changes.unionByName(held, allowMissingColumns=True))
+            .select(*STORE_MONTH, *BATCH, "n", F.explode(entries).alias("v"))
+            .where("v.value IS NOT NULL OR (v.kind = 'line' AND ts_extracted IS NOT NULL)")
+            .groupBy(*STORE_MONTH, *BATCH, "v.kind", "v.value")
+            .agg(F.sum(n).alias("n"), F.sum(n * quantity).alias("quantity_sum"), F.sum(F.when(quantity.isNotNull(), n)).alias("quantities"),
+                 F.sum(F.when(n > 0, amount).otherwise(-amount)).cast("decimal(28,2)").alias("amount_sum"),
+                 F.sum(F.when(amount.isNotNull(), n)).alias("amounts"), F.sum(F.when(quantity < 0, n)).alias("returns"))
+            .withColumn("step", (after > 0).cast("int") - (after - n > 0).cast("int"))
+            .where("ts_extracted IS NOT NULL AND (n <> 0 OR kind = 'line')")
+            .withColumn("n_lines", F.when(F.col("kind") == "line", n)))
 
 
 def _so_far(column: str, window) -> Column:
@@ -85,51 +148,23 @@ def apply_batches(spark: SparkSession, landing: DataFrame, root: str) -> int:
     """
     state = _state(spark, root)
     new = _new_batches(landing, state["marks"])
-    tops = new.groupBy("nm_retail").agg(F.max(F.struct(*BATCH)).alias("last"), F.count_distinct(*BATCH).alias("n")).collect()
+    period = (year_of("dt_sale") * 100 + month_of("dt_sale")).alias("vl_period")
+    tops = new.groupBy("nm_retail").agg(F.max(F.struct(*BATCH)).alias("last"), F.count_distinct(*BATCH).alias("n"),
+                                        F.collect_set(period).alias("periods")).collect()
     if not tops:
         return 0
     run, runs = uuid.uuid4().hex, state["runs"]
-    period = (year_of("dt_sale") * 100 + month_of("dt_sale")).alias("vl_period")
-    order = ["nm_part_id", "cd_product", "vl_quantity_sold", "vl_gross_amount", "vl_discount", "control"]
-    lines = (standard_lines(new).groupBy(*LINE_KEY, *BATCH).agg(F.max(F.struct(*order)).alias("row"))
-             .select(*LINE_KEY, *BATCH, "row.cd_product", "row.vl_quantity_sold", "row.vl_gross_amount", "row.control", period))
-    write_files(lines, "parquet", f"{root}/lines/run={run}", "overwrite", partition_by=["vl_period"])
-    lines = _read(spark, root, "lines", [run])
-    periods = [r.vl_period for r in lines.select("vl_period").distinct().collect()]
-
-    # The last stored version of each line that the new batches name.
-    stored = (_read(spark, root, "lines", runs, periods).join(lines.select(*LINE_KEY).distinct(), LINE_KEY, "left_semi")
-              .groupBy(*LINE_KEY, "vl_period")
-              .agg(F.max_by(F.struct("cd_product", "vl_quantity_sold", "vl_gross_amount", "control"), F.struct(*BATCH)).alias("row"))
-              .select(*LINE_KEY, "vl_period", "row.*", F.lit(False).alias("is_new")))
-    changed = fresh_dir(spark, "line-changes")  # stored, since three sums below start from it
-    _changes(lines.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)).write.parquet(changed)
-    changes = spark.read.parquet(changed)
+    periods = sorted({p for r in tops for p in r.periods})
+
+    lines = standard_lines(new).select("*", period)
+    _write(_with_replaced(lines, _read(spark, root, "lines", runs, periods)), f"{root}/lines/run={run}")
+    changes = _changes(_read(spark, root, "lines", [run]))
+    _write(_counted(changes, _read(spark, root, "values", runs, periods)), f"{root}/values/run={run}")
 
     place = [*STORE_MONTH, *BATCH]
-    values = (changes.select(*place, "sign", F.explode(F.array(
-                  F.struct(F.lit("ticket").alias("kind"), F.col("nr_ticket").alias("value")),
-                  F.struct(F.lit("product").alias("kind"), F.col("cd_product").alias("value")))).alias("v"))
-              .where("v.value IS NOT NULL").groupBy(*place, "v.kind", "v.value").agg(F.sum("sign").alias("n")))
-    net = values.groupBy(*STORE_MONTH, "kind", "value").agg(F.sum("n").alias("n")).where("n <> 0")
-    write_files(net, "parquet", f"{root}/values/run={run}", "overwrite", partition_by=["vl_period"])
-    held = (_read(spark, root, "values", runs, periods)
-            .join(values.select(*STORE_MONTH, "kind", "value").distinct(), [*STORE_MONTH, "kind", "value"], "left_semi")
-            .groupBy(*STORE_MONTH, "kind", "value").agg(F.sum("n").alias("n")))
-    in_order = Window.partitionBy(*STORE_MONTH, "kind", "value").orderBy(*[F.asc_nulls_first(c) for c in BATCH])
-    after = _so_far("n", in_order)
-    counted = (values.unionByName(held, allowMissingColumns=True).withColumns({"after": after, "before": after - F.col("n")})
-               .where(F.col("ts_extracted").isNotNull())
-               .withColumn("step", (F.col("after") > 0).cast("int") - (F.col("before") > 0).cast("int")).where("step <> 0"))
-    distinct = counted.groupBy(*place).agg(*[F.sum(F.when(F.col("kind") == k, F.col("step")).otherwise(0)).alias(f"n_{k}s")
-                                             for k in ("ticket", "product")])
-    quantity, amount, sign = F.col("vl_quantity_sold"), F.col("vl_gross_amount"), F.col("sign")
-    sums = changes.groupBy(*place).agg(
-        F.sum(sign).alias("n_lines"), F.sum(sign * quantity).alias("quantity_sum"),
-        F.sum(F.when(quantity.isNotNull(), sign)).alias("quantities"),
-        F.sum(F.when(sign > 0, amount).otherwise(-amount)).cast("decimal(28,2)").alias("amount_sum"),
-        F.sum(F.when(amount.isNotNull(), sign)).alias("amounts"), F.sum(F.when(quantity < 0, sign)).alias("returns"))
-    steps = sums.join(distinct, place, "left")
+    steps = _read(spark, root, "values", [run]).groupBy(*place).agg(
+        *[F.sum(F.when(F.col("kind") == k, F.col("step"))).alias(f"n_{k}s") for k in ("ticket", "product")],
+        *[F.sum(c).cast("decimal(28,2)" if c == "amount_sum" else "long").alias(c) for c in _SUMS if c not in ("n_tickets", "n_products")])
     before = (_read(spark, root, "totals", runs, periods).join(steps.select(*STORE_MONTH).distinct(), STORE_MONTH, "left_semi")
               .groupBy(*STORE_MONTH).agg(F.max_by(F.struct(*_SUMS), F.struct(*BATCH)).alias("t")).select(*STORE_MONTH, "t.*"))
     by_batch = Window.partitionBy(*STORE_MONTH).orderBy(*[F.asc_nulls_first(c) for c in BATCH])
@@ -160,10 +195,10 @@ def merge_runs(spark: SparkSession, root: str) -> int:
         return len(runs)
     run = uuid.uuid4().hex
     lines = _read(spark, root, "lines", runs)
-    others = [c for c in lines.columns if c not in (*LINE_KEY, "vl_period")]
+    others = [c for c in lines.columns if c not in (*LINE_KEY, "vl_period", "old")]
     lines = (lines.groupBy(*LINE_KEY, "vl_period").agg(F.max_by(F.struct(*others), F.struct(*BATCH)).alias("row"))
              .where("row.control <> 'D'").select(*LINE_KEY, "vl_period", "row.*"))
-    values = (_read(spark, root, "values", runs).groupBy(*STORE_MONTH, "kind", "value")
+    values = (_read(spark, root, "values", runs).where("kind <> 'line'").groupBy(*STORE_MONTH, "kind", "value")
               .agg(F.sum("n").alias("n")).where("n <> 0"))
     for name, rows in (("lines", lines), ("values", values), ("totals", _read(spark, root, "totals", runs))):
         write_files(rows, "parquet", f"{root}/{name}/run={run}", "overwrite", partition_by=["vl_period"])

@@ -6,6 +6,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from lakeload.operators import store_months
+from lakeload.operators.current import standard_lines
 from lakeload.operators.store_months import apply_batches, merge_runs, totals_log
 
 SCHEMA = ("nm_part_id string, nm_retail string, nm_process_id string, cd_store string, cd_product string, dt_sale date, "
@@ -78,3 +80,12 @@ def test_merged_runs_give_the_same_totals(spark, tmp_root):
     apply_batches(spark, landing, tmp_root)
     got = [tuple(r) for r in totals_log(spark, tmp_root).collect()]
     assert len(got) == len(set(got)) and set(got) == recounted(rows)
+
+
+def test_lines_and_counts_are_shuffled_once_each(spark, tmp_root):
+    landing = spark.createDataFrame(batches(5), SCHEMA)
+    apply_batches(spark, landing, tmp_root)
+    lines, values = (spark.read.parquet(f"{tmp_root}/{name}").drop("run") for name in ("lines", "values"))
+    new = standard_lines(landing).withColumn("vl_period", F.lit(202301))
+    for rows in (store_months._with_replaced(new, lines), store_months._counted(store_months._changes(lines), values)):
+        assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
