@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import types as T
 
-from lakeload.queries.scans import TABLES_PER_JOB, create_tenant_tables
+from lakeload.operators import mutate
+from lakeload.queries.scans import TABLES_PER_JOB, compact_table, create_tenant_tables
 from lakeload.sinks.writers import write_files
 from lakeload.sources.files import read_existing_partitions, read_file_list, read_partition_list
 from lakeload.sources.layout import batch_dir, partition_path, read_delivery_batch, read_tenant_slice
@@ -90,3 +91,15 @@ def test_tenant_tables_are_counted_in_groups_when_made(spark, tmp_root):
     assert counts.inputFiles() == []  # reading the counts opens no table again
     assert sorted(map(tuple, counts.collect())) == [
         (t, f or t, *((3, 2) if t in ("t04", "t26") else (0, 0))) for t, f in tenants]
+
+
+def test_compaction_reads_the_small_files_once_to_count_and_once_to_rewrite(spark, tree, monkeypatch):
+    reads = []
+    read = mutate.read_partitioned
+    monkeypatch.setattr(mutate, "read_partitioned", lambda *args: reads.append(args) or read(*args))
+    path = f"{tree}/raw/sellout"
+    spark.read.schema(TREE).parquet(path).write.mode("append").partitionBy("nm_retail", "vl_year", "vl_month").parquet(path)
+    rows = compact_table(spark, path, TREE, f"{tree}/stats").collect()
+    assert len(reads) == 1  # the counts are a read of their own
+    assert sorted((r.nm_retail, r.n_rows, r.n_rows_after, r.files_after) for r in rows) == [
+        ("007", 2, 2, 1), ("007", 2, 2, 1), ("007", 2, 2, 1), ("7", 2, 2, 1), ("acme", 2, 2, 1), ("acme2", 2, 2, 1)]
