@@ -4,8 +4,8 @@ Every job is a Structured Streaming query with a checkpoint, so a restart resume
 from the saved progress.  Sinks are written per micro-batch with ``foreachBatch`` in
 ways that make a replayed batch harmless:
 
-* distinct lines: a batch appends only rows not already in the table (an anti-join
-  restricted to the delivery days the batch holds), so a replay adds nothing;
+* distinct lines: a batch appends only rows not already in the table (compared with the
+  stored rows of the delivery days the batch holds), so a replay adds nothing;
 * running totals: the aggregation's state holds one row per tenant-month; each batch
   writes the groups it changed to its own ``batch_id`` partition of a changelog, and
   readers take each group's latest row;
@@ -29,32 +29,34 @@ from lakeload.sinks.writers import write_files
 from lakeload.sources import fs
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def distinct_lines_sink(spark: SparkSession, target: str, partition_col: str = "nm_part_id"):
     """A ``foreachBatch`` function appending a batch's rows not yet in ``target``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates()
-        cols = rows.columns
         if fs.exists(spark, target):
             # The batch's own days, one value per folder, as literals: other folders stay closed.
             days = [r[0] for r in rows.select(partition_col).distinct().collect()]
             part = F.col(partition_col)
             inside = part.isin([d for d in days if d is not None])
-            existing = spark.read.schema(rows.schema).parquet(target).where(
+            existing = spark.read.schema(batch.schema).parquet(target).where(
                 inside | part.isNull() if None in days else inside)
-            rows = rows.join(existing, _null_safe_match(rows, existing, cols), "left_anti")
-        write_files(rows.select(*cols), "parquet", target, "append", partition_by=[partition_col])
+            rows = new_rows(batch, existing)
+        write_files(rows, "parquet", target, "append", partition_by=[partition_col])
 
     return write
 
 
+def new_rows(batch: DataFrame, existing: DataFrame) -> DataFrame:
+    """The distinct rows of ``batch`` that ``existing`` doesn't hold; NULLs count as equal.
+
+    One grouping drops repeats within the batch and those of stored rows, so each row is
+    shuffled once for both.
+    """
+    both = batch.withColumn("_new", F.lit(True)).unionByName(existing.withColumn("_new", F.lit(False)))
+    return both.groupBy(*batch.columns).agg(F.bool_and("_new").alias("_new")).where("_new").drop("_new")
+
+
 def stream_distinct_lines(stream: DataFrame, target: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Appends distinct landed lines from a stream to an append-only table."""

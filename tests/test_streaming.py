@@ -2,8 +2,8 @@
 
 import datetime as dt
 
-from lakeload.streaming.jobs import (hourly_sink, read_hourly, read_totals, stream_distinct_lines, stream_status_hourly,
-                                     totals_sink)
+from lakeload.streaming.jobs import (distinct_lines_sink, hourly_sink, new_rows, read_hourly, read_totals,
+                                     stream_distinct_lines, stream_status_hourly, totals_sink)
 
 
 def test_restart_gives_same_distinct_table(spark, tmp_root):
@@ -27,6 +27,21 @@ def test_restart_gives_same_distinct_table(spark, tmp_root):
     assert got == sorted(set(data) | {(1, "k1"), (8, "new")})
 
 
+def test_new_rows_are_found_in_one_shuffle(spark, tmp_root):
+    # Made-up rows: NULLs in every column, repeats within the batch and of stored rows, a NULL day.
+    schema = "nm_part_id string, v string, n int"
+    stored = [("1", "a", None), ("1", None, 1), (None, None, None), ("2", "a", 1)]
+    batch = [("1", "a", None), ("1", None, None), ("1", None, None), (None, None, None), (None, "b", 1), ("1", "a", 1), ("3", "a", 1)]
+    target = f"{tmp_root}/lines"
+    write = distinct_lines_sink(spark, target)
+    for number, rows in enumerate([stored, batch, batch, []]):
+        write(spark.createDataFrame(rows, schema), number)
+    got = [tuple(r) for r in spark.read.schema(schema).parquet(target).select("nm_part_id", "v", "n").collect()]
+    assert len(got) == len(set(got)) and set(got) == {*stored, *batch}
+    found = new_rows(spark.createDataFrame(batch, schema), spark.read.schema(schema).parquet(target))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1 and found.isEmpty()
+
+
 def _deliver(spark, folder, rows, schema):
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
 
