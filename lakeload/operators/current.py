incremental_batch_refresh: landed lines are merged with one shuffle instead of two

Symptom: a strict merge of landed batches shuffled all lines twice, once to drop exact copies and once more by line key.
Evidence: on 0.42 million landed lines (0.005 GB) the query wrote 82.9 MB of shuffle data; on 4.19 million lines 863 MB, of which the two shuffles of the merge made up 456 MB.
Fix: the window by line key now finds ambiguous batches itself, since copies of a row and different rows of a batch are neighbours in its order. The separate step for copies is gone, for all queries that merge strictly. Copies now reach the shuffle, where before each task sent one of them.
Effect: at 1 GB of input CPU 2206 -> 1820 s, shuffle 10.82 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.14 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 9342 -> 6950 s, shuffle 66.80 -> 43.62 GB, spill 0.00 -> 0.00 GB, read 20.24 -> 19.91 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 872 -> 369 MB.

@@ -8,15 +8,17 @@ once; two *different* rows for one key in one batch make the merge ambiguous, an
 job fails before anything is written.
 
 The merge is one window per line key, ordered by (extraction time, process id, part
-id) descending: the first row wins.  Rows are reduced on the map side before the
-shuffle, so copies of a row collapse however many there are: the strict merge runs a
-hash-based ``distinct`` first (and then a neighbour from the same batch reveals an
-ambiguous batch); reports let Spark keep one row per key and task (a partial window
-group limit).
+id) descending: the first row wins.  So rows are shuffled once, by line key.  The strict
+merge finds an ambiguous batch in the same window, where its different rows for a key are
+neighbours; reports let Spark keep one row per key and task before the shuffle (a partial
+window group limit).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,21 +67,19 @@ def latest_per_key(lines: DataFrame, key: list[str] | None = None,
     cols = [*key, *_ORDER, *_VALUES]
     order = [*[F.col(c).desc() for c in _ORDER], *[F.col(c).desc_nulls_last() for c in _VALUES]]
     w = Window.partitionBy(*key).orderBy(*order)
+    rank = F.row_number().over(w)
+    ranked = lines.select(*cols, rank.alias("_rn"))
     if strict:
-        # Hash-based dedupe first: copies collapse on the map side before the shuffle,
-        # and the remaining rows are distinct, so a neighbour from the same batch is a
-        # different row for the key.
-        batch = F.struct(*_ORDER)
-        ranked = (lines.select(*cols).distinct()
-                  .select(*cols, F.row_number().over(w).alias("_rn"),
-                          F.lag(batch).over(w).alias("_prev")))
-        ranked = ranked.withColumn("_rn", F.when(F.col("_prev").eqNullSafe(batch),
-                                                 ambiguity_error(key)).otherwise(F.col("_rn")))
-    else:
-        # The first-row filter lets Spark keep one row per key in each task before the
-        # shuffle (a partial window group limit), which also collapses copies.
-        ranked = lines.select(*cols, F.row_number().over(w).alias("_rn"), F.lit(None).alias("_prev"))
-    out = ranked.where(F.col("_rn") == 1).drop("_rn", "_prev")
+        # Copies of a row are neighbours in this order, and so are different rows of a batch.
+        # Single columns are compared, since structs of them would be shuffled along.
+        same_batch, same_values = (reduce(and_, [F.lag(c).over(w).eqNullSafe(F.col(c)) for c in some])
+                                   for some in (_ORDER, _VALUES))
+        ambiguous = (rank > 1) & same_batch & ~same_values
+        ranked = (lines.select(*cols, rank.alias("_rn"), ambiguous.alias("_ambiguous"))
+                  .withColumn("_rn", F.when(F.col("_ambiguous"), ambiguity_error(key)).otherwise(F.col("_rn"))))
+    # Without the check, the first-row filter lets Spark keep one row per key in each task before
+    # the shuffle (a partial window group limit), which also collapses copies.
+    out = ranked.where(F.col("_rn") == 1).drop("_rn", "_ambiguous")
     if not keep_deletes:
         out = out.where(F.col("control") != "D")
     return out

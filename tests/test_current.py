@@ -6,7 +6,7 @@ import decimal
 import pytest
 from pyspark.sql import types as T
 
-from lakeload.operators.current import current_lines
+from lakeload.operators.current import current_lines, latest_per_key, standard_lines
 from lakeload.operators.upsert import apply_batches, read_current, read_watermark
 
 LANDING = T.StructType([
@@ -52,6 +52,23 @@ def test_ambiguous_batch_fails_when_strict(spark):
     assert keyset(relaxed) == [("001", "t1", 1, 2, "p1")]
 
 
+def test_strict_merge_shuffles_rows_once_and_allows_copies(spark):
+    copied = [row("p1", 2, "001", "t1", 1, None, None), row("p2", 3, None, "t2", 1, 2, "I", product=None)]
+    rows = copied * 3 + [row("p2", 3, "001", "t1", 2, 1, "I"), row("p3", 4, "001", "t1", 2, 3, "U")]
+    merged = latest_per_key(standard_lines(lines(spark, rows)))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r.nr_ticket, r.nr_item, r.cd_store, r.vl_quantity_sold) for r in merged.collect()) == [
+        ("t1", 1, "001", None), ("t1", 2, "001", 3), ("t2", 1, None, 2)]
+
+
+@pytest.mark.parametrize("other", [row("p1", 2, "001", "t1", 1, None, "I"), row("p1", 2, "001", "t1", 1, 1, "D"),
+                                   row("p1", 2, "001", "t1", 1, 1, "I", product=None)])
+def test_an_overruled_batch_may_not_be_ambiguous_either(spark, other):
+    first = row("p1", 2, "001", "t1", 1, 1, "I")
+    with pytest.raises(Exception, match="ambiguous"):
+        current_lines(lines(spark, [first, first, other, other, row("p2", 3, "001", "t1", 1, 5, "U")])).collect()
+
+
 def test_incremental_refresh_equals_full_merge_and_is_idempotent(spark, tmp_root):
     rows = [row("p1", 2, "001", "t1", 1, 1, "I"), row("p1", 2, "001", "t1", 2, 3, "I"),
             row("p2", 3, "001", "t1", 1, 4, "U"), row("p3", 4, "001", "t1", 2, 3, "D"),
